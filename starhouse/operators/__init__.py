@@ -2,7 +2,7 @@
 column names, so they apply to any table with the right shape."""
 
 from starhouse.operators.history import close_intervals, current_versions, latest_per_key
-from starhouse.operators.keys import dense_key
+from starhouse.operators.keys import dense_key, rank_by, running_total
 from starhouse.operators.joins import bounded_rows, broadcast_if_bounded, skew_safe_left_join
 from starhouse.operators.quality import (
     distinct_values,
@@ -26,6 +26,8 @@ __all__ = [
     "latest_per_key",
     "leading_space_rows",
     "lower_median",
+    "rank_by",
     "rule_counts",
+    "running_total",
     "skew_safe_left_join",
 ]

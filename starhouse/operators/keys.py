@@ -52,37 +52,48 @@ def _bucket_of(row: Column, splits: list[Column]) -> Column:
     return build(0, len(splits))
 
 
-def dense_key(
+def running_total(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
+    weight: str | Column | None = None,
     *,
     rows_per_bucket: int = 4_000_000,
     max_buckets: int = 2048,
     samples_per_bucket: int = 24,
     seed: int = 7,
 ) -> DataFrame:
-    """Add ``name`` (BIGINT), numbering the rows 1..N in ascending order of
-    ``order_by``, NULLs first, strings by bytes.  Rows equal in every order
-    column take consecutive numbers in an unspecified order.
-
-    The result is computed from a checkpoint of ``df`` (in the session's
-    checkpoint folder), so it is stable across actions.
+    """Add ``name``: the sum of ``weight`` over this row and every row before
+    it in ascending order of ``order_by`` (NULLs first, strings by bytes).
+    Without a weight every row counts 1, which numbers the rows 1..N.  Rows
+    equal in every order column are taken in an unspecified order.
+
+    The work is spread over range buckets (see the module notes); only the
+    per-bucket totals, one row per bucket, meet in one place.  The result is
+    computed from a checkpoint of ``df`` in the session's checkpoint folder,
+    so it is stable across actions.
     """
     shared_dir(df.sparkSession)
     order_names = [f"_ord{i}" for i in range(len(order_by))]
-    ordered = df.withColumns(
+    staged = df.withColumns(
         {n: (F.col(c) if isinstance(c, str) else c) for n, c in zip(order_names, order_by)}
     )
-    staged = ordered.withColumn("_tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+    w_col = F.lit(1).cast("long") if weight is None else (
+        F.col(weight) if isinstance(weight, str) else weight).cast("long")
+    staged = (
+        staged.withColumn("_weight", F.coalesce(w_col, F.lit(0).cast("long")))
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     keys = order_names + ["_tie"]
     sort = [F.col(k).asc_nulls_first() for k in keys]
     n = staged.count()
     buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    helper = keys
+    helper = keys + ["_weight"]
 
     if buckets == 1:
-        numbered = staged.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("long"))
+        numbered = staged.withColumn(
+            name, F.sum("_weight").over(Window.orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)))
     else:
         fraction = min(1.0, samples_per_bucket * buckets / n)
         sample = staged.select(*keys).sample(False, fraction, seed).orderBy(*sort).collect()
@@ -93,25 +104,52 @@ def dense_key(
         ]
         row = F.struct(*[F.col(k) for k in keys])
         bucketed = staged.withColumn("_bucket", _bucket_of(row, splits))
-        # One row per bucket: the running count of earlier buckets.
+        # One row per bucket: the total weight of all earlier buckets.
         offsets = (
             bucketed.groupBy("_bucket")
-            .agg(F.count(F.lit(1)).alias("_rows"))
+            .agg(F.sum("_weight").alias("_bucket_total"))
             .withColumn(
                 "_offset",
                 F.coalesce(
-                    F.sum("_rows").over(
+                    F.sum("_bucket_total").over(
                         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
                     ),
-                    F.lit(0),
+                    F.lit(0).cast("long"),
                 ),
             )
             .select("_bucket", "_offset")
         )
-        w = Window.partitionBy("_bucket").orderBy(*sort)
+        within = Window.partitionBy("_bucket").orderBy(*sort).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
         numbered = (
             bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("long"))
+            .withColumn(name, F.col("_offset") + F.sum("_weight").over(within))
         )
-        helper = keys + ["_bucket", "_offset"]
-    return numbered.drop(*helper)
+        helper = helper + ["_bucket", "_offset"]
+    return numbered.withColumn(name, F.col(name).cast("long")).drop(*helper)
+
+
+def dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str, **tuning) -> DataFrame:
+    """Add ``name`` (BIGINT), numbering the rows 1..N in ascending order of
+    ``order_by``, NULLs first, strings by bytes.  Rows equal in every order
+    column take consecutive numbers in an unspecified order."""
+    return running_total(df, order_by, name, None, **tuning)
+
+
+def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
+    """Add ``name`` (INT): 1 plus the number of rows whose ``value`` is
+    strictly better (smaller, or larger with ``descending``).  Equal values
+    share a rank, as SQL ``rank()`` does; a NULL value gets a NULL rank.
+
+    Rows are first counted per distinct value, so only distinct values are
+    ordered; the ranks are joined back on the value.
+    """
+    from starhouse.operators.joins import skew_safe_left_join
+
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    key = (-v) if descending else v
+    totals = running_total(counts, [key], "_upto", "_n")
+    ranks = totals.select(F.col(value).alias("_rank_value"),
+                          (F.col("_upto") - F.col("_n") + 1).cast("int").alias(name))
+    return skew_safe_left_join(df, ranks, value, "_rank_value").drop("_rank_value")
