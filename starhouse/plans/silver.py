@@ -59,10 +59,11 @@ def clean_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Every product version: the raw key split into category id and product
     number, cost and line repaired, and the end date derived from the next
-    version of the same raw key (the delivered end date is not trusted)."""
+    version of the same raw key (the delivered end date is not trusted).
+    ``passthrough`` names extra input columns to keep at the end."""
     dated = close_intervals(
         raw,
         partition_by=["prd_key"],
@@ -80,6 +81,7 @@ def clean_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("_derived_end").alias("prd_end_dt"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *passthrough,
     )
 
 
