@@ -85,9 +85,10 @@ def clean_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tupl
     )
 
 
-def clean_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Every order line, with decoded dates and repaired amount and price.
-    A pure projection: no shuffle."""
+    A pure projection: no shuffle.  ``passthrough`` names extra input columns
+    to keep at the end."""
     return raw.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -99,6 +100,7 @@ def clean_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         "sls_quantity",
         repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *passthrough,
     )
 
 
