@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +55,8 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def _timed_write(wh: Warehouse, run_id: str, layer: str, name: str, df: DataFrame,
                  hook: Callable | None = None) -> int:
-    """Write one table with audit rows around it; re-raises after recording a
+    """Write one table and audit its outcome; re-raises after recording a
     failure."""
-    wh.audit(run_id, layer, name, "started")
     t0 = time.monotonic()
     try:
         if hook is not None:
@@ -115,16 +115,20 @@ def load_silver_into(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFA
     then :class:`LoadError` is raised."""
     run_id = run_id or new_run_id()
     reuse = reuse or {}
-    written, failures = [], []
-    for name in SILVER_TABLES:
+
+    def one(name: str):
         if ("silver", name) in reuse:
-            written.append((name, reuse[("silver", name)].rows))
-            continue
+            return name, reuse[("silver", name)].rows, None
         try:
-            rows = _timed_write(wh, run_id, "silver", name, CLEANERS[name](raw[name], as_of), hook)
-            written.append((name, rows))
+            return name, _timed_write(wh, run_id, "silver", name, CLEANERS[name](raw[name], as_of), hook), None
         except Exception as exc:
-            failures.append((name, exc))
+            return name, None, exc
+
+    # The six tables are independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(SILVER_TABLES)) as pool:
+        results = list(pool.map(one, SILVER_TABLES))
+    written = [(name, rows) for name, rows, exc in results if exc is None]
+    failures = [(name, exc) for name, _, exc in results if exc is not None]
     if failures:
         raise LoadError(f"silver tables failed: {[t for t, _ in failures]}") from failures[0][1]
     return written
@@ -145,11 +149,14 @@ def load_gold_into(wh: Warehouse, run_id: str | None = None, reuse: dict | None
         "dim_customers": lambda: gold.dim_customers_from(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
         "dim_products": lambda: gold.dim_products_from(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
     }
-    for name, build in builders.items():
+
+    def one(name: str) -> tuple[str, int]:
         if ("gold", name) in reuse:
-            written.append((name, reuse[("gold", name)].rows))
-        else:
-            written.append((name, _timed_write(wh, run_id, "gold", name, build(), hook)))
+            return name, reuse[("gold", name)].rows
+        return name, _timed_write(wh, run_id, "gold", name, builders[name](), hook)
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        written.extend(pool.map(one, builders))
     if ("gold", "fact_sales") in reuse:
         written.append(("fact_sales", reuse[("gold", "fact_sales")].rows))
     else:
@@ -207,11 +214,15 @@ def refresh(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF
         silver_rows = load_silver_into(wh, raw, as_of, run_id, reuse, hook)
         gold_rows = load_gold_into(wh, run_id, reuse, hook)
         rows = [("silver", n, c, "ok") for n, c in silver_rows] + [("gold", n, c, "ok") for n, c in gold_rows]
-        for name, result in refresh_checks(wh, raw, as_of).items():
+
+        def run_check(item: tuple[str, DataFrame]) -> tuple[str, int, float]:
             c0 = time.monotonic()
-            n = result.count()
-            wh.audit(run_id, "check", name, "ok", n, time.monotonic() - c0)
-            rows.append(("check", name, n, "ok"))
+            return item[0], item[1].count(), time.monotonic() - c0
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            results = list(pool.map(run_check, refresh_checks(wh, raw, as_of).items()))
+        wh.audit_many(run_id, [("check", name, "ok", n, secs, None) for name, n, secs in results])
+        rows += [("check", name, n, "ok") for name, n, _ in results]
     except BaseException as exc:
         wh.audit(run_id, "run", "warehouse_refresh", "failed", None, time.monotonic() - t0, repr(exc)[:2000])
         raise
@@ -239,17 +250,14 @@ def resume(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF)
     reuse: dict[tuple[str, str], Commit] = {}
     stopped = interrupted_runs(wh)
     if stopped:
-        log = wh.audit_log()
         last = stopped[-1]
-        started_with = log.where((F.col("run_id") == last) & (F.col("layer") == "run")).select("error").first()
-        for run_id in stopped:
-            steps = log.where(F.col("run_id") == run_id).groupBy("layer", "name").agg(
-                F.count_if(F.col("status") == "started").alias("s"),
-                F.count_if(F.col("status").isin("ok", "failed")).alias("e"))
-            for r in steps.where((F.col("s") > 0) & (F.col("e") == 0)).collect():
-                wh.audit(run_id, r.layer, r.name, "failed", error="interrupted; resumed by a later run")
-        if started_with is not None and started_with.error == f"as_of={as_of}":
+        started = wh.audit_log().where(
+            (F.col("run_id") == last) & (F.col("layer") == "run") & (F.col("status") == "started")
+        ).select("error").first()
+        if started is not None and started.error == f"as_of={as_of}":
             reuse = wh.commits_of_run(last)
+        for run_id in stopped:
+            wh.audit(run_id, "run", "warehouse_refresh", "failed", error="stopped; resumed by a later run")
     return refresh(wh, raw, as_of, reuse)
 
 

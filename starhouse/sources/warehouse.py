@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -77,6 +78,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Commit] | None = None
+        # Appends to one log folder must not overlap: each Spark write job
+        # cleans up the folder's temporary area when it commits.
+        self._log_lock = threading.Lock()
 
     # ------------------------------------------------------------ logs
 
@@ -89,7 +93,8 @@ class Warehouse:
         return f"{self.root}/_audit"
 
     def _append(self, path: str, schema: T.StructType, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        with self._log_lock:
+            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
     def _read_log(self, path: str, schema: T.StructType) -> DataFrame:
         try:
@@ -103,6 +108,12 @@ class Warehouse:
         self._append(self.audit_path, AUDIT_SCHEMA,
                      [(run_id, layer, name, status, rows, seconds, error, dt.datetime.now())])
 
+    def audit_many(self, run_id: str, rows: list[tuple[str, str, str, int | None, float | None, str | None]]
+                   ) -> None:
+        """Append several (layer, name, status, rows, seconds, error) rows at once."""
+        now = dt.datetime.now()
+        self._append(self.audit_path, AUDIT_SCHEMA, [(run_id, *r, now) for r in rows])
+
     def audit_log(self) -> DataFrame:
         return self._read_log(self.audit_path, AUDIT_SCHEMA)
 
@@ -146,9 +157,10 @@ class Warehouse:
             before_commit(layer, name)
         self._append(self.commits_path, COMMIT_SCHEMA, [
             (layer, name, version, path, rows, df.schema.json(), run_id, dt.datetime.now())])
-        if self._current is not None:
-            self._current[(layer, name)] = Commit(layer, name, version, path, rows, df.schema.json(), run_id)
-        self.register(layer, name, path)
+        with self._log_lock:
+            if self._current is not None:
+                self._current[(layer, name)] = Commit(layer, name, version, path, rows, df.schema.json(), run_id)
+            self.register(layer, name, path)
         return rows
 
     def read(self, layer: str, name: str) -> DataFrame:
