@@ -320,6 +320,17 @@ def sales_line_numbers_from(sales: DataFrame) -> DataFrame:
     return dense_key(sales.select(*cols), order, "line_key").select("line_key", *cols)
 
 
+def market_basket_pairs_from(sales: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` orders, with
+    support, confidence both ways and lift."""
+    from starhouse.operators.basket import basket_rules
+
+    lines = sales.select("sls_ord_num", match_key("sls_prd_key").alias("_item"))
+    rules = basket_rules(lines, "sls_ord_num", "_item", min_orders)
+    return rules.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                        F.col("together").alias("orders"), "support", "confidence_a_b", "confidence_b_a", "lift")
+
+
 # ---------------------------------------------------------------- approximate
 
 
@@ -445,6 +456,11 @@ def sales_line_numbers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
     return sales_line_numbers_from(_sales(spark, folder, as_of))
 
 
+def market_basket_pairs(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Product pairs bought together, with support, confidence and lift."""
+    return market_basket_pairs_from(_sales(spark, folder, as_of))
+
+
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Estimated distinct buying customers per order month."""
     return approx_distinct_customers_monthly_from(_sales(spark, folder, as_of))

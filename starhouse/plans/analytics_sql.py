@@ -192,3 +192,16 @@ SELECT row_number() OVER (ORDER BY sls_order_dt NULLS FIRST, sls_ord_num NULLS F
        sls_quantity, sls_price
 FROM silver_crm_sales_details
 """)
+
+MARKET_BASKET_PAIRS_SQL = with_silver(""",
+m AS (SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key, ' ')) AS p FROM silver_crm_sales_details
+      WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+n AS (SELECT count(DISTINCT o) AS n FROM m),
+w AS (SELECT p, count(*) AS c FROM m GROUP BY p),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders
+          FROM m a JOIN m b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT product_a, product_b, orders::BIGINT AS orders, orders / (SELECT n FROM n) AS support,
+       orders / wa.c AS confidence_a_b, orders / wb.c AS confidence_b_a,
+       (orders / (SELECT n FROM n)) / ((wa.c / (SELECT n FROM n)) * (wb.c / (SELECT n FROM n))) AS lift
+FROM pairs JOIN w wa ON wa.p = product_a JOIN w wb ON wb.p = product_b
+""")
