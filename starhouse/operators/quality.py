@@ -34,7 +34,7 @@ def leading_space_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         one = F.rtrim(F.col(c)) != F.trim(F.col(c))
         cond = one if cond is None else (cond | one)
-    return df.where(F.coalesce(cond, F.lit(False)))
+    return df.where(cond)
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def rule_counts(df: DataFrame, rules: Mapping[str, Column], rule_name: str = "ru
     """Count, in one pass over ``df``, the rows for which each rule's condition
     is true (unknown counts as false), and return one row per rule."""
     names = list(rules)
-    aggs = [F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"_r{i}") for i, n in enumerate(names)]
+    aggs = [F.count_if(rules[n]).alias(f"_r{i}") for i, n in enumerate(names)]
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{n}', _r{i}" for i, n in enumerate(names))
     return wide.selectExpr(f"stack({len(names)}, {pairs}) as ({rule_name}, {count_name})").select(

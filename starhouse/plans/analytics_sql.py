@@ -158,7 +158,7 @@ WITH s AS (
 SELECT prd_id, product_number, start_date, cost,
        lag(cost) OVER w AS previous_cost,
        CASE WHEN lag(cost) OVER w IS NULL OR lag(cost) OVER w = 0 THEN NULL
-            ELSE 100.0 * (cost - lag(cost) OVER w) / lag(cost) OVER w END AS change_pct
+            ELSE (100.0 * (cost - lag(cost) OVER w) / lag(cost) OVER w)::DOUBLE END AS change_pct
 FROM s
 WINDOW w AS (PARTITION BY raw_key ORDER BY start_date NULLS FIRST, prd_id NULLS FIRST, cost NULLS FIRST,
              product_number NULLS FIRST)

@@ -55,7 +55,7 @@ def negative_or_missing_cost(products: DataFrame) -> DataFrame:
 def sales_out_of_order(sales: DataFrame) -> DataFrame:
     """Lines ordered after they were shipped or due; NULL dates flag nothing."""
     cond = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
-    return sales.where(F.coalesce(cond, F.lit(False)))
+    return sales.where(cond)
 
 
 def implausible_birthdates(demographics: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -63,7 +63,7 @@ def implausible_birthdates(demographics: DataFrame, as_of: str = DEFAULT_AS_OF)
     later than ``as_of``."""
     b = F.col("cst_bdate")
     cond = b.isNotNull() & ((b < F.lit("1920-01-01")) | (parse_iso_date(b) > as_of_date(as_of)))
-    return distinct_values(demographics.where(F.coalesce(cond, F.lit(False))), ["cst_bdate"])
+    return distinct_values(demographics.where(cond), ["cst_bdate"])
 
 
 def sales_equation_breaks(sales: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def raw_due_date_defects(raw_sales: DataFrame) -> DataFrame:
     20500101; 0 shown as NULL, NULL not flagged."""
     d = F.col("sls_due_dt")
     cond = (d <= 0) | (visible_length(d) != 8) | (d > 20500101) | (d < 19990101)
-    return raw_sales.where(F.coalesce(cond, F.lit(False))).select(F.nullif(d, F.lit(0)).alias("sls_due_dt"))
+    return raw_sales.where(cond).select(F.nullif(d, F.lit(0)).alias("sls_due_dt"))
 
 
 CODED_COLUMNS = (

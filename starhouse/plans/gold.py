@@ -151,6 +151,18 @@ def build_star(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return Star(silver, dim_c, dim_p, fact)
 
 
+def publish_views(star: Star, prefix: str = "") -> list[str]:
+    """Publish the three gold tables of ``star`` as session views named
+    ``<prefix>dim_customers``, ``<prefix>dim_products`` and
+    ``<prefix>fact_sales``; publishing again replaces them."""
+    names = []
+    for name, df in (("dim_customers", star.dim_customers), ("dim_products", star.dim_products),
+                     ("fact_sales", star.fact_sales)):
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def dim_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension of the raw tables in ``folder``."""
     silver = silver_tables(spark, folder, as_of)

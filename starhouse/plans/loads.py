@@ -299,3 +299,14 @@ def warehouse_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
 def resume_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Finish a stopped refresh of ``folder``'s warehouse (or run one)."""
     return resume(warehouse_for(spark, folder), _raw(spark, folder), as_of)
+
+
+def load_audit(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run a refresh of ``folder``'s warehouse and return the audit rows it
+    wrote: one per written table, per check and for the run, with status,
+    rows and seconds."""
+    wh = warehouse_for(spark, folder)
+    refresh(wh, _raw(spark, folder), as_of).count()
+    log = wh.audit_log()
+    last = log.where((F.col("layer") == "run") & (F.col("status") == "ok")).agg(F.max("run_id")).first()[0]
+    return log.where(F.col("run_id") == last).select("run_id", "layer", "name", "status", "rows", "seconds", "error")

@@ -145,6 +145,6 @@ per AS (SELECT p.category, year(f.order_date)::INTEGER AS order_year,
         WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
 SELECT a.category, a.order_year, a.sales_amount, coalesce(b.sales_amount, 0)::BIGINT AS previous_sales,
        CASE WHEN coalesce(b.sales_amount, 0) = 0 THEN NULL
-            ELSE 100.0 * (a.sales_amount - b.sales_amount) / b.sales_amount END AS growth_pct
+            ELSE (100.0 * (a.sales_amount - b.sales_amount) / b.sales_amount)::DOUBLE END AS growth_pct
 FROM per a LEFT JOIN per b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
 """)

@@ -54,7 +54,7 @@ def quality_counts(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     aggregate row; the state is that row)."""
     rules = sales_rules(unknown_keys=False)
     cleaned = clean_sales(lines, as_of)
-    return cleaned.agg(*[F.count_if(F.coalesce(rules[r], F.lit(False))).alias(r) for r in STREAM_RULES])
+    return cleaned.agg(*[F.count_if(rules[r]).alias(r) for r in STREAM_RULES])
 
 
 def _stack_rules(batch: DataFrame) -> DataFrame:

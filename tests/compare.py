@@ -38,16 +38,25 @@ def rows_of_spark(df, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
 
 
-def rows_of_duck(con, sql: str, digits: int = 9) -> tuple[list[str], Counter]:
+_SPARK_TYPE_OF_DUCK = {
+    "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
+    "DOUBLE": "double", "BOOLEAN": "boolean",
+}
+
+
+def rows_of_duck(con, sql: str, digits: int = 9) -> tuple[list[str], list[str], Counter]:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, Counter(tuple(_norm(v, digits) for v in row) for row in rel.fetchall())
+    types = [_SPARK_TYPE_OF_DUCK.get(str(d[1]), str(d[1])) for d in rel.description]
+    return cols, types, Counter(tuple(_norm(v, digits) for v in row) for row in rel.fetchall())
 
 
 def assert_same(df, con, sql: str, digits: int = 9) -> None:
-    """Assert equal column names and equal row multisets."""
-    cols, expected = rows_of_duck(con, sql, digits)
+    """Assert equal column names, equal column types and equal row multisets."""
+    cols, types, expected = rows_of_duck(con, sql, digits)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == types, f"types {spark_types} != {types}"
     got = rows_of_spark(df, digits)
     if got != expected:
         missing = list((expected - got).elements())[:5]
