@@ -25,13 +25,19 @@ def as_of_date(as_of: str) -> Column:
 
 def decode_int_date(c: ColumnOrName) -> Column:
     """``yyyyMMdd`` integer to a date.  NULL, 0, a decimal text that is not 8
-    characters long (sign included) or an impossible date gives NULL."""
+    characters long (sign included) or an impossible date gives NULL.
+
+    Computed with integer arithmetic and a calendar check rather than by
+    formatting and parsing text: only positive 8-digit values can be 8
+    characters and a real date, and the year, month and day are read off the
+    digits."""
     c = _col(c)
-    text = c.cast("string")
-    return F.when(
-        c.isNotNull() & (c != F.lit(0)) & (F.length(text) == F.lit(8)),
-        F.try_to_date(text, "yyyyMMdd"),
-    )
+    year = (c / 10000).cast("int")
+    month = (c / 100).cast("int") % 100
+    day = c % 100
+    plausible = (c >= 10000000) & (c <= 99999999) & (month >= 1) & (month <= 12) & (day >= 1)
+    first_of = F.make_date(F.when(plausible, year), F.when(plausible, month), F.lit(1))
+    return F.when(plausible & (day <= F.dayofmonth(F.last_day(first_of))), F.make_date(year, month, day))
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:

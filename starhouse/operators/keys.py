@@ -62,6 +62,7 @@ def running_total(
     max_buckets: int = 2048,
     samples_per_bucket: int = 24,
     seed: int = 7,
+    min_rows_to_spread: int = 50_000,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over this row and every row before
     it in ascending order of ``order_by`` (NULLs first, strings by bytes).
@@ -88,7 +89,10 @@ def running_total(
     keys = order_names + ["_tie"]
     sort = [F.col(k).asc_nulls_first() for k in keys]
     n = staged.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
+    # Enough buckets for the data, and at least one per core once the table
+    # is big enough to be worth spreading.
+    parallel = df.sparkSession.sparkContext.defaultParallelism if n >= min_rows_to_spread else 1
+    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket), parallel))
     helper = keys + ["_weight"]
 
     if buckets == 1:

@@ -80,8 +80,8 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     spark = wh.spark
     run_id = run_id or new_run_id()
     wh.create_layers()
-    report, rejects, failures = [], [], []
-    for table, src in SOURCES.items():
+    def one(item):
+        table, src = item
         # Parse once; the accepted rows, the rejects and the counts all read
         # this checkpoint.
         parsed = parse_lines(lines, src).checkpoint(eager=True)
@@ -89,11 +89,16 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
         try:
             loaded = _timed_write(wh, run_id, "bronze", table, accepted_rows(parsed, src, with_position=False))
         except Exception as exc:
-            failures.append((table, exc))
-            continue
+            return table, None, None, exc
         bad = rejected_rows(parsed, src)
-        rejects.append(bad)
-        report.append((table, files, loaded, bad.count()))
+        return table, (table, files, loaded, bad.count()), bad, None
+
+    # The six sources are independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+        results = list(pool.map(one, SOURCES.items()))
+    report = [r for _, r, _, exc in results if exc is None]
+    rejects = [bad for _, _, bad, exc in results if exc is None]
+    failures = [(table, exc) for table, _, _, exc in results if exc is not None]
     if rejects:
         quarantined = rejects[0]
         for r in rejects[1:]:
