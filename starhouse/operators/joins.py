@@ -13,18 +13,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# Bytes of a value of each fixed-width type.
+_FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4, "long": 8,
+                "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven to have at most
-    ``max_rows`` rows; unchanged otherwise (the planner then decides)."""
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
+def _row_bytes(df: DataFrame):
+    """An estimate of one row's size: strings and binaries by their actual
+    length, fixed-width types by their width, anything nested as 64 bytes."""
+    size = F.lit(16)
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(c), F.lit(0)) + 8
+        else:
+            size = size + F.lit(_FIXED_WIDTH.get(kind, 64))
+    return size
+
+
+def bounded_rows(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (and, if given, at most
+    ``max_bytes`` bytes of data); reads at most ``max_rows + 1`` rows."""
+    if max_bytes is None:
+        return df.limit(max_rows + 1).count() <= max_rows
+    head = df.limit(max_rows + 1)
+    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when a bounded read proves it has at most
+    ``max_rows`` rows and ``max_bytes`` bytes; unchanged otherwise (the
+    planner then decides at run time)."""
+    return F.broadcast(df) if bounded_rows(df, max_rows, max_bytes) else df
 
 
 def hot_keys(df: DataFrame, key: str, share: float, sample_rows: int = 200_000, seed: int = 11) -> list:
@@ -47,6 +73,7 @@ def skew_safe_left_join(
     right_key: str,
     *,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.02,
     salts: int = 32,
 ) -> DataFrame:
@@ -56,7 +83,7 @@ def skew_safe_left_join(
     NULL keys never match.  The key columns keep their names; give the two
     sides different key names.
     """
-    if bounded_rows(right, max_broadcast_rows):
+    if bounded_rows(right, max_broadcast_rows, max_broadcast_bytes):
         return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
     hot = hot_keys(left, left_key, hot_share)
     if not hot:
