@@ -202,81 +202,96 @@ def surrogate_key(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 
 def fn_trim(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw first names with spaces trimmed at both ends (tabs stay)."""
     c = _raw(spark, folder, "crm_cust_info")
     return c.select("cst_id", "cst_firstname", space_trim("cst_firstname").alias("trimmed"))
 
 
 def fn_upper(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CRM gender codes upper-cased."""
     c = _raw(spark, folder, "crm_cust_info")
     return c.select("cst_id", "cst_gndr", F.upper("cst_gndr").alias("upper_gndr"))
 
 
 def fn_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product keys with every '-' replaced by '_'."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_key", F.replace("prd_key", F.lit("-"), F.lit("_")).alias("replaced"))
 
 
 def fn_substring(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product keys sliced into the first five characters and the rest from character 7."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_key", F.substring("prd_key", 1, 5).alias("head"),
                     F.substr(F.col("prd_key"), F.lit(7)).alias("tail"))
 
 
 def fn_len(spark: SparkSession, folder: str) -> DataFrame:
+    """Lengths of raw due dates and product numbers written as text, trailing spaces not counted."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_due_dt", visible_length("sls_due_dt").alias("due_length"),
                     visible_length("sls_prd_key").alias("key_length"))
 
 
 def fn_isnull(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product costs with a missing cost replaced by 0."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_cost", F.coalesce("prd_cost", F.lit(0)).alias("cost"))
 
 
 def fn_coalesce(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw countries with a missing country replaced by 'N/A'."""
     loc = _raw(spark, folder, "erp_loc_a101")
     return loc.select("loc_cid", "loc_cntry", F.coalesce("loc_cntry", F.lit("N/A")).alias("country"))
 
 
 def fn_nullif(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw due dates with 0 shown as NULL."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_due_dt", F.nullif("sls_due_dt", F.lit(0)).alias("due"))
 
 
 def fn_abs(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute values of raw quantities and prices."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_quantity", "sls_price", F.abs("sls_quantity").alias("abs_quantity"),
                     F.abs("sls_price").alias("abs_price"))
 
 
 def fn_multiply(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quantity times price as a 32-bit product (overflow raises)."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_quantity", "sls_price",
                     (F.col("sls_quantity") * F.col("sls_price")).alias("product"))
 
 
 def fn_int_divide(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw amount divided by quantity, truncated toward zero; NULL for a zero quantity."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_sales", "sls_quantity",
                     truncating_divide("sls_sales", F.nullif("sls_quantity", F.lit(0))).alias("quotient"))
 
 
 def fn_cast_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw integer order dates written as text."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_order_dt", F.col("sls_order_dt").cast("string").alias("order_text"))
 
 
 def fn_parse_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw yyyyMMdd order dates read as dates; impossible or malformed ones give NULL."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_order_dt", decode_int_date("sls_order_dt").alias("order_date"))
 
 
 def fn_cast_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product start times cut to their date."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_start_dt", F.col("prd_start_dt").cast("date").alias("start_date"))
 
 
 def fn_dateadd(spark: SparkSession, folder: str) -> DataFrame:
+    """The day before each raw product start date."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_start_dt",
                     F.date_sub(F.col("prd_start_dt").cast("date"), 1).alias("day_before"))
@@ -298,23 +313,27 @@ def fn_text_date_compare(spark: SparkSession, folder: str, as_of: str = DEFAULT_
 
 
 def trim_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw first and last names trimmed of spaces."""
     c = _raw(spark, folder, "crm_cust_info")
     return c.select("cst_id", space_trim("cst_firstname").alias("cst_firstname"),
                     space_trim("cst_lastname").alias("cst_lastname"))
 
 
 def map_marital_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw marital status codes with their standard spelling."""
     c = _raw(spark, folder, "crm_cust_info")
     return c.select("cst_id", "cst_material_status",
                     map_codes("cst_material_status", MARITAL_STATUS).alias("marital_status"))
 
 
 def map_crm_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CRM gender codes with their standard spelling."""
     c = _raw(spark, folder, "crm_cust_info")
     return c.select("cst_id", "cst_gndr", map_codes("cst_gndr", CRM_GENDER).alias("gender"))
 
 
 def split_product_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product keys split into category id and product number."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_key",
                     F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
@@ -322,38 +341,45 @@ def split_product_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product costs with missing costs set to 0."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_cost").fillna({"prd_cost": 0})
 
 
 def map_product_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product line codes with their standard names."""
     p = _raw(spark, folder, "crm_prd_info")
     return p.select("prd_id", "prd_line", map_codes("prd_line", PRODUCT_LINE).alias("product_line"))
 
 
 def decode_int_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order, ship and due dates decoded from yyyyMMdd integers."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", *[decode_int_date(c).alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")])
 
 
 def repair_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales lines with the repaired amount."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_sales", "sls_quantity", "sls_price",
                     repair_sales("sls_sales", "sls_quantity", "sls_price").alias("repaired_sales"))
 
 
 def repair_unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales lines with the repaired unit price."""
     s = _raw(spark, folder, "crm_sales_details")
     return s.select("sls_ord_num", "sls_sales", "sls_quantity", "sls_price",
                     repair_price("sls_sales", "sls_quantity", "sls_price").alias("repaired_price"))
 
 
 def strip_number_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ERP customer numbers without one leading 'NAS'."""
     d = _raw(spark, folder, "erp_cust_az12")
     return d.select("cst_cid", strip_prefix("cst_cid", "NAS").alias("customer_number"))
 
 
 def null_future_dates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Raw birthdates with dates after the run's "now" set to NULL."""
     d = _raw(spark, folder, "erp_cust_az12")
     b = F.col("cst_bdate")
     return d.select("cst_cid", "cst_bdate", F.when(parse_iso_date(b) > as_of_date(as_of), F.lit(None).cast("string"))
@@ -361,16 +387,19 @@ def null_future_dates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
 
 
 def map_erp_genders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ERP genders with their standard spelling."""
     d = _raw(spark, folder, "erp_cust_az12")
     return d.select("cst_cid", "cst_gen", map_erp_gender("cst_gen").alias("gender"))
 
 
 def remove_separator(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw location customer numbers without '-'."""
     loc = _raw(spark, folder, "erp_loc_a101")
     return loc.select("loc_cid", remove_all("loc_cid", "-").alias("customer_number"))
 
 
 def map_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw countries with codes spelled out and blanks as 'N/A'."""
     loc = _raw(spark, folder, "erp_loc_a101")
     return loc.select("loc_cid", "loc_cntry", map_country("loc_cntry").alias("country"))
 

@@ -41,3 +41,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date
         cst_material_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn FROM both_) t
 WHERE rn = 1
 """
+
+# One version per customer and create date (the greatest record of the date),
+# cleaned, valid until the day before the next version.
+CUSTOMER_HISTORY_SQL = f"""
+WITH recs AS (SELECT * FROM crm_cust_info UNION ALL {_LANDED_CUSTOMERS}),
+v AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date ORDER BY cst_key DESC NULLS LAST,
+            cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST, cst_material_status DESC NULLS LAST,
+            cst_gndr DESC NULLS LAST) AS rn
+        FROM recs WHERE cst_id IS NOT NULL) t WHERE rn = 1)
+SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+       CASE upper(trim(cst_material_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
+            ELSE 'N/A' END AS cst_material_status,
+       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'N/A' END AS cst_gndr,
+       cst_create_date AS valid_from,
+       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST) - 1 AS valid_to,
+       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST) IS NULL AS is_current
+FROM v
+"""

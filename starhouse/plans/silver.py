@@ -47,7 +47,13 @@ def clean_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One record per non-NULL ``cst_id``: the latest by ``cst_create_date``
     (a NULL date loses), with trimmed names and spelled-out codes."""
     latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date"])
-    return latest.select(
+    return customer_columns(latest, as_of)
+
+
+def customer_columns(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The silver customer columns of each record: trimmed names and
+    spelled-out codes, stamped with ``as_of``; no record is dropped."""
+    return records.select(
         "cst_id",
         "cst_key",
         space_trim("cst_firstname").alias("cst_firstname"),

@@ -69,3 +69,17 @@ def test_merge_product_versions_rederives_validity(spark):
     assert closed > clean_products(raw).where(F.col("prd_end_dt").isNotNull()).count()
     assert bag(incremental.merge_product_versions_into(s, raw, lines)) == bag(got)
     assert SOURCES["crm_prd_info"].prefix.startswith("landing/")
+
+
+def test_current_history_rows_agree_with_upserted_customers(spark):
+    from starhouse.plans.history import customer_history
+
+    folder = data_dir(FOLDER)
+    hist = customer_history(spark, folder)
+    current = hist.where("is_current")
+    assert current.count() == current.select("cst_id").distinct().count()
+    raw = read_raw(spark, folder, "crm_cust_info")
+    landed = ingest(read_raw(spark, folder, "landing_lines"), "crm_cust_info").drop("file_path", "line_no")
+    latest = clean_customers(raw.unionByName(landed))
+    assert bag(current.select("cst_id", F.col("valid_from").alias("d"))) == bag(
+        latest.select("cst_id", F.col("cst_create_date").alias("d")))

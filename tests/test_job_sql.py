@@ -4,7 +4,7 @@ SQL.  Running a job again must give the same answer."""
 
 import pytest
 
-from starhouse.plans import incremental, incremental_sql, loads, loads_sql, silver_sql
+from starhouse.plans import history, incremental, incremental_sql, loads, loads_sql, silver_sql
 from starhouse.streaming import jobs as stream_jobs
 from starhouse.streaming import streaming_sql
 from tests.compare import assert_same, duck_connection
@@ -19,6 +19,7 @@ CASES = {
     "append_landed_sales": (incremental.append_landed_sales, incremental_sql.APPEND_LANDED_SALES_SQL),
     "merge_product_versions": (incremental.merge_product_versions, incremental_sql.MERGE_PRODUCT_VERSIONS_SQL),
     "upsert_customers": (incremental.upsert_customers, incremental_sql.UPSERT_CUSTOMERS_SQL),
+    "customer_history": (history.customer_history, incremental_sql.CUSTOMER_HISTORY_SQL),
     "stream_monthly_sales": (stream_jobs.stream_monthly_sales, streaming_sql.STREAM_MONTHLY_SALES_SQL),
     "stream_quality_counts": (stream_jobs.stream_quality_counts, streaming_sql.STREAM_QUALITY_COUNTS_SQL),
     "stream_latest_customers": (stream_jobs.stream_latest_customers, silver_sql.SILVER_CUSTOMERS_SQL),
