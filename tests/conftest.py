@@ -17,19 +17,13 @@ def spark():
         .appName("starhouse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # a new shared folder per test session, so no state of an earlier run is reused
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starhouse-ckpt-"))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starhouse-tests-"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def scratch():
-    """A fresh folder for one test session's written tables."""
-    return tempfile.mkdtemp(prefix="starhouse-run-")
