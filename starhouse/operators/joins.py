@@ -9,7 +9,7 @@ task receives a hot key's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -76,18 +76,23 @@ def skew_safe_left_join(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.02,
     salts: int = 32,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``.
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` (AND
+    ``extra``, a further condition over both sides, such as a date range).
 
     Every left row appears once per matching right row, or once with NULLs.
     NULL keys never match.  The key columns keep their names; give the two
     sides different key names.
     """
+    on = F.col(left_key) == F.col(right_key)
+    if extra is not None:
+        on = on & extra
     if bounded_rows(right, max_broadcast_rows, max_broadcast_bytes):
-        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
+        return left.join(F.broadcast(right), on, "left")
     hot = hot_keys(left, left_key, hot_share)
     if not hot:
-        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+        return left.join(right, on, "left")
     is_hot_left = F.col(left_key).isin(hot)
     salted_left = left.withColumn(
         "_salt", F.when(is_hot_left, F.floor(F.rand(5) * salts).cast("int")).otherwise(F.lit(0))
@@ -99,5 +104,5 @@ def skew_safe_left_join(
             F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         ),
     ).withColumnRenamed("_salt", "_salt_r")
-    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_salt_r"))
+    cond = on & (F.col("_salt") == F.col("_salt_r"))
     return salted_left.join(salted_right, cond, "left").drop("_salt", "_salt_r")

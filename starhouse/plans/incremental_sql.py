@@ -60,3 +60,13 @@ SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_last
        lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST) IS NULL AS is_current
 FROM v
 """
+
+SALES_AT_CUSTOMER_VERSION_SQL = (
+    "WITH h AS (" + CUSTOMER_HISTORY_SQL + "),\ns AS (" + silver_sql.SILVER_SALES_SQL + ")\n"
+    """SELECT year(s.sls_order_dt)::INTEGER AS order_year, h.cst_material_status AS marital_status,
+       h.cst_gndr AS gender, count(*)::BIGINT AS lines, coalesce(sum(s.sls_sales), 0)::BIGINT AS sales_amount
+FROM s LEFT JOIN h ON s.sls_cust_id = h.cst_id AND h.valid_from <= s.sls_order_dt
+  AND (h.valid_to IS NULL OR h.valid_to >= s.sls_order_dt)
+WHERE s.sls_order_dt IS NOT NULL
+GROUP BY 1, 2, 3"""
+)

@@ -20,6 +20,7 @@ CASES = {
     "merge_product_versions": (incremental.merge_product_versions, incremental_sql.MERGE_PRODUCT_VERSIONS_SQL),
     "upsert_customers": (incremental.upsert_customers, incremental_sql.UPSERT_CUSTOMERS_SQL),
     "customer_history": (history.customer_history, incremental_sql.CUSTOMER_HISTORY_SQL),
+    "sales_at_customer_version": (history.sales_at_customer_version, incremental_sql.SALES_AT_CUSTOMER_VERSION_SQL),
     "stream_monthly_sales": (stream_jobs.stream_monthly_sales, streaming_sql.STREAM_MONTHLY_SALES_SQL),
     "stream_quality_counts": (stream_jobs.stream_quality_counts, streaming_sql.STREAM_QUALITY_COUNTS_SQL),
     "stream_latest_customers": (stream_jobs.stream_latest_customers, silver_sql.SILVER_CUSTOMERS_SQL),

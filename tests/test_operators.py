@@ -130,3 +130,16 @@ def test_connected_components_long_chain(spark):
     assert all(got[f"v{i:03d}"] == "v000" for i in range(61))
     assert got["x3"] == got["x2"] == got["x1"] == "x1"
     assert got["lonely"] == "lonely"
+
+
+def test_salted_join_with_range_condition(spark):
+    rng = random.Random(9)
+    left_rows = [(rng.choice([3] * 10 + list(range(8))), rng.randint(0, 30)) for _ in range(1500)]
+    right_rows = [(k, lo, lo + 9, f"v{k}-{lo}") for k in range(8) for lo in (0, 10, 20)]
+    left = spark.createDataFrame(left_rows, "k int, d int")
+    right = spark.createDataFrame(right_rows, "rk int, lo int, hi int, v string")
+    cond = (F.col("lo") <= F.col("d")) & (F.col("hi") >= F.col("d"))
+    salted = skew_safe_left_join(left, right, "k", "rk", max_broadcast_rows=0, hot_share=0.05, salts=4, extra=cond)
+    plain = left.join(right, (F.col("k") == F.col("rk")) & cond, "left")
+    assert bag(salted.select("k", "d", "v")) == bag(plain.select("k", "d", "v"))
+    assert salted.count() == left.count()
