@@ -10,7 +10,9 @@ from starhouse.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` stored as
     ``<folder>/<name>.parquet`` (a file, or a folder receiving new files).
-    The glob matches that one name only, and files are read oldest first."""
+    The glob matches that one name only, and files are read oldest first.
+    A file that arrives with an old modification time is still read: the
+    source's default would ignore files a week older than the newest one."""
     schema = LANDING_SCHEMA if name == "landing_lines" else RAW_SCHEMAS[name]
     folder = folder.rstrip("/")
     return (
@@ -18,5 +20,6 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
         .option("basePath", folder)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .parquet(f"{folder}/{name}.parque[t]")
     )

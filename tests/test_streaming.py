@@ -68,3 +68,24 @@ def test_ingest_sales_files_match_batch(spark):
     expected = ingest(read_raw(spark, folder, "landing_lines"), "crm_sales_details")
     assert bag(got) == bag(expected)
     assert bag(jobs.stream_ingest_sales_files(spark, folder)) == bag(expected)
+
+
+def test_file_with_old_modification_time_still_counts(spark):
+    import os
+
+    raw = read_raw(spark, data_dir(FOLDER), "crm_sales_details")
+    folder = tempfile.mkdtemp(prefix="starhouse-late-")
+    table = f"{folder}/crm_sales_details.parquet"
+    first_part = raw.where(F.col("sls_order_dt") >= 20220101)
+    first_part.coalesce(1).write.parquet(table)
+    first_file = [f for f in os.listdir(table) if f.endswith(".parquet")]
+    jobs.stream_monthly_sales(spark, folder)
+    late_part = raw.where(~(F.col("sls_order_dt") >= 20220101) | F.col("sls_order_dt").isNull())
+    late_dir = tempfile.mkdtemp(prefix="starhouse-late-part-")
+    late_part.coalesce(1).write.mode("overwrite").parquet(late_dir)
+    late_file = [f for f in os.listdir(late_dir) if f.endswith(".parquet")][0]
+    target = os.path.join(table, "late-" + late_file)
+    os.rename(os.path.join(late_dir, late_file), target)
+    weeks_older = os.path.getmtime(os.path.join(table, first_file[0])) - 60 * 86400
+    os.utime(target, (weeks_older, weeks_older))
+    assert bag(jobs.stream_monthly_sales(spark, folder)) == bag(monthly(raw))
