@@ -1,55 +1,40 @@
-"""Dense surrogate keys.
-
-``row_number()`` over a window without ``PARTITION BY`` moves every row into
-one task.  :func:`dense_key` gives the same numbers (1..N, in order, no gaps)
-with work spread over many tasks:
-
-1. the input is stamped with a unique tie-breaker and checkpointed, so every
-   later pass sees the same rows with the same tie-breakers, even after an
-   executor is lost;
-2. a bounded sample of the order columns fixes split points, so every row
-   falls into one of B ordered range buckets;
-3. counting rows per bucket gives each bucket's offset (B rows, broadcast);
-4. a row's key is its bucket's offset plus its ``row_number`` inside the
-   bucket.
-
-The tie-breaker makes all rows distinct, so even a group of identical rows
-holding a large share of the table is spread over several buckets.  Any split
-points give the same keys; sampling only affects balance.
+"""Dense surrogate keys, running totals and global ranks.
+
+``row_number()`` or a running ``sum`` over a window without ``PARTITION BY``
+moves every row into one task.  :func:`running_total` gives the same result
+with the work spread over many tasks:
+
+1. each row gets a unique tie-breaker, and the rows are range-partitioned on
+   (order columns, tie-breaker) into B buckets; the bucket id is stamped on
+   every row and the result is checkpointed in the same job, so every later
+   pass sees the same buckets, even after an executor is lost;
+2. the total per bucket (B rows) gives each bucket's offset;
+3. a row's result is its bucket's offset plus its running total inside the
+   bucket, computed by a window partitioned by bucket.
+
+Range partitioning samples the data for its bounds and finds each row's
+bucket by binary search, so any number of buckets works.  The tie-breaker makes
+all rows distinct, so even a group of identical rows holding a large share of
+the table is spread over several buckets.  Any bounds give the same result;
+sampling only affects balance.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starhouse.sources.shared import shared_dir
 
 
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, T.TimestampNTZType) and isinstance(value, _dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_of(row: Column, splits: list[Column]) -> Column:
-    """Number of split points that are <= ``row``, by binary search written as
-    nested CASE expressions (depth log2 of the number of splits)."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < splits[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(splits))
+def _bucket_count(df: DataFrame, buckets: int | None, max_buckets: int) -> int:
+    if buckets is not None:
+        return max(1, min(buckets, max_buckets))
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(max_buckets, max(width, spark.sparkContext.defaultParallelism)))
 
 
 def running_total(
@@ -58,21 +43,19 @@ def running_total(
     name: str,
     weight: str | Column | None = None,
     *,
-    rows_per_bucket: int = 4_000_000,
-    max_buckets: int = 2048,
-    samples_per_bucket: int = 24,
-    seed: int = 7,
-    min_rows_to_spread: int = 50_000,
+    buckets: int | None = None,
+    max_buckets: int = 100_000,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over this row and every row before
     it in ascending order of ``order_by`` (NULLs first, strings by bytes).
     Without a weight every row counts 1, which numbers the rows 1..N.  Rows
     equal in every order column are taken in an unspecified order.
 
-    The work is spread over range buckets (see the module notes); only the
-    per-bucket totals, one row per bucket, meet in one place.  The result is
-    computed from a checkpoint of ``df`` in the session's checkpoint folder,
-    so it is stable across actions.
+    ``buckets`` defaults to the session's shuffle width
+    (``spark.sql.shuffle.partitions``), the knob that sizes shuffles for the
+    data; only the per-bucket totals, one row per bucket, meet in one place.
+    The result is computed from a checkpoint in the session's checkpoint
+    folder, so it is stable across actions.
     """
     shared_dir(df.sparkSession)
     order_names = [f"_ord{i}" for i in range(len(order_by))]
@@ -81,56 +64,34 @@ def running_total(
     )
     w_col = F.lit(1).cast("long") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight).cast("long")
-    staged = (
+    keys = order_names + ["_tie"]
+    sort = [F.col(k).asc_nulls_first() for k in keys]
+    count = Observation(f"running_total_{name}")
+    bucketed = (
         staged.withColumn("_weight", F.coalesce(w_col, F.lit(0).cast("long")))
         .withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(_bucket_count(df, buckets, max_buckets), *sort)
+        .withColumn("_bucket", F.spark_partition_id())
+        .observe(count, F.count(F.lit(1)).alias("rows"))
         .checkpoint(eager=True)
     )
-    keys = order_names + ["_tie"]
-    sort = [F.col(k).asc_nulls_first() for k in keys]
-    n = staged.count()
-    # Enough buckets for the data, and at least one per core once the table
-    # is big enough to be worth spreading.
-    parallel = df.sparkSession.sparkContext.defaultParallelism if n >= min_rows_to_spread else 1
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket), parallel))
-    helper = keys + ["_weight"]
-
-    if buckets == 1:
-        numbered = staged.withColumn(
-            name, F.sum("_weight").over(Window.orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)))
-    else:
-        fraction = min(1.0, samples_per_bucket * buckets / n)
-        sample = staged.select(*keys).sample(False, fraction, seed).orderBy(*sort).collect()
-        picks = sorted({(i * len(sample)) // buckets for i in range(1, buckets)})
-        types = {f.name: f.dataType for f in staged.schema.fields}
-        splits = [
-            F.struct(*[_literal(sample[i][k], types[k]).alias(k) for k in keys]) for i in picks
-        ]
-        row = F.struct(*[F.col(k) for k in keys])
-        bucketed = staged.withColumn("_bucket", _bucket_of(row, splits))
-        # One row per bucket: the total weight of all earlier buckets.
-        offsets = (
-            bucketed.groupBy("_bucket")
-            .agg(F.sum("_weight").alias("_bucket_total"))
-            .withColumn(
-                "_offset",
-                F.coalesce(
-                    F.sum("_bucket_total").over(
-                        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                    ),
-                    F.lit(0).cast("long"),
-                ),
-            )
-            .select("_bucket", "_offset")
+    # One row per bucket: the total weight of all earlier buckets.
+    offsets = (
+        bucketed.groupBy("_bucket")
+        .agg(F.sum("_weight").alias("_bucket_total"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_bucket_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0).cast("long"),
+            ),
         )
-        within = Window.partitionBy("_bucket").orderBy(*sort).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        numbered = (
-            bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, F.col("_offset") + F.sum("_weight").over(within))
-        )
-        helper = helper + ["_bucket", "_offset"]
-    return numbered.withColumn(name, F.col(name).cast("long")).drop(*helper)
+        .select("_bucket", "_offset")
+    )
+    within = Window.partitionBy("_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
+        name, (F.col("_offset") + F.sum("_weight").over(within)).cast("long"))
+    return numbered.drop(*keys, "_weight", "_bucket", "_offset")
 
 
 def dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str, **tuning) -> DataFrame:

@@ -33,7 +33,7 @@ def test_dense_key_with_nulls_and_copies_across_buckets(spark):
     rows = [(rng.choice([None, 1, 2, 3]), rng.choice([None, "a", "b", "A"])) for _ in range(3000)]
     rows += [(2, "b")] * 1500  # one group of copies holding a third of the rows
     df = spark.createDataFrame(rows, "x int, s string")
-    keyed = dense_key(df, ["x", "s"], "k", rows_per_bucket=300, min_rows_to_spread=10).collect()
+    keyed = dense_key(df, ["x", "s"], "k", buckets=13).collect()
     keys = sorted(r.k for r in keyed)
     assert keys == list(range(1, len(rows) + 1))
     by_key = [(r.x, r.s) for r in sorted(keyed, key=lambda r: r.k)]
@@ -44,7 +44,7 @@ def test_dense_key_with_nulls_and_copies_across_buckets(spark):
 def test_running_total_with_weights(spark):
     rows = [(i % 7, i) for i in range(500)] + [(None, 5)]
     df = spark.createDataFrame(rows, "g int, w int")
-    out = running_total(df, ["g", "w"], "acc", "w", rows_per_bucket=50, min_rows_to_spread=10).collect()
+    out = running_total(df, ["g", "w"], "acc", "w", buckets=9).collect()
     ordered = sorted(out, key=lambda r: ((r.g is not None, r.g or 0), r.w))
     acc = 0
     for r in ordered:
