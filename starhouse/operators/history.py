@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.keys import next_in_key
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first_by: Sequence[str]) -> DataFrame:
     """Keep one whole record per key: the greatest by ``newest_first_by``
@@ -28,7 +30,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first_by: Sequence
 
 def close_intervals(
     df: DataFrame,
-    partition_by: Sequence[str | Column],
+    partition_by: Sequence[str],
     start: str,
     end_name: str,
     tie_breakers: Sequence[str | Column] = (),
@@ -37,15 +39,13 @@ def close_intervals(
     the last version of each partition.
 
     Versions are ordered by ``start`` (NULL first) and then ``tie_breakers``.
-    ``start`` may be a date or a timestamp; the end is a date.  Version
-    history is dimension-sized, so a window per key is the natural plan.
+    ``start`` may be a date or a timestamp; the end is a date.  The next
+    version is found by :func:`next_in_key`, so a key with a very long history
+    does not land in a single task.
     """
-    order = [F.col(start).asc_nulls_first()] + [
-        (F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in tie_breakers
-    ]
-    w = Window.partitionBy(*partition_by).orderBy(*order)
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end_name, F.date_sub(next_start.cast("date"), 1))
+    order = [F.col(start)] + [F.col(c) if isinstance(c, str) else c for c in tie_breakers]
+    with_next = next_in_key(df, list(partition_by), order, start, "_next_start")
+    return with_next.withColumn(end_name, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

@@ -58,40 +58,40 @@ def running_total(
     folder, so it is stable across actions.
     """
     shared_dir(df.sparkSession)
-    order_names = [f"_ord{i}" for i in range(len(order_by))]
+    order_names = [f"__rt_ord{i}" for i in range(len(order_by))]
     staged = df.withColumns(
         {n: (F.col(c) if isinstance(c, str) else c) for n, c in zip(order_names, order_by)}
     )
     w_col = F.lit(1).cast("long") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight).cast("long")
-    keys = order_names + ["_tie"]
+    keys = order_names + ["__rt_tie"]
     sort = [F.col(k).asc_nulls_first() for k in keys]
     count = Observation(f"running_total_{name}")
     bucketed = (
-        staged.withColumn("_weight", F.coalesce(w_col, F.lit(0).cast("long")))
-        .withColumn("_tie", F.monotonically_increasing_id())
+        staged.withColumn("__rt_weight", F.coalesce(w_col, F.lit(0).cast("long")))
+        .withColumn("__rt_tie", F.monotonically_increasing_id())
         .repartitionByRange(_bucket_count(df, buckets, max_buckets), *sort)
-        .withColumn("_bucket", F.spark_partition_id())
+        .withColumn("__rt_bucket", F.spark_partition_id())
         .observe(count, F.count(F.lit(1)).alias("rows"))
         .checkpoint(eager=True)
     )
     # One row per bucket: the total weight of all earlier buckets.
     offsets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.sum("_weight").alias("_bucket_total"))
+        bucketed.groupBy("__rt_bucket")
+        .agg(F.sum("__rt_weight").alias("__rt_bucket_total"))
         .withColumn(
-            "_offset",
+            "__rt_offset",
             F.coalesce(
-                F.sum("_bucket_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("__rt_bucket_total").over(Window.orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0).cast("long"),
             ),
         )
-        .select("_bucket", "_offset")
+        .select("__rt_bucket", "__rt_offset")
     )
-    within = Window.partitionBy("_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
-        name, (F.col("_offset") + F.sum("_weight").over(within)).cast("long"))
-    return numbered.drop(*keys, "_weight", "_bucket", "_offset")
+    within = Window.partitionBy("__rt_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = bucketed.join(F.broadcast(offsets), "__rt_bucket").withColumn(
+        name, (F.col("__rt_offset") + F.sum("__rt_weight").over(within)).cast("long"))
+    return numbered.drop(*keys, "__rt_weight", "__rt_bucket", "__rt_offset")
 
 
 def dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str, **tuning) -> DataFrame:
@@ -118,3 +118,54 @@ def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> D
     ranks = totals.select(F.col(value).alias("_rank_value"),
                           (F.col("_upto") - F.col("_n") + 1).cast("int").alias(name))
     return skew_safe_left_join(df, ranks, value, "_rank_value").drop("_rank_value")
+
+
+def next_in_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str | Column],
+    value: str,
+    name: str,
+    *,
+    buckets: int | None = None,
+    max_buckets: int = 100_000,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row with the same ``keys`` in
+    ascending order of ``order_by`` (NULLs first; remaining ties in an
+    unspecified order), NULL on the last row of each key.  NULL keys form one
+    group, as in ``PARTITION BY``.
+
+    Equivalent to ``lead(value) OVER (PARTITION BY keys ORDER BY order_by)``,
+    but the window runs over balanced range buckets instead of over keys, so
+    a key holding a large share of the rows is spread over many tasks.  A
+    row that ends its bucket takes the first row of the next non-empty bucket
+    (one row per bucket) when that row has the same keys.
+    """
+    shared_dir(df.sparkSession)
+    key_names = [f"__nk_key{i}" for i in range(len(keys))]
+    ord_names = [f"__rt_ord{i}" for i in range(len(order_by))]
+    staged = df.withColumns({n: F.col(k) for n, k in zip(key_names, keys)}).withColumns(
+        {n: (F.col(c) if isinstance(c, str) else c) for n, c in zip(ord_names, order_by)})
+    sort_names = key_names + ord_names + ["__rt_tie"]
+    sort = [F.col(c).asc_nulls_first() for c in sort_names]
+    bucketed = (
+        staged.withColumn("__rt_tie", F.monotonically_increasing_id())
+        .repartitionByRange(_bucket_count(df, buckets, max_buckets), *sort)
+        .withColumn("__rt_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    row = F.struct(*[F.col(c) for c in sort_names], F.col(value).alias("__nk_value"))
+    in_bucket = Window.partitionBy("__rt_bucket").orderBy(*sort)
+    with_next = bucketed.withColumn("__nk_next", F.lead(row).over(in_bucket))
+    # The first row of every bucket, then the first row of the next non-empty
+    # bucket: one row per bucket, so this window is small.
+    firsts = bucketed.groupBy("__rt_bucket").agg(F.min(row).alias("__nk_first"))
+    following = firsts.select(
+        F.col("__rt_bucket").alias("__nk_b"), F.lead("__nk_first").over(Window.orderBy("__rt_bucket")).alias("__nk_follow"))
+    joined = with_next.join(F.broadcast(following), F.col("__rt_bucket") == F.col("__nk_b"), "left")
+    candidate = F.coalesce(F.col("__nk_next"), F.col("__nk_follow"))
+    same_key = F.lit(True)
+    for k in key_names:
+        same_key = same_key & F.col(k).eqNullSafe(candidate.getField(k))
+    out = joined.withColumn(name, F.when(same_key, candidate.getField("__nk_value")))
+    return out.drop(*key_names, *ord_names, "__rt_tie", "__rt_bucket", "__nk_next", "__nk_b", "__nk_follow")

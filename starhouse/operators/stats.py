@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.joins import skew_safe_left_join
+from starhouse.operators.keys import running_total
+
 
 def lower_median(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the smallest value v such that at least half of the group's
     non-NULL values are <= v.
 
-    Rows are first reduced to (group, value, count), with a map-side combine,
-    so the window that accumulates counts runs over distinct values, not over
-    rows.
+    Rows are first reduced to (group, value, count) with a map-side combine.
+    The counts are then accumulated in (group, value) order by
+    :func:`running_total`, whose work is spread over range buckets, so even a
+    group with a very large number of distinct values is not one task.
     """
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    running = Window.partitionBy(*groups).orderBy(F.col(value)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*groups)
-    return (
-        counts.withColumn("_run", F.sum("_n").over(running))
-        .withColumn("_total", F.sum("_n").over(whole))
-        .where(F.col("_run") * 2 >= F.col("_total"))
-        .groupBy(*groups)
-        .agg(F.min(value).alias(name))
-    )
+    acc = running_total(counts, [*groups, value], "_run", "_n")
+    spans = acc.groupBy(*groups).agg(
+        F.min(F.col("_run") - F.col("_n")).alias("_start"), F.sum("_n").alias("_total"))
+    spans = spans.select(F.struct(*groups).alias("_g"), "_start", "_total")
+    keyed = acc.withColumn("_key", F.struct(*groups))
+    joined = skew_safe_left_join(keyed, spans, "_key", "_g")
+    reached = joined.where((F.col("_run") - F.col("_start")) * 2 >= F.col("_total"))
+    return reached.groupBy(*groups).agg(F.min(value).alias(name))
