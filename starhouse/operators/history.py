@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.keys import next_in_key
+from starhouse.operators.keys import adjacent_in_key
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first_by: Sequence[str]) -> DataFrame:
@@ -40,11 +40,11 @@ def close_intervals(
 
     Versions are ordered by ``start`` (NULL first) and then ``tie_breakers``.
     ``start`` may be a date or a timestamp; the end is a date.  The next
-    version is found by :func:`next_in_key`, so a key with a very long history
+    version is found by :func:`adjacent_in_key`, so a key with a very long history
     does not land in a single task.
     """
     order = [F.col(start)] + [F.col(c) if isinstance(c, str) else c for c in tie_breakers]
-    with_next = next_in_key(df, list(partition_by), order, start, "_next_start")
+    with_next = adjacent_in_key(df, list(partition_by), order, start, "_next_start")
     return with_next.withColumn(end_name, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
 
 

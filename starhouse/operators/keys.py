@@ -120,52 +120,62 @@ def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> D
     return skew_safe_left_join(df, ranks, value, "_rank_value").drop("_rank_value")
 
 
-def next_in_key(
+def adjacent_in_key(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str | Column],
     value: str,
     name: str,
+    which: str = "next",
     *,
     buckets: int | None = None,
     max_buckets: int = 100_000,
 ) -> DataFrame:
-    """Add ``name``: ``value`` of the next row with the same ``keys`` in
-    ascending order of ``order_by`` (NULLs first; remaining ties in an
-    unspecified order), NULL on the last row of each key.  NULL keys form one
-    group, as in ``PARTITION BY``.
-
-    Equivalent to ``lead(value) OVER (PARTITION BY keys ORDER BY order_by)``,
-    but the window runs over balanced range buckets instead of over keys, so
-    a key holding a large share of the rows is spread over many tasks.  A
-    row that ends its bucket takes the first row of the next non-empty bucket
-    (one row per bucket) when that row has the same keys.
+    """Add ``name``: ``value`` of the next (or, with ``which="previous"``,
+    the previous) row with the same ``keys`` in ascending order of
+    ``order_by`` (NULLs first; remaining ties in an unspecified order); NULL
+    where there is none.  NULL keys form one group, as in ``PARTITION BY``.
+
+    Equivalent to ``lead``/``lag`` over ``PARTITION BY keys ORDER BY
+    order_by``, but the window runs over balanced range buckets instead of
+    over keys, so a key holding a large share of the rows is spread over many
+    tasks.  A row at the edge of its bucket takes the first (or last) row of
+    the following (or preceding) non-empty bucket, from a table with one row
+    per bucket, when that row has the same keys.
     """
+    if which not in ("next", "previous"):
+        raise ValueError(which)
     shared_dir(df.sparkSession)
     key_names = [f"__nk_key{i}" for i in range(len(keys))]
-    ord_names = [f"__rt_ord{i}" for i in range(len(order_by))]
+    ord_names = [f"__nk_ord{i}" for i in range(len(order_by))]
     staged = df.withColumns({n: F.col(k) for n, k in zip(key_names, keys)}).withColumns(
         {n: (F.col(c) if isinstance(c, str) else c) for n, c in zip(ord_names, order_by)})
-    sort_names = key_names + ord_names + ["__rt_tie"]
+    sort_names = key_names + ord_names + ["__nk_tie"]
     sort = [F.col(c).asc_nulls_first() for c in sort_names]
     bucketed = (
-        staged.withColumn("__rt_tie", F.monotonically_increasing_id())
+        staged.withColumn("__nk_tie", F.monotonically_increasing_id())
         .repartitionByRange(_bucket_count(df, buckets, max_buckets), *sort)
-        .withColumn("__rt_bucket", F.spark_partition_id())
+        .withColumn("__nk_bucket", F.spark_partition_id())
         .checkpoint(eager=True)
     )
     row = F.struct(*[F.col(c) for c in sort_names], F.col(value).alias("__nk_value"))
-    in_bucket = Window.partitionBy("__rt_bucket").orderBy(*sort)
-    with_next = bucketed.withColumn("__nk_next", F.lead(row).over(in_bucket))
-    # The first row of every bucket, then the first row of the next non-empty
-    # bucket: one row per bucket, so this window is small.
-    firsts = bucketed.groupBy("__rt_bucket").agg(F.min(row).alias("__nk_first"))
-    following = firsts.select(
-        F.col("__rt_bucket").alias("__nk_b"), F.lead("__nk_first").over(Window.orderBy("__rt_bucket")).alias("__nk_follow"))
-    joined = with_next.join(F.broadcast(following), F.col("__rt_bucket") == F.col("__nk_b"), "left")
-    candidate = F.coalesce(F.col("__nk_next"), F.col("__nk_follow"))
+    in_bucket = Window.partitionBy("__nk_bucket").orderBy(*sort)
+    over_buckets = Window.orderBy("__nk_bucket")
+    if which == "next":
+        with_near = bucketed.withColumn("__nk_near", F.lead(row).over(in_bucket))
+        # The first row of every bucket, then that of the next non-empty bucket.
+        edges = bucketed.groupBy("__nk_bucket").agg(F.min(row).alias("__nk_edge"))
+        beyond = F.lead("__nk_edge").over(over_buckets)
+    else:
+        with_near = bucketed.withColumn("__nk_near", F.lag(row).over(in_bucket))
+        edges = bucketed.groupBy("__nk_bucket").agg(F.max(row).alias("__nk_edge"))
+        beyond = F.lag("__nk_edge").over(over_buckets)
+    # One row per bucket, so this window and the broadcast stay small.
+    neighbours = edges.select(F.col("__nk_bucket").alias("__nk_b"), beyond.alias("__nk_beyond"))
+    joined = with_near.join(F.broadcast(neighbours), F.col("__nk_bucket") == F.col("__nk_b"), "left")
+    candidate = F.coalesce(F.col("__nk_near"), F.col("__nk_beyond"))
     same_key = F.lit(True)
     for k in key_names:
         same_key = same_key & F.col(k).eqNullSafe(candidate.getField(k))
     out = joined.withColumn(name, F.when(same_key, candidate.getField("__nk_value")))
-    return out.drop(*key_names, *ord_names, "__rt_tie", "__rt_bucket", "__nk_next", "__nk_b", "__nk_follow")
+    return out.drop(*key_names, *ord_names, "__nk_tie", "__nk_bucket", "__nk_near", "__nk_b", "__nk_beyond")

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from starhouse import DEFAULT_AS_OF
 from starhouse.functions import as_of_date, first_of_month, match_key
 from starhouse.operators import (
+    adjacent_in_key,
     current_versions,
     dense_key,
     lower_median,
     running_total,
     skew_safe_left_join,
 )
-from starhouse.plans.silver import silver_table
+from starhouse.plans.silver import clean_products, silver_table
 from starhouse.sources.tables import read_raw
 
 
@@ -266,13 +267,10 @@ def product_cost_history_from(raw_products: DataFrame, as_of: str = DEFAULT_AS_O
     versions of the same raw key (ordered by start date, then id, NULLs
     first), and the relative change.  The raw key is kept from the raw table
     because silver splits it."""
-    from starhouse.plans.silver import clean_products
-
     rows = clean_products(raw_products.withColumn("_raw_key", F.col("prd_key")), as_of, ("_raw_key",))
-    w = Window.partitionBy("_raw_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
-        F.col("prd_cost").asc_nulls_first(), F.col("prd_key").asc_nulls_first())
-    prev = F.lag("prd_cost").over(w)
+    order = [F.col("prd_start_dt"), F.col("prd_id"), F.col("prd_cost"), F.col("prd_key")]
+    rows = adjacent_in_key(rows, ["_raw_key"], order, "prd_cost", "_previous_cost", which="previous")
+    prev = F.col("_previous_cost")
     return rows.select(
         "prd_id", F.col("prd_key").alias("product_number"), F.col("prd_start_dt").alias("start_date"),
         F.col("prd_cost").alias("cost"), prev.alias("previous_cost"),

@@ -143,3 +143,16 @@ def test_salted_join_with_range_condition(spark):
     plain = left.join(right, (F.col("k") == F.col("rk")) & cond, "left")
     assert bag(salted.select("k", "d", "v")) == bag(plain.select("k", "d", "v"))
     assert salted.count() == left.count()
+
+
+def test_adjacent_in_key_matches_lead_and_lag(spark):
+    from starhouse.operators import adjacent_in_key
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), i, rng.choice([None, 1, 2, 3])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, i int, v int")
+    w = Window.partitionBy("k").orderBy(F.col("v").asc_nulls_first(), F.col("i"))
+    for which, fn in (("next", F.lead), ("previous", F.lag)):
+        got = adjacent_in_key(df, ["k"], ["v", "i"], "i", "n", which=which, buckets=7)
+        ref = df.withColumn("n", fn("i").over(w))
+        assert bag(got.select("k", "i", "v", "n")) == bag(ref.select("k", "i", "v", "n"))
