@@ -77,6 +77,7 @@ def skew_safe_left_join(
     hot_share: float = 0.02,
     salts: int = 32,
     extra: Column | None = None,
+    adaptive: bool = False,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` (AND
     ``extra``, a further condition over both sides, such as a date range).
@@ -84,10 +85,17 @@ def skew_safe_left_join(
     Every left row appears once per matching right row, or once with NULLs.
     NULL keys never match.  The key columns keep their names; give the two
     sides different key names.
+
+    With ``adaptive`` the strategy is left to adaptive execution, which
+    broadcasts the right side when its shuffle output proves small at run time
+    and splits skewed partitions.  Use it when the right side is itself an
+    aggregate: checking its size up front would compute it twice.
     """
     on = F.col(left_key) == F.col(right_key)
     if extra is not None:
         on = on & extra
+    if adaptive:
+        return left.join(right, on, "left")
     if bounded_rows(right, max_broadcast_rows, max_broadcast_bytes):
         return left.join(F.broadcast(right), on, "left")
     hot = hot_keys(left, left_key, hot_share)

@@ -117,7 +117,7 @@ def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> D
     totals = running_total(counts, [key], "_upto", "_n")
     ranks = totals.select(F.col(value).alias("_rank_value"),
                           (F.col("_upto") - F.col("_n") + 1).cast("int").alias(name))
-    return skew_safe_left_join(df, ranks, value, "_rank_value").drop("_rank_value")
+    return skew_safe_left_join(df, ranks, value, "_rank_value", adaptive=True).drop("_rank_value")
 
 
 def adjacent_in_key(

@@ -146,10 +146,11 @@ def customer_source_match_from(customers: DataFrame, demographics: DataFrame, lo
     loc = locations.groupBy(match_key("loc_cid").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     cust = customers.select(match_key("cst_key").alias("_ck"))
     per_customer = (
-        skew_safe_left_join(cust, demo.withColumnRenamed("_k", "_dk").withColumnRenamed("_n", "_nd"), "_ck", "_dk")
+        skew_safe_left_join(cust, demo.withColumnRenamed("_k", "_dk").withColumnRenamed("_n", "_nd"), "_ck", "_dk",
+                            adaptive=True)
     )
     per_customer = skew_safe_left_join(
-        per_customer, loc.withColumnRenamed("_k", "_lk").withColumnRenamed("_n", "_nl"), "_ck", "_lk"
+        per_customer, loc.withColumnRenamed("_k", "_lk").withColumnRenamed("_n", "_nl"), "_ck", "_lk", adaptive=True
     ).select(F.coalesce("_nd", F.lit(0)).alias("nd"), F.coalesce("_nl", F.lit(0)).alias("nl"))
     keys = cust.where(F.col("_ck").isNotNull()).distinct()
 

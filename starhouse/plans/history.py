@@ -53,7 +53,7 @@ def sales_at_customer_version_from(sales: DataFrame, history: DataFrame) -> Data
                               F.col("cst_gndr").alias("gender"))
     valid = (F.col("valid_from") <= F.col("sls_order_dt")) & (
         F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("sls_order_dt")))
-    matched = skew_safe_left_join(lines, versions, "sls_cust_id", "_vid", extra=valid)
+    matched = skew_safe_left_join(lines, versions, "sls_cust_id", "_vid", extra=valid, adaptive=True)
     return matched.groupBy(F.year("sls_order_dt").alias("order_year"), "marital_status", "gender").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.col("sls_sales").cast("long")), F.lit(0).cast("long")).alias("sales_amount"))

@@ -40,7 +40,7 @@ def customer_report(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.min("sls_order_dt").alias("first_order_date"),
         F.max("sls_order_dt").alias("last_order_date"),
     )
-    joined = skew_safe_left_join(customers, per, "cst_id", "sls_cust_id")
+    joined = skew_safe_left_join(customers, per, "cst_id", "sls_cust_id", adaptive=True)
     zero = F.lit(0).cast("long")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
@@ -194,7 +194,7 @@ def _customers_with_fact(star: gold.Star, group_cols: list[Column]) -> DataFrame
     agg = _fact_by(star.fact_sales.where(F.col("customer_key").isNotNull()), ["customer_key"])
     agg = agg.select(F.col("customer_key").alias("_fk"), "_lines", "_sales")
     dim = star.dim_customers
-    joined = skew_safe_left_join(dim, agg, "customer_key", "_fk")
+    joined = skew_safe_left_join(dim, agg, "customer_key", "_fk", adaptive=True)
     return joined.groupBy(*group_cols).agg(
         F.countDistinct("customer_id").alias("customers"),
         _sum0("_lines", "lines"),
