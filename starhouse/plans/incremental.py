@@ -1,13 +1,15 @@
 """Incremental loads of landed extract files into stored silver tables.
 
 Parquet has no MERGE, so each stored table is partitioned such that a change
-rewrites only the partitions it touches, using dynamic partition overwrite:
+writes only partitions of its own or the partitions it touches, using dynamic
+partition overwrite:
 
 * cleaned sales lines are partitioned by the file they came from, so every
   file is applied exactly once: re-applying a file (after a stop between the
   data write and the applied-files record) overwrites its own partition;
-* cleaned customers are partitioned by a hash bucket of ``cst_id``; an upsert
-  rewrites only the buckets holding landed ids;
+* cleaned customers are merged on read: a base partition plus one change
+  partition per applied set of files, so an upsert rewrites no stored row;
+  reading keeps the latest record per id;
 * product history (raw rows) and the silver versions derived from it are
   partitioned by a hash bucket of the raw product key; landed versions re-derive
   the validity ranges of their buckets only.
@@ -19,6 +21,7 @@ them afterwards, so applying the same files again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,30 +139,52 @@ def _bucket(col: str, buckets: int):
 
 
 def upsert_customers_into(store: IncrementalStore, raw_customers: DataFrame, lines: DataFrame,
-                          as_of: str = DEFAULT_AS_OF, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Merge landed customer records into the stored silver customers by
-    ``cst_id``: per id the record with the latest create date wins."""
+    ``cst_id``: per id the record with the latest create date wins.
+
+    Merge on read: the first load writes the base table; every later set of
+    files appends its cleaned records, one per id, to a change partition of
+    its own and rewrites nothing else.  The current table is the latest record
+    per id over base and changes; :func:`compact_customers` folds the changes
+    into a new base when they grow.
+    """
     table, src = "crm_cust_info", SOURCES["crm_cust_info"]
     if not store.exists(table):
-        first = clean_customers(raw_customers, as_of).withColumn("_bucket", _bucket("cst_id", buckets))
-        store.overwrite_partitions(table, first, "_bucket")
+        store.overwrite_partitions(table, clean_customers(raw_customers, as_of).withColumn(
+            "change_set", F.lit(RAW_EXTRACT)), "change_set")
     new_lines = _new_files(store, table, lines, src.prefix).checkpoint(eager=True)
     files = _file_list(new_lines)
     if files:
         parsed = parse_lines(new_lines, src)
-        landed = clean_customers(accepted_rows(parsed, src, with_position=False), as_of).withColumn(
-            "_bucket", _bucket("cst_id", buckets))
-        touched = [r[0] for r in landed.select("_bucket").distinct().collect()]
-        stored = store.read(table).where(F.col("_bucket").isin(touched))
-        merged = latest_per_key(stored.unionByName(landed).drop("_bucket"), ["cst_id"], ["cst_create_date"])
-        merged = merged.withColumn("_bucket", _bucket("cst_id", buckets)).checkpoint(eager=True)
-        store.overwrite_partitions(table, merged, "_bucket")
+        landed = clean_customers(accepted_rows(parsed, src, with_position=False), as_of)
+        # A replay of the same files writes the same change partition again.
+        change_set = "files-" + hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+        store.overwrite_partitions(table, landed.withColumn("change_set", F.lit(change_set)), "change_set")
         store.overwrite_partitions("quarantine", rejected_rows(parsed, src).withColumn(
             "source_file", F.col("file_path")), "source_file")
         store.record_applied(table, files)
-    return store.read(table).drop("_bucket").select(
-        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
-        "cst_create_date", "dwh_create_date")
+    return current_customers(store)
+
+
+def current_customers(store: IncrementalStore) -> DataFrame:
+    """The latest record per customer over the base and every change set."""
+    stored = store.read("crm_cust_info").drop("change_set")
+    return latest_per_key(stored, ["cst_id"], ["cst_create_date"]).select(*_CUSTOMER_COLUMNS)
+
+
+def compact_customers(store: IncrementalStore) -> int:
+    """Fold every change set into a new base (one record per id) and return
+    its rows.  The current table read before and after is the same; lazy
+    DataFrames read from the store before compaction must be read again."""
+    current = current_customers(store).checkpoint(eager=True)
+    (current.withColumn("change_set", F.lit(RAW_EXTRACT)).write.mode("overwrite")
+     .partitionBy("change_set").parquet(store.path("crm_cust_info")))
+    return current.count()
+
+
+_CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
+                     "cst_create_date", "dwh_create_date"]
 
 
 # ---------------------------------------------------------------- products

@@ -104,6 +104,9 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
         for r in rejects[1:]:
             quarantined = quarantined.unionByName(r)
         _timed_write(wh, run_id, "bronze", QUARANTINE_TABLE, quarantined)
+        # Rejected lines per source, next to the bronze rows of the same run.
+        wh.audit_many(run_id, [("quarantine", table, "ok", rejected, None, None)
+                               for table, _, _, rejected in report])
     if failures:
         raise LoadError(f"bronze tables failed: {[t for t, _ in failures]}") from failures[0][1]
     return _report(spark, report, "table_name string, files bigint, rows_loaded bigint, rows_rejected bigint")

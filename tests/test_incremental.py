@@ -52,6 +52,10 @@ def test_upsert_customers_keeps_latest_record_per_id(spark):
     assert pick(got) == pick(expected)
     again = incremental.upsert_customers_into(s, raw, lines)
     assert bag(again) == bag(got)
+    # folding the change sets into a new base keeps the current table
+    before = bag(incremental.current_customers(s))
+    assert incremental.compact_customers(s) == sum(before.values())
+    assert bag(incremental.current_customers(s)) == before
 
 
 def test_merge_product_versions_rederives_validity(spark):
