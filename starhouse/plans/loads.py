@@ -80,6 +80,7 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     spark = wh.spark
     run_id = run_id or new_run_id()
     wh.create_layers()
+
     def one(item):
         table, src = item
         # Parse once; the accepted rows, the rejects and the counts all read
