@@ -124,3 +124,16 @@ def test_resume_after_stop_during_write(spark):
     failed = wh.audit_log().where(F.col("status") == "failed").select("layer", "name").collect()
     assert ("run", "warehouse_refresh") in {(r.layer, r.name) for r in failed}
     assert loads.interrupted_runs(wh) == []
+
+
+def test_load_audit_lists_every_step_of_the_refresh(spark):
+    folder = data_dir(FOLDER)
+    audit = loads.load_audit(spark, folder).collect()
+    steps = {(r.layer, r.name): r for r in audit}
+    expected = _expected_refresh_counts(spark)
+    for (layer, name), rows in expected.items():
+        assert steps[(layer, name)].status == "ok"
+        assert steps[(layer, name)].rows == rows
+    assert ("run", "warehouse_refresh") in steps
+    assert all(r.status in ("started", "ok") for r in audit)
+    assert len({r.run_id for r in audit}) == 1
