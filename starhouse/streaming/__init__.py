@@ -12,9 +12,10 @@ from starhouse.streaming.sales import (
     start_monthly_sales,
     start_quality_counts,
 )
-from starhouse.streaming.customers import start_latest_customers
+from starhouse.streaming.customers import read_latest_customers, start_latest_customers
 
 __all__ = [
+    "read_latest_customers",
     "start_ingest_sales_files",
     "start_latest_customers",
     "start_monthly_sales",

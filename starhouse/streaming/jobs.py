@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse import DEFAULT_AS_OF
 from starhouse.plans.loads import warehouse_for
-from starhouse.streaming.customers import CUSTOMER_COLUMNS, start_latest_customers
+from starhouse.streaming.customers import read_latest_customers, start_latest_customers
 from starhouse.streaming.sales import (
     read_latest_version,
     start_ingest_sales_files,
@@ -48,7 +48,7 @@ def stream_latest_customers(spark: SparkSession, folder: str, as_of: str = DEFAU
     """The current cleaned record per customer, kept from a stream."""
     out, ckpt = _paths(spark, folder, "latest_customers")
     _run(start_latest_customers(table_stream(spark, folder, "crm_cust_info"), out, ckpt, as_of=as_of))
-    return spark.read.parquet(out).select(*CUSTOMER_COLUMNS)
+    return read_latest_customers(spark, out)
 
 
 def stream_ingest_sales_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,3 +89,17 @@ def test_file_with_old_modification_time_still_counts(spark):
     weeks_older = os.path.getmtime(os.path.join(table, first_file[0])) - 60 * 86400
     os.utime(target, (weeks_older, weeks_older))
     assert bag(jobs.stream_monthly_sales(spark, folder)) == bag(monthly(raw))
+
+
+def test_latest_customers_keep_newer_record_when_older_arrives_later(spark):
+    raw = read_raw(spark, data_dir(FOLDER), "crm_cust_info")
+    folder = tempfile.mkdtemp(prefix="starhouse-cust-stream-")
+    table = f"{folder}/crm_cust_info.parquet"
+    newer = raw.where(F.col("cst_create_date") >= "2020-01-01")
+    older = raw.where(~(F.col("cst_create_date") >= "2020-01-01") | F.col("cst_create_date").isNull())
+    newer.coalesce(1).write.parquet(table)
+    jobs.stream_latest_customers(spark, folder)
+    older.coalesce(1).write.mode("append").parquet(table)
+    got = jobs.stream_latest_customers(spark, folder)
+    expected = clean_customers(raw)
+    assert bag(got.select("cst_id", "cst_create_date")) == bag(expected.select("cst_id", "cst_create_date"))
