@@ -151,6 +151,15 @@ def build_star(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return Star(silver, dim_c, dim_p, fact)
 
 
+def star_from_warehouse(wh) -> Star:
+    """The silver and gold tables as last written to a warehouse store
+    (``starhouse.sources.warehouse.Warehouse``), for reports over a loaded
+    warehouse instead of a fresh build."""
+    silver = {name: wh.read("silver", name) for name in CLEANERS}
+    return Star(silver, wh.read("gold", "dim_customers"), wh.read("gold", "dim_products"),
+                wh.read("gold", "fact_sales"))
+
+
 def publish_views(star: Star, prefix: str = "") -> list[str]:
     """Publish the three gold tables of ``star`` as session views named
     ``<prefix>dim_customers``, ``<prefix>dim_products`` and

@@ -137,3 +137,13 @@ def test_load_audit_lists_every_step_of_the_refresh(spark):
     assert ("run", "warehouse_refresh") in steps
     assert all(r.status in ("started", "ok") for r in audit)
     assert len({r.run_id for r in audit}) == 1
+
+
+def test_reports_over_the_written_star_match_a_fresh_build(spark):
+    from starhouse.plans import reports
+
+    wh = fresh_warehouse(spark)
+    loads.refresh(wh, raw_tables(spark))
+    written = reports.sales_by_country_year_from(gold.star_from_warehouse(wh))
+    fresh = reports.sales_by_country_year_from(gold.build_star(spark, data_dir(FOLDER)))
+    assert bag(written.collect()) == bag(fresh.collect())
