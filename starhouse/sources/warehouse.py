@@ -160,7 +160,7 @@ class Warehouse:
         with self._log_lock:
             if self._current is not None:
                 self._current[(layer, name)] = Commit(layer, name, version, path, rows, df.schema.json(), run_id)
-            self.register(layer, name, path)
+            self.register(layer, name, path, df.schema)
         return rows
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -179,16 +179,17 @@ class Warehouse:
         for layer in layers:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
-    def register(self, layer: str, name: str, path: str) -> None:
-        """Point ``<layer>.<name>`` in the session catalog at ``path``."""
+    def register(self, layer: str, name: str, path: str, schema: T.StructType | None = None) -> None:
+        """Point ``<layer>.<name>`` in the session catalog at ``path`` (with
+        the known schema, so no file needs to be read)."""
         self.create_layers((layer,))
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet", schema=schema)
 
     def attach(self) -> list[str]:
         """Register every current table of the store in this session."""
         names = []
         for (layer, name), commit in sorted(self.current(refresh=True).items()):
-            self.register(layer, name, commit.path)
+            self.register(layer, name, commit.path, T.StructType.fromJson(json.loads(commit.schema_json)))
             names.append(f"{layer}.{name}")
         return names
