@@ -7,8 +7,8 @@ customer and product.  Text keys match ignoring case and trailing spaces.
 
 Surrogate keys are dense (1..N) and valid within one build.  The fact must be
 built from the same numbering it references, which :func:`build_star`
-guarantees: each dimension is numbered from a checkpoint in a total order, so
-the fact and the caller see the same keys.
+guarantees: each dimension is numbered once and checkpointed, and both the
+fact and the caller read that result.
 """
 
 from __future__ import annotations
@@ -141,12 +141,13 @@ def silver_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 def build_star(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
                silver: dict[str, DataFrame] | None = None) -> Star:
     """Silver plus gold for the raw tables of ``folder``.  The dimensions are
-    numbered from a checkpoint with a total order (see ``dense_key``), so every
-    evaluation gives the same keys and the fact's keys refer to exactly the
-    returned dimension rows."""
+    numbered once and checkpointed: the fact's keys refer to exactly the
+    returned dimension rows, and the size checks, the fact joins and the
+    caller all read the checkpoint instead of numbering again."""
     silver = silver or silver_tables(spark, folder, as_of)
     dim_c = dim_customers_from(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dim_p = dim_products_from(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    dim_c = dim_c.checkpoint(eager=True)
+    dim_p = dim_products_from(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]).checkpoint(eager=True)
     fact = fact_sales_from(silver["crm_sales_details"], dim_c, dim_p)
     return Star(silver, dim_c, dim_p, fact)
 
