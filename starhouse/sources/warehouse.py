@@ -174,11 +174,22 @@ class Warehouse:
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
         return self.spark.read.schema(schema).parquet(commit.path)
 
-    def create_layers(self, layers=("bronze", "silver", "gold")) -> None:
-        """Create the layer namespaces in the session catalog if missing."""
+    def create_layers(self, layers=("bronze", "silver", "gold"), reset: bool = False) -> None:
+        """Create the layer namespaces in the session catalog if missing.
+        With ``reset`` the namespaces are dropped first, with every table
+        registered in them; the stored versions stay on disk and
+        :meth:`attach` registers them again."""
         for layer in layers:
+            if reset:
+                self.spark.sql(f"DROP NAMESPACE IF EXISTS {layer} CASCADE")
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
+    def define_table(self, layer: str, name: str, schema: str | T.StructType, run_id: str = "define") -> None:
+        """Commit an empty version of ``<layer>.<name>`` with ``schema`` (a
+        DDL string or a StructType): the table exists, empty, from now on."""
+        empty = self.spark.createDataFrame([], schema)
+        self.write(layer, name, empty, run_id)
+
     def register(self, layer: str, name: str, path: str, schema: T.StructType | None = None) -> None:
         """Point ``<layer>.<name>`` in the session catalog at ``path`` (with
         the known schema, so no file needs to be read)."""

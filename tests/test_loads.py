@@ -147,3 +147,18 @@ def test_reports_over_the_written_star_match_a_fresh_build(spark):
     written = reports.sales_by_country_year_from(gold.star_from_warehouse(wh))
     fresh = reports.sales_by_country_year_from(gold.build_star(spark, data_dir(FOLDER)))
     assert bag(written.collect()) == bag(fresh.collect())
+
+
+def test_define_table_and_reset_layers(spark):
+    from starhouse.sources.tables import RAW_SCHEMAS
+
+    wh = fresh_warehouse(spark)
+    wh.create_layers(reset=True)
+    wh.define_table("bronze", "crm_sales_details", RAW_SCHEMAS["crm_sales_details"])
+    table = spark.table("bronze.crm_sales_details")
+    assert table.count() == 0
+    assert [f.name for f in table.schema.fields][:2] == ["sls_ord_num", "sls_prd_key"]
+    wh.create_layers(("bronze",), reset=True)
+    assert not spark.catalog.tableExists("bronze.crm_sales_details")
+    assert "bronze.crm_sales_details" in wh.attach()
+    assert spark.table("bronze.crm_sales_details").count() == 0
