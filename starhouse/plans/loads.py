@@ -81,33 +81,38 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     run_id = run_id or new_run_id()
     wh.create_layers()
 
+    # Files per source in one pass over the file paths (one row per file).
+    folder_of = F.regexp_extract("file_path", r"^landing/([^/]+/[^/]+)/", 1)
+    file_counts = dict(lines.select(folder_of.alias("folder"), "file_path").distinct()
+                       .groupBy("folder").count().collect())
+
     def one(item):
         table, src = item
-        # Parse once; the accepted rows, the rejects and the counts all read
-        # this checkpoint.
+        # Parse once; the accepted rows and the rejects both read this
+        # checkpoint.
         parsed = parse_lines(lines, src).checkpoint(eager=True)
-        files = lines.where(F.col("file_path").startswith(src.prefix)).select("file_path").distinct().count()
         try:
             loaded = _timed_write(wh, run_id, "bronze", table, accepted_rows(parsed, src, with_position=False))
         except Exception as exc:
             return table, None, None, exc
-        bad = rejected_rows(parsed, src)
-        return table, (table, files, loaded, bad.count()), bad, None
+        return table, (table, file_counts.get(src.folder, 0), loaded), rejected_rows(parsed, src), None
 
     # The six sources are independent: their jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
         results = list(pool.map(one, SOURCES.items()))
-    report = [r for _, r, _, exc in results if exc is None]
+    loaded = [r for _, r, _, exc in results if exc is None]
     rejects = [bad for _, _, bad, exc in results if exc is None]
     failures = [(table, exc) for table, _, _, exc in results if exc is not None]
+    rejected = {}
     if rejects:
         quarantined = rejects[0]
         for r in rejects[1:]:
             quarantined = quarantined.unionByName(r)
         _timed_write(wh, run_id, "bronze", QUARANTINE_TABLE, quarantined)
-        # Rejected lines per source, next to the bronze rows of the same run.
-        wh.audit_many(run_id, [("quarantine", table, "ok", rejected, None, None)
-                               for table, _, _, rejected in report])
+        rejected = dict(wh.read("bronze", QUARANTINE_TABLE).groupBy("source").count().collect())
+    report = [(table, files, rows, rejected.get(SOURCES[table].folder, 0)) for table, files, rows in loaded]
+    # Rejected lines per source, next to the bronze rows of the same run.
+    wh.audit_many(run_id, [("quarantine", table, "ok", bad, None, None) for table, _, _, bad in report])
     if failures:
         raise LoadError(f"bronze tables failed: {[t for t, _ in failures]}") from failures[0][1]
     return _report(spark, report, "table_name string, files bigint, rows_loaded bigint, rows_rejected bigint")
