@@ -4,15 +4,16 @@ Parquet has no MERGE, so each stored table is partitioned such that a change
 writes only partitions of its own or the partitions it touches, using dynamic
 partition overwrite:
 
-* cleaned sales lines are partitioned by the file they came from, so every
-  file is applied exactly once: re-applying a file (after a stop between the
-  data write and the applied-files record) overwrites its own partition;
+* cleaned sales lines are appended partitioned by the file they came from, so
+  every file is applied exactly once: a file whose partition exists (after a
+  stop between the data write and the applied-files record) is only recorded;
 * cleaned customers are merged on read: a base partition plus one change
   partition per applied set of files, so an upsert rewrites no stored row;
   reading keeps the latest record per id;
 * product history (raw rows) and the silver versions derived from it are
-  partitioned by a hash bucket of the raw product key; landed versions re-derive
-  the validity ranges of their buckets only.
+  partitioned by a hash bucket of the raw product key; landed versions are
+  appended to the history, and the validity ranges of their buckets only are
+  derived again.
 
 Every job records the files it applied in an applied-files table and skips
 them afterwards, so applying the same files again changes nothing.
@@ -64,6 +65,10 @@ class IncrementalStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(name)))
 
+    def append_partitions(self, name: str, df: DataFrame, partition: str) -> None:
+        """Add ``df`` to ``name`` without touching stored rows."""
+        df.write.mode("append").partitionBy(partition).parquet(self.path(name))
+
     def applied(self, table: str) -> DataFrame:
         try:
             log = self.spark.read.schema(APPLIED_SCHEMA).parquet(self.path("_applied_files"))
@@ -117,10 +122,16 @@ def append_landed_sales_into(store: IncrementalStore, raw_sales: DataFrame, line
     new_lines = _new_files(store, table, lines, src.prefix).checkpoint(eager=True)
     files = _file_list(new_lines)
     if files:
-        parsed = parse_lines(new_lines, src)
+        # A file whose partition exists was written by a run that stopped
+        # before recording it; a write job commits whole, so it is complete
+        # and is only recorded now.  Nothing loaded is ever written again.
+        already = store.read(table).where(F.col("source_file").isin(files))  # prunes to these partitions
+        written = {r[0] for r in already.select("source_file").distinct().collect()}
+        pending = new_lines.where(~F.col("file_path").isin(sorted(written))) if written else new_lines
+        parsed = parse_lines(pending, src)
         landed = accepted_rows(parsed, src).withColumn("source_file", F.col("file_path")).drop(
             "file_path", "line_no")
-        store.overwrite_partitions(table, clean_sales(landed, as_of, ("source_file",)), "source_file")
+        store.append_partitions(table, clean_sales(landed, as_of, ("source_file",)), "source_file")
         store.overwrite_partitions("quarantine", rejected_rows(parsed, src).withColumn(
             "source_file", F.col("file_path")), "source_file")
         store.record_applied(table, files)
@@ -212,9 +223,13 @@ def merge_product_versions_into(store: IncrementalStore, raw_products: DataFrame
             "_bucket", _bucket("prd_key", buckets)).checkpoint(eager=True)
         touched = [r[0] for r in landed.select("_bucket").distinct().collect()]
         stored = store.read("product_history").where(F.col("_bucket").isin(touched)).select(*_PRODUCT_RAW, "_bucket")
-        fresh = landed.select(*_PRODUCT_RAW, "_bucket").subtract(stored)
-        history = stored.unionByName(fresh).checkpoint(eager=True)
-        store.overwrite_partitions("product_history", history, "_bucket")
+        # New versions are appended to the history; a replay finds them there
+        # and appends nothing.
+        fresh = landed.select(*_PRODUCT_RAW, "_bucket").subtract(stored).checkpoint(eager=True)
+        store.append_partitions("product_history", fresh, "_bucket")
+        history = store.read("product_history").where(F.col("_bucket").isin(touched)).select(
+            *_PRODUCT_RAW, "_bucket").checkpoint(eager=True)
+        # End dates of the touched keys are derived again and replaced.
         store.overwrite_partitions("crm_prd_info", clean_products(history, as_of, ("_bucket",)), "_bucket")
         store.overwrite_partitions("quarantine", rejected_rows(parsed, src).withColumn(
             "source_file", F.col("file_path")), "source_file")

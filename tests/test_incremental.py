@@ -87,3 +87,23 @@ def test_current_history_rows_agree_with_upserted_customers(spark):
     latest = clean_customers(raw.unionByName(landed))
     assert bag(current.select("cst_id", F.col("valid_from").alias("d"))) == bag(
         latest.select("cst_id", F.col("cst_create_date").alias("d")))
+
+
+def test_append_landed_sales_after_a_stop_before_recording(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    raw = read_raw(spark, folder, "crm_sales_details")
+    lines = read_raw(spark, folder, "landing_lines")
+    s = store(spark)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the applied files were recorded")
+
+    monkeypatch.setattr(s, "record_applied", stop)
+    try:
+        incremental.append_landed_sales_into(s, raw, lines)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    got = bag(incremental.append_landed_sales_into(s, raw, lines))
+    landed = ingest(without_resent_copies(lines), "crm_sales_details").drop("file_path", "line_no")
+    assert got == bag(clean_sales(raw.unionByName(landed)))
