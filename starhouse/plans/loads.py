@@ -42,11 +42,16 @@ class LoadError(RuntimeError):
     their previous content."""
 
 
+# Version of the stored layout (tables, logs, stream state).  A change that
+# old stored data cannot follow raises it, so such data is never read.
+LAYOUT_VERSION = "v1"
+
+
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of the raw tables in ``folder``, kept in the session's
     shared checkpoint folder (``spark.checkpoint.dir``)."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(spark, f"{shared_dir(spark)}/starhouse-warehouse/{digest}")
+    return Warehouse(spark, f"{shared_dir(spark)}/starhouse-warehouse/{LAYOUT_VERSION}/{digest}")
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
