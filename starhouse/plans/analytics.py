@@ -309,6 +309,40 @@ def sales_at_version_cost_from(sales: DataFrame, products: DataFrame) -> DataFra
                       (F.col("_matched_sales") - F.col("cost_amount")).alias("margin"))
 
 
+def product_version_sales_from(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, units, sales and margin per product version, each dated line
+    attributed to the one version valid on its order date (latest start,
+    then highest cost, id and end date).  Lines with no valid version form one
+    row with NULL version columns, so the totals match all dated lines."""
+    lines = sales.where(F.col("sls_order_dt").isNotNull()).withColumn("_pk", match_key("sls_prd_key"))
+    pairs = lines.select("_pk", "sls_order_dt").where(F.col("_pk").isNotNull()).distinct()
+    versions = products.select(match_key("prd_key").alias("_vk"), "prd_id", F.col("prd_key").alias("_number"),
+                               "prd_start_dt", "prd_end_dt", "prd_cost")
+    valid = pairs.join(versions, F.col("_pk") == F.col("_vk")).where(
+        (F.col("prd_start_dt") <= F.col("sls_order_dt"))
+        & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("sls_order_dt"))))
+    chosen = valid.groupBy("_pk", "sls_order_dt").agg(
+        F.max(F.struct("prd_start_dt", "prd_cost", "prd_id", "prd_end_dt", "_number")).alias("_v")
+    ).select(F.col("_pk").alias("_ck"), F.col("sls_order_dt").alias("_cd"), "_v")
+    cond = (F.col("_pk") == F.col("_ck")) & (F.col("sls_order_dt") == F.col("_cd"))
+    attributed = lines.join(chosen, cond, "left")
+    cost = F.col("_v.prd_cost").cast("long")
+    per = attributed.groupBy(
+        F.col("_v.prd_id").alias("prd_id"), F.col("_v._number").alias("product_number"),
+        F.col("_v.prd_start_dt").alias("start_date"), F.col("_v.prd_end_dt").alias("end_date"),
+        F.col("_v.prd_cost").alias("cost"),
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _sum0("sls_quantity", "quantity"),
+        _sum0("sls_sales", "sales_amount"),
+        _sum0(F.coalesce(F.col("sls_quantity").cast("long"), F.lit(0)) * cost, "_cost_amount"),
+    )
+    return per.select("prd_id", "product_number", "start_date", "end_date", "cost", "lines", "quantity",
+                      "sales_amount",
+                      F.when(F.col("cost").isNull(), F.lit(None).cast("long"))
+                      .otherwise(F.col("sales_amount") - F.col("_cost_amount")).alias("margin"))
+
+
 def sales_line_numbers_from(sales: DataFrame) -> DataFrame:
     """Every cleaned line with a dense key 1..N in a fixed column order."""
     cols = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
@@ -449,6 +483,12 @@ def sales_at_version_cost(spark: SparkSession, folder: str, as_of: str = DEFAULT
                                       silver_table(spark, folder, "crm_prd_info", as_of))
 
 
+def product_version_sales(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sales per product version valid on each line's order date."""
+    return product_version_sales_from(_sales(spark, folder, as_of),
+                                      silver_table(spark, folder, "crm_prd_info", as_of))
+
+
 def sales_line_numbers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """A dense 1..N key over all cleaned sales lines."""
     return sales_line_numbers_from(_sales(spark, folder, as_of))

@@ -205,3 +205,24 @@ SELECT product_a, product_b, orders::BIGINT AS orders, orders / (SELECT n FROM n
        (orders / (SELECT n FROM n)) / ((wa.c / (SELECT n FROM n)) * (wb.c / (SELECT n FROM n))) AS lift
 FROM pairs JOIN w wa ON wa.p = product_a JOIN w wb ON wb.p = product_b
 """)
+
+PRODUCT_VERSION_SALES_SQL = with_silver(""",
+l AS (SELECT *, upper(rtrim(sls_prd_key, ' ')) AS k FROM silver_crm_sales_details WHERE sls_order_dt IS NOT NULL),
+pairs AS (SELECT DISTINCT k, sls_order_dt FROM l WHERE k IS NOT NULL),
+m AS (SELECT p.k, p.sls_order_dt, v.prd_id, v.prd_key AS product_number, v.prd_start_dt, v.prd_end_dt, v.prd_cost,
+             row_number() OVER (PARTITION BY p.k, p.sls_order_dt
+                                ORDER BY v.prd_start_dt DESC, v.prd_cost DESC, v.prd_id DESC NULLS LAST,
+                                         v.prd_end_dt DESC NULLS LAST, v.prd_key DESC NULLS LAST) AS rn
+      FROM pairs p JOIN silver_crm_prd_info v ON upper(rtrim(v.prd_key, ' ')) = p.k
+        AND v.prd_start_dt <= p.sls_order_dt AND (v.prd_end_dt IS NULL OR v.prd_end_dt >= p.sls_order_dt)),
+c AS (SELECT * FROM m WHERE rn = 1),
+a AS (SELECT c.prd_id, c.product_number, c.prd_start_dt AS start_date, c.prd_end_dt AS end_date, c.prd_cost AS cost,
+             l.sls_quantity, l.sls_sales
+      FROM l LEFT JOIN c ON c.k = l.k AND c.sls_order_dt = l.sls_order_dt)
+SELECT prd_id, product_number, start_date, end_date, cost, count(*)::BIGINT AS lines,
+       coalesce(sum(sls_quantity), 0)::BIGINT AS quantity, coalesce(sum(sls_sales), 0)::BIGINT AS sales_amount,
+       CASE WHEN cost IS NULL THEN NULL
+            ELSE (coalesce(sum(sls_sales), 0) - coalesce(sum(coalesce(sls_quantity, 0)::BIGINT * cost), 0)) END::BIGINT
+         AS margin
+FROM a GROUP BY 1, 2, 3, 4, 5
+""")
