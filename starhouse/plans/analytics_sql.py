@@ -226,3 +226,17 @@ SELECT prd_id, product_number, start_date, end_date, cost, count(*)::BIGINT AS l
          AS margin
 FROM a GROUP BY 1, 2, 3, 4, 5
 """)
+
+CATEGORY_PRICE_INDEX_SQL = with_silver(""",
+cats AS (SELECT upper(rtrim(px_id, ' ')) AS ck, min(px_cat) AS category FROM erp_px_cat_g1v2 GROUP BY 1),
+nums AS (SELECT upper(rtrim(prd_key, ' ')) AS pk, min(cat_id) AS cat_id FROM silver_crm_prd_info GROUP BY 1),
+pc AS (SELECT n.pk, c.category FROM nums n LEFT JOIN cats c ON upper(rtrim(n.cat_id, ' ')) = c.ck),
+l AS (SELECT s.*, pc.category FROM silver_crm_sales_details s
+      LEFT JOIN pc ON upper(rtrim(s.sls_prd_key, ' ')) = pc.pk
+      WHERE s.sls_order_dt IS NOT NULL AND s.sls_price > 0),
+m AS (SELECT category, date_trunc('month', sls_order_dt)::DATE AS order_month, count(*)::BIGINT AS lines,
+             avg(sls_price)::DOUBLE AS avg_price FROM l GROUP BY 1, 2)
+SELECT category, order_month, lines, avg_price,
+       100.0 * avg_price / first_value(avg_price) OVER (PARTITION BY category ORDER BY order_month) AS price_index
+FROM m
+""")
