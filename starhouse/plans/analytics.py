@@ -212,6 +212,24 @@ def customer_rfm_scores_from(sales: DataFrame, as_of: str = DEFAULT_AS_OF) -> Da
     return scored.withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score"))
 
 
+def lapsed_customers_from(sales: DataFrame, as_of: str = DEFAULT_AS_OF, factor: float = 2.0) -> DataFrame:
+    """Customers whose days since their last order exceed ``factor`` times
+    their usual gap between orders.  The mean gap between consecutive distinct
+    order days telescopes to (last - first) / (days - 1), so one grouped
+    aggregate suffices; customers with fewer than two order days have no
+    usual gap and are left out."""
+    per = _buying_lines(sales).groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+        F.min("sls_order_dt").alias("first_order_date"),
+        F.max("sls_order_dt").alias("last_order_date"),
+        F.countDistinct("sls_order_dt").alias("order_days"),
+    ).where(F.col("order_days") >= 2)
+    gap = F.datediff("last_order_date", "first_order_date") / (F.col("order_days") - 1)
+    since = F.datediff(as_of_date(as_of), F.col("last_order_date"))
+    return per.select("customer_id", "first_order_date", "last_order_date", "order_days",
+                      gap.alias("usual_gap_days"), since.alias("days_since_last")).where(
+        F.col("days_since_last") > F.lit(factor) * F.col("usual_gap_days"))
+
+
 def customers_without_orders_from(customers: DataFrame, sales: DataFrame) -> DataFrame:
     buyers = sales.select(F.col("sls_cust_id").alias("_buyer")).where(F.col("_buyer").isNotNull()).distinct()
     return customers.join(buyers, F.col("cst_id") == F.col("_buyer"), "left_anti").select(
@@ -450,6 +468,11 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     return customer_rfm_scores_from(_sales(spark, folder, as_of), as_of)
 
 
+def lapsed_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers overdue for an order by more than twice their usual gap."""
+    return lapsed_customers_from(_sales(spark, folder, as_of), as_of)
+
+
 def customers_without_orders(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Cleaned customers that never bought anything."""
     return customers_without_orders_from(silver_table(spark, folder, "crm_cust_info", as_of),

@@ -240,3 +240,15 @@ SELECT category, order_month, lines, avg_price,
        100.0 * avg_price / first_value(avg_price) OVER (PARTITION BY category ORDER BY order_month) AS price_index
 FROM m
 """)
+
+LAPSED_CUSTOMERS_SQL = with_silver(""",
+c AS (SELECT sls_cust_id AS customer_id, min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date,
+             count(DISTINCT sls_order_dt)::BIGINT AS order_days
+      FROM silver_crm_sales_details WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL
+      GROUP BY sls_cust_id HAVING count(DISTINCT sls_order_dt) >= 2)
+SELECT customer_id, first_order_date, last_order_date, order_days,
+       (last_order_date - first_order_date) / (order_days - 1) AS usual_gap_days,
+       (DATE '2026-01-01' - last_order_date)::INTEGER AS days_since_last
+FROM c
+WHERE (DATE '2026-01-01' - last_order_date) > 2.0 * (last_order_date - first_order_date) / (order_days - 1)
+""")
