@@ -1,11 +1,12 @@
 """Connected components of an undirected graph given as an edge list.
 
-Labels start as the vertex itself and repeatedly take the smallest label of
-any neighbour (a shuffle join plus a map-side combined ``min``), followed by
-pointer jumping (a vertex takes its label's label), which shortens long chains
-quickly.  Each round is checkpointed, so lineage stays short and a lost
-executor recomputes one round at most.  The loop stops when no label changes;
-only that count reaches the driver.
+Two steps alternate (large-star and small-star): every vertex hands its larger
+neighbours, then its smaller ones, to the smallest vertex it knows.  The edges
+turn into stars around the smallest vertex of each component in a number of
+rounds that grows with the logarithm of the graph, whatever the order of the
+vertices along a chain.  Each round is checkpointed, so lineage stays short and
+a lost executor recomputes one round at most.  Only a count and a checksum
+reach the driver.
 """
 
 from __future__ import annotations
@@ -16,26 +17,40 @@ from pyspark.sql import functions as F
 from starhouse.sources.shared import shared_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _star(edges: DataFrame) -> DataFrame:
+    """For edges ``(u, v)``: each ``v`` with the smallest of ``u`` and all its
+    ``v``.  The minimum is combined before the shuffle."""
+    least = edges.groupBy(F.col("u").alias("hub")).agg(F.min("v").alias("least"))
+    return edges.join(least, F.col("u") == F.col("hub")).select(
+        "u", "v", F.least("u", "least").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger vertex to the smaller one."""
+    met = _star(edges)
+    return met.select(F.col("v").alias("u"), F.col("m").alias("v")).union(
+        met.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices`` has a column ``v``; ``edges`` has ``src`` and ``dst``
     (vertex values, any orderable type).  Returns ``v`` and ``component``, the
     smallest vertex of its connected component, for every vertex."""
     shared_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("v").distinct().withColumn("component", F.col("v")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "component")
-        best = offered.unionByName(labels).groupBy("v").agg(F.min("component").alias("component"))
-        jump = best.select(F.col("v").alias("_lv"), F.col("component").alias("_lc"))
-        jumped = best.join(jump, F.col("component") == F.col("_lv"), "left").select(
-            "v", F.least(F.col("component"), F.coalesce(F.col("_lc"), F.col("component"))).alias("component"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "v").where(
-            F.col("component") != F.col("_old")).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    stars = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+    return vertices.select("v").distinct().join(
+        stars.select(F.col("u").alias("_member"), F.col("v").alias("_component")),
+        F.col("v") == F.col("_member"), "left").select("v", F.coalesce("_component", "v").alias("component"))
