@@ -90,17 +90,18 @@ def compare_with_edits(docs: DataFrame, doc: str = "doc_id", text: str = "text")
     places = neighbours(own.groupBy("at").agg(F.max(F.char_length("text")).alias("n")))
     wanted = stored(places.select(F.col("at").alias("for"), F.col("next").alias("at"), F.floor(F.col("n") / 2).alias("n")),
                     "next-documents")
-    # only the start that the neighbour needs travels on, with the fingerprint
+    # only the start that the neighbour needs travels on, with the fingerprint; both joins below read the
+    # same columns of the documents, so Spark shuffles the texts once
     starts = own.join(wanted, "at").select("for", F.struct(
-        F.expr("substring(text, 1, int(n))").alias("start"), fingerprint(tree(F.col("text"))).alias("print")).alias("next"))
+        F.expr("substring(text, 1, int(n))").alias("start"), fingerprint(tree(F.col("text"))).alias("print"), "doc").alias("next"))
     starts = starts.groupBy(F.col("for").alias("at")).agg(F.min("next").alias("next"))
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     both = own.join(starts, "at").withColumn("n_chars", n.cast("long")).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.col("next.start"), F.lit(1), half)))
-    made = both.select("doc", "n_chars", "edited", F.col("next.print").alias("next"),
+    made = both.select("doc", "n_chars", "edited", F.col("next.doc").alias("next_doc"), F.col("next.print").alias("next"),
                        tree(F.col("text")).alias("own_tree"), tree(F.col("edited")).alias("edited_tree")).select(
-        "doc", "n_chars", "edited", "next", fingerprint(F.col("own_tree")).alias("fingerprint"),
+        "doc", "n_chars", "edited", "next_doc", "next", fingerprint(F.col("own_tree")).alias("fingerprint"),
         fingerprint(F.col("edited_tree")).alias("edited_fingerprint"))
     return made.withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint"))).withColumn(
         "near_next", likeness(F.col("fingerprint"), F.col("next"))).drop("next")
