@@ -1,10 +1,10 @@
-"""Joins whose physical strategy is chosen from checked sizes.
+"""Joins that hold up when sizes and key frequencies are unknown.
 
-A side is broadcast only after a bounded count proves it small.  Otherwise the
-join shuffles on its key, and keys that a sample shows to be hot are salted:
-their rows on the large side are spread over several salt values and the
-matching rows of the other side are replicated once per salt, so no single
-task receives a hot key's rows.
+A side is broadcast only after its rows and bytes were added up and found
+small.  Other joins shuffle on their key and leave the physical strategy to
+adaptive execution, which knows the real sizes, broadcasts a small side and
+splits skewed partitions.  Rows without a key match nothing, so they are spread
+over all tasks instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -37,80 +37,32 @@ def _row_bytes(df: DataFrame):
 
 def bounded_rows(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (and, if given, at most
-    ``max_bytes`` bytes of data); reads at most ``max_rows + 1`` rows."""
-    if max_bytes is None:
-        return df.limit(max_rows + 1).count() <= max_rows
-    head = df.limit(max_rows + 1)
-    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
-    return rows <= max_rows and size <= max_bytes
+    ``max_bytes`` bytes of data).  Each task adds up its own rows; only the sums
+    are shuffled."""
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
+    return rows <= max_rows and (max_bytes is None or size <= max_bytes)
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                          max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint when a bounded read proves it has at most
-    ``max_rows`` rows and ``max_bytes`` bytes; unchanged otherwise (the
-    planner then decides at run time)."""
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and
+    ``max_bytes`` bytes; unchanged otherwise (the planner then decides at run
+    time)."""
     return F.broadcast(df) if bounded_rows(df, max_rows, max_bytes) else df
 
 
-def hot_keys(df: DataFrame, key: str, share: float, sample_rows: int = 200_000, seed: int = 11) -> list:
-    """Keys holding at least ``share`` of the rows of ``df`` according to a
-    sample; at most ``1 / share`` keys, so the list is bounded."""
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
-    counts = sampled.groupBy(key).count()
-    n = max(1, int(total * fraction))
-    return [r[0] for r in counts.where(F.col("count") >= share * n).select(key).collect()]
-
-
-def skew_safe_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    hot_share: float = 0.02,
-    salts: int = 32,
-    extra: Column | None = None,
-    adaptive: bool = False,
-) -> DataFrame:
+def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *,
+                        extra: Column | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key`` (AND
     ``extra``, a further condition over both sides, such as a date range).
 
     Every left row appears once per matching right row, or once with NULLs.
     NULL keys never match.  The key columns keep their names; give the two
-    sides different key names.
-
-    With ``adaptive`` the strategy is left to adaptive execution, which
-    broadcasts the right side when its shuffle output proves small at run time
-    and splits skewed partitions.  Use it when the right side is itself an
-    aggregate: checking its size up front would compute it twice.
-    """
-    on = F.col(left_key) == F.col(right_key)
+    sides different key names.  Neither side is read beforehand."""
+    # the spread follows from the row itself, so a task that runs again deals its rows out alike
+    spread = F.when(F.col(left_key).isNull(), F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])).otherwise(F.lit(0))
+    keyed = right.where(F.col(right_key).isNotNull()).withColumn("_spread_r", F.col(right_key).isNull().cast("long"))
+    on = (F.col(left_key) == F.col(right_key)) & (F.col("_spread") == F.col("_spread_r"))
     if extra is not None:
         on = on & extra
-    if adaptive:
-        return left.join(right, on, "left")
-    if bounded_rows(right, max_broadcast_rows, max_broadcast_bytes):
-        return left.join(F.broadcast(right), on, "left")
-    hot = hot_keys(left, left_key, hot_share)
-    if not hot:
-        return left.join(right, on, "left")
-    is_hot_left = F.col(left_key).isin(hot)
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot_left, F.floor(F.rand(5) * salts).cast("int")).otherwise(F.lit(0))
-    )
-    is_hot_right = F.col(right_key).isin(hot)
-    salted_right = right.withColumn(
-        "_salt",
-        F.explode(
-            F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).withColumnRenamed("_salt", "_salt_r")
-    cond = on & (F.col("_salt") == F.col("_salt_r"))
-    return salted_left.join(salted_right, cond, "left").drop("_salt", "_salt_r")
+    return left.withColumn("_spread", spread).join(keyed, on, "left").drop("_spread", "_spread_r")

@@ -13,6 +13,7 @@ fact and the caller read that result.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,9 +134,11 @@ class Star:
     fact_sales: DataFrame
 
 
-def silver_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All six silver tables computed from the raw tables of ``folder``."""
-    return {name: clean(read_raw(spark, folder, name), as_of) for name, clean in CLEANERS.items()}
+def silver_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                  names: Iterable[str] = tuple(CLEANERS)) -> dict[str, DataFrame]:
+    """The silver tables ``names`` (all six by default) computed from the raw
+    tables of ``folder``; no other raw table is opened."""
+    return {name: CLEANERS[name](read_raw(spark, folder, name), as_of) for name in names}
 
 
 def build_star(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
@@ -175,14 +178,13 @@ def publish_views(star: Star, prefix: str = "") -> list[str]:
 
 def dim_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension of the raw tables in ``folder``."""
-    silver = silver_tables(spark, folder, as_of)
-    return dim_customers_from(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    return dim_customers_from(*silver_tables(
+        spark, folder, as_of, ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")).values())
 
 
 def dim_products(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Product dimension of the raw tables in ``folder``."""
-    silver = silver_tables(spark, folder, as_of)
-    return dim_products_from(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    return dim_products_from(*silver_tables(spark, folder, as_of, ("crm_prd_info", "erp_px_cat_g1v2")).values())
 
 
 def fact_sales(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -210,6 +210,11 @@ def merge_product_versions_into(store: IncrementalStore, raw_products: DataFrame
     to one already present is added once) and re-derive the silver versions
     of the raw keys it touches."""
     src = SOURCES["crm_prd_info"]
+    # the count belongs to the stored table: a later call with another one keeps it
+    if store.exists("product_buckets"):
+        buckets = store.read("product_buckets").first()[0]
+    else:
+        store.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(store.path("product_buckets"))
     if not store.exists("product_history"):
         history = raw_products.select(*_PRODUCT_RAW).withColumn("_bucket", _bucket("prd_key", buckets))
         store.overwrite_partitions("product_history", history, "_bucket")

@@ -58,18 +58,18 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _timed_write(wh: Warehouse, run_id: str, layer: str, name: str, df: DataFrame,
+def _timed_write(wh: Warehouse, run_id: str, layer: str, name: str, build: Callable[[], DataFrame],
                  hook: Callable | None = None) -> int:
-    """Write one table and audit its outcome; re-raises after recording a
-    failure."""
+    """Build and write one table and audit its outcome, with the time both took;
+    re-raises after recording a failure."""
     t0 = time.monotonic()
     try:
         if hook is not None:
             hook(layer, name, "before_write")
-        rows = wh.write(layer, name, df, run_id,
+        rows = wh.write(layer, name, build(), run_id,
                         before_commit=(lambda lay, nam: hook(lay, nam, "before_commit")) if hook else None)
     except BaseException as exc:
-        wh.audit(run_id, layer, name, "failed", None, time.monotonic() - t0, repr(exc)[:2000])
+        wh.audit(run_id, layer, name, "failed", None, time.monotonic() - t0, repr(exc))
         raise
     wh.audit(run_id, layer, name, "ok", rows, time.monotonic() - t0)
     return rows
@@ -93,11 +93,9 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
 
     def one(item):
         table, src = item
-        # Parse once; the accepted rows and the rejects both read this
-        # checkpoint.
-        parsed = parse_lines(lines, src).checkpoint(eager=True)
+        parsed = parse_lines(lines, src)
         try:
-            loaded = _timed_write(wh, run_id, "bronze", table, accepted_rows(parsed, src, with_position=False))
+            loaded = _timed_write(wh, run_id, "bronze", table, lambda: accepted_rows(parsed, src, with_position=False))
         except Exception as exc:
             return table, None, None, exc
         return table, (table, file_counts.get(src.folder, 0), loaded), rejected_rows(parsed, src), None
@@ -113,7 +111,7 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
         quarantined = rejects[0]
         for r in rejects[1:]:
             quarantined = quarantined.unionByName(r)
-        _timed_write(wh, run_id, "bronze", QUARANTINE_TABLE, quarantined)
+        _timed_write(wh, run_id, "bronze", QUARANTINE_TABLE, lambda: quarantined)
         rejected = dict(wh.read("bronze", QUARANTINE_TABLE).groupBy("source").count().collect())
     report = [(table, files, rows, rejected.get(SOURCES[table].folder, 0)) for table, files, rows in loaded]
     # Rejected lines per source, next to the bronze rows of the same run.
@@ -139,7 +137,7 @@ def load_silver_into(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFA
         if ("silver", name) in reuse:
             return name, reuse[("silver", name)].rows, None
         try:
-            return name, _timed_write(wh, run_id, "silver", name, CLEANERS[name](raw[name], as_of), hook), None
+            return name, _timed_write(wh, run_id, "silver", name, lambda: CLEANERS[name](raw[name], as_of), hook), None
         except Exception as exc:
             return name, None, exc
 
@@ -172,16 +170,15 @@ def load_gold_into(wh: Warehouse, run_id: str | None = None, reuse: dict | None
     def one(name: str) -> tuple[str, int]:
         if ("gold", name) in reuse:
             return name, reuse[("gold", name)].rows
-        return name, _timed_write(wh, run_id, "gold", name, builders[name](), hook)
+        return name, _timed_write(wh, run_id, "gold", name, builders[name], hook)
 
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         written.extend(pool.map(one, builders))
     if ("gold", "fact_sales") in reuse:
         written.append(("fact_sales", reuse[("gold", "fact_sales")].rows))
     else:
-        fact = gold.fact_sales_from(s["crm_sales_details"], wh.read("gold", "dim_customers"),
-                                    wh.read("gold", "dim_products"))
-        written.append(("fact_sales", _timed_write(wh, run_id, "gold", "fact_sales", fact, hook)))
+        written.append(("fact_sales", _timed_write(wh, run_id, "gold", "fact_sales", lambda: gold.fact_sales_from(
+            s["crm_sales_details"], wh.read("gold", "dim_customers"), wh.read("gold", "dim_products")), hook)))
     return written
 
 
@@ -243,7 +240,7 @@ def refresh(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF
         wh.audit_many(run_id, [("check", name, "ok", n, secs, None) for name, n, secs in results])
         rows += [("check", name, n, "ok") for name, n, _ in results]
     except BaseException as exc:
-        wh.audit(run_id, "run", "warehouse_refresh", "failed", None, time.monotonic() - t0, repr(exc)[:2000])
+        wh.audit(run_id, "run", "warehouse_refresh", "failed", None, time.monotonic() - t0, repr(exc))
         raise
     wh.audit(run_id, "run", "warehouse_refresh", "ok", None, time.monotonic() - t0, f"as_of={as_of}")
     return _report(spark, rows, REFRESH_SCHEMA)

@@ -29,9 +29,10 @@ from starhouse.sources.tables import RAW_SCHEMAS
 
 LANDING_ROOT = "landing/"
 
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+# \z, unlike $, does not match before a final carriage return
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 _KIND_OF_TYPE = {"BIGINT": "int64", "INT": "int32", "DATE": "date", "TIMESTAMP_NTZ": "timestamp",
                  "STRING": "text"}

@@ -102,5 +102,12 @@ def test_pairs_from_large_baskets_are_exact(spark):
         for a, b in itertools.combinations(sorted(items), 2):
             expected[(a, b)] += 1
     expected = Counter({(a, b, c): 1 for (a, b), c in expected.items() if c >= 2})
-    got = Counter(tuple(r) for r in pair_counts(df, "basket", "item", 2, max_pairs_basket=3).collect())
+    got = Counter(tuple(r) for r in pair_counts(df, "basket", "item", 2).collect())
     assert got == expected
+
+
+def test_pairs_of_one_large_basket(spark):
+    rows = [(1, f"i{n:02d}") for n in range(70)] + [(2, "i00"), (2, None), (None, "i01")]
+    got = pair_counts(spark.createDataFrame(rows, "basket int, item string"), "basket", "item", min_count=1)
+    assert Counter((r.item_a, r.item_b, r.together) for r in got.collect()) == Counter(
+        (a, b, 1) for a, b in itertools.combinations([f"i{n:02d}" for n in range(70)], 2))

@@ -115,7 +115,7 @@ def test_salted_join_equals_plain_join(spark):
     right_rows = [(k, f"r{k}") for k in range(15)] + [(7, "again")]
     left = spark.createDataFrame(left_rows, "k int, i int")
     right = spark.createDataFrame(right_rows, "rk int, v string")
-    salted = skew_safe_left_join(left, right, "k", "rk", max_broadcast_rows=0, hot_share=0.05, salts=8)
+    salted = skew_safe_left_join(left, right, "k", "rk")
     plain = left.join(right, F.col("k") == F.col("rk"), "left")
     assert bag(salted.select("k", "i", "rk", "v")) == bag(plain.select("k", "i", "rk", "v"))
     assert bounded_rows(right, 16) and not bounded_rows(right, 15)
@@ -132,6 +132,14 @@ def test_connected_components_long_chain(spark):
     assert got["lonely"] == "lonely"
 
 
+def test_components_of_a_long_chain_in_any_order(spark):
+    names = list(range(3000))
+    random.Random(2).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src int, dst int")
+    got = connected_components(spark.createDataFrame([(n,) for n in names], "v int"), edges)
+    assert got.count() == 3000 and [r.component for r in got.select("component").distinct().collect()] == [0]
+
+
 def test_salted_join_with_range_condition(spark):
     rng = random.Random(9)
     left_rows = [(rng.choice([3] * 10 + list(range(8))), rng.randint(0, 30)) for _ in range(1500)]
@@ -139,7 +147,7 @@ def test_salted_join_with_range_condition(spark):
     left = spark.createDataFrame(left_rows, "k int, d int")
     right = spark.createDataFrame(right_rows, "rk int, lo int, hi int, v string")
     cond = (F.col("lo") <= F.col("d")) & (F.col("hi") >= F.col("d"))
-    salted = skew_safe_left_join(left, right, "k", "rk", max_broadcast_rows=0, hot_share=0.05, salts=4, extra=cond)
+    salted = skew_safe_left_join(left, right, "k", "rk", extra=cond)
     plain = left.join(right, (F.col("k") == F.col("rk")) & cond, "left")
     assert bag(salted.select("k", "d", "v")) == bag(plain.select("k", "d", "v"))
     assert salted.count() == left.count()
