@@ -14,7 +14,6 @@ without marks at word ends.
 
 from __future__ import annotations
 
-import glob
 import json
 import os
 from collections import Counter
@@ -394,8 +393,9 @@ def ship_lexicon(spark: SparkSession, vocabulary: Vocabulary, words: list[bytes]
     path = scratch_path(spark, "lexicon")
     # the text writer stores the bytes as they are and ends the file with a line end
     spark.createDataFrame([(cells,)], "cells binary").select(F.col("cells").cast("string")).coalesce(1).write.text(path)
-    spark.sparkContext.addFile(path, recursive=True)
-    return os.path.basename(path)
+    file = spark.read.format("binaryFile").load(path).select("path").first().path
+    spark.sparkContext.addFile(file)
+    return os.path.basename(file)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, results: Callable[[Vocabulary], Callable[[tuple, bytes], Iterable]], schema: StructType, text: str = "text",
@@ -408,7 +408,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, results: Callable[[Voc
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = lexicon and Lexicon.open(glob.glob(os.path.join(SparkFiles.get(lexicon), "part-*"))[0])
+        found = lexicon and Lexicon.open(SparkFiles.get(lexicon))
         encoder, rows_of = Encoder(shared.value, found or None), results(shared.value)
         for batch in batches:
             *rest, texts = (c.to_pylist() for c in batch.columns)
