@@ -399,17 +399,18 @@ def ship_lexicon(spark: SparkSession, vocabulary: Vocabulary, words: list[bytes]
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, results: Callable[[Vocabulary], Callable[[tuple, bytes], Iterable]], schema: StructType, text: str = "text",
-                 lexicon: str | None = None) -> DataFrame:
+                 lexicon: str | None = None, remember: int = 1_000_000) -> DataFrame:
     """Encode the texts of ``docs``.  Each task calls ``results(vocabulary)`` once for a
     function that gets every row (its columns but the text) with its packed ids
-    and returns rows of ``schema``."""
+    and returns rows of ``schema``.  Workers remember the ids of ``remember``
+    chunks, about 200 bytes each."""
     fields = to_arrow_schema(schema)
     others = [c for c in docs.columns if c != text]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = lexicon and Lexicon.open(SparkFiles.get(lexicon))
-        encoder, rows_of = Encoder(shared.value, found or None), results(shared.value)
+        encoder, rows_of = Encoder(shared.value, found or None, remember), results(shared.value)
         for batch in batches:
             *rest, texts = (c.to_pylist() for c in batch.columns)
             rows = [r for row, ids in zip(zip(*rest), encoder.encode(texts)) for r in rows_of(row, ids)]
@@ -429,7 +430,7 @@ def tokenize(docs: DataFrame, tokenizer: str, text: str = "text", lexicon_size:
     lexicon = ship_lexicon(docs.sparkSession, vocabulary, frequent_words(docs, text, vocabulary, lexicon_size))
     schema = StructType([*others.schema, *StructType.fromDDL("n_tokens long, ids binary, decoded string")])
     return encode_texts(docs.select(*others.columns, text), vocabulary, lambda words: lambda row, ids: [
-        (*row, len(ids) // 4, ids, words.decode(ids))], schema, text, lexicon)
+        (*row, len(ids) // 4, ids, words.decode(ids))], schema, text, lexicon, 600_000)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
