@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tables import per_row, read_table, stored
+from starhouse.llm.tables import join_counted, per_row, read_table, stored
 
 PIECE = 1 << 16  # bytes of a filter that are merged together
 
@@ -127,9 +127,10 @@ def drop_repeated_lines(docs: DataFrame, path: str = "doc_id", text: str = "text
                                .alias("keys")).where(F.size("keys") > 0).select("doc", F.explode("keys").alias("key")),
                    "suspected-lines")
     holder = F.struct(F.col("doc").isNotNull().alias("known"), "doc")
-    common = found.groupBy("key").agg(F.count_distinct(holder).alias("n"), F.max("doc").alias("keeper")).where(
-        F.col("n") >= min_docs).select("key", "keeper")
-    drops = stored(found.join(common, "key").where(~F.col("doc").eqNullSafe(F.col("keeper")))
+    common = stored(found.groupBy("key").agg(
+        F.count_distinct(holder).alias("n"), F.max("doc").alias("keeper"), F.count("*").alias("rows")).where(
+        F.col("n") >= min_docs).select("key", "keeper", "rows"), "common-lines")
+    drops = stored(join_counted(found, common, "key", "rows").where(~F.col("doc").eqNullSafe(F.col("keeper")))
                    .groupBy("doc").agg(F.collect_set("key").alias("_drop")), "dropped-lines").withColumnRenamed("doc", "_doc")
 
     def keep(texts: list, drop: list) -> list:

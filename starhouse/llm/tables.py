@@ -27,6 +27,18 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per ``key`` and, in the
+    column ``count``, how many of ``rows`` have it.
+
+    Fewer than 10,000 keys can each hold more than a ten-thousandth of all rows.
+    Those are broadcast, so their rows stay where they are; only rows of other
+    keys, none of which can overload a task, are shuffled."""
+    often = F.col(count) * 10_000 > rows.count()
+    hot, rest = (F.broadcast(table.where(often).drop(count)), table.where(~often).drop(count))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key))
+
+
 def per_row(work: Callable[..., list], returns: DataType | str, *inputs: Column | str) -> Column:
     """A column made by ``work``, which gets one Python list per input column
     (a batch of rows) and returns a list of values of type ``returns``.
