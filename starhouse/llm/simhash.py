@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tables import per_row, read_table, stored
+from starhouse.llm.tables import join_counted, per_row, read_table, stored
 from starhouse.operators.graph import connected_components
 
 LINK = pa.schema([("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
@@ -203,16 +203,16 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
     make = per_row(lambda texts: [{"print": np.uint64(fingerprint(t, shingle)).astype(np.int64).item()} for t in texts],
                    "print long", F.col(text))["print"]
     prints = stored(docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("version"), make.alias("print")), "fingerprints")
-    first = stored(prints.groupBy("print").agg(F.min("doc").alias("first")), "distinct-fingerprints")
+    first = stored(prints.groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("rows")), "distinct-fingerprints")
     linked = links(first, distance)
     groups = connected_components(linked.select(F.col("a").alias("v")).union(linked.select("b")),
                                   linked.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     grouped = first.join(groups.withColumnRenamed("v", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
-    classes = stored(grouped.join(smallest, "component").select("print", F.col("smallest").alias("component")),
+    classes = stored(grouped.join(smallest, "component").select("print", F.col("smallest").alias("component"), "rows"),
                      "fingerprint-classes")
-    return prints.join(classes, "print").select("doc", "version", "print", "component")
+    return join_counted(prints, classes, "print", "rows").select("doc", "version", "print", "component")
 
 
 def one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = 3,
