@@ -101,14 +101,18 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
 
 def read_member(data: bytes, at: int) -> tuple[bytes, int]:
     """The gzip member at ``at``, unpacked, and its end."""
-    unpack = zlib.decompressobj(31)
-    try:
-        plain = unpack.decompress(data[at:])
-    except zlib.error as e:
-        raise ValueError(f"gzip member: {e}") from e
-    if not unpack.eof:
-        raise ValueError("gzip member does not end")
-    return plain, len(data) - len(unpack.unused_data)
+    unpack, plain = zlib.decompressobj(31), []
+    while not unpack.eof:
+        # piece by piece, as a file has many members and the rest of it would be copied for each
+        piece = data[at:at + (1 << 16)]
+        if not piece:
+            raise ValueError("gzip member does not end")
+        try:
+            plain.append(unpack.decompress(piece))
+        except zlib.error as e:
+            raise ValueError(f"gzip member: {e}") from e
+        at += len(piece)
+    return b"".join(plain), at - len(unpack.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
