@@ -1,30 +1,31 @@
 """Incremental loads of landed extract files into stored silver tables.
 
-Parquet has no MERGE, so each stored table is partitioned such that a change
-writes only partitions of its own or the partitions it touches, using dynamic
-partition overwrite:
-
-* cleaned sales lines are appended partitioned by the file they came from, so
-  every file is applied exactly once: a file whose partition exists (after a
-  stop between the data write and the applied-files record) is only recorded;
-* cleaned customers are merged on read: a base partition plus one change
-  partition per applied set of files, so an upsert rewrites no stored row;
-  reading keeps the latest record per id;
-* product history (raw rows) and the silver versions derived from it are
-  partitioned by a hash bucket of the raw product key; landed versions are
-  appended to the history, and the validity ranges of their buckets only are
-  derived again.
-
-Every job records the files it applied in an applied-files table and skips
-them afterwards, so applying the same files again changes nothing.
+Parquet has no MERGE, so a stored table is a list of folders that are each
+written once.  A batch writes new folders and then appends one row to the commit
+log.  That row names every folder that counts from then on: the data, the
+rejected lines and the lists of applied files.  A run that stops before it has
+changed nothing, and the next run does the whole batch again.
+
+* Cleaned sales lines are appended, one folder per batch.
+* Cleaned customers are merged on read: an upsert adds a folder and rewrites no
+  stored row; reading keeps the latest record per id.
+* Product history (raw rows) and the silver versions derived from it are split
+  by a hash bucket of the raw product key.  Landed versions are appended to the
+  history, and only the silver buckets that they touch are derived again.
+
+A delivery is applied once, also when it comes again as ``X_resent.csv`` before
+or after ``X.csv``.  The raw extract is the first batch of a store; later changes
+arrive as landed files, and a new raw extract needs a new store.  One job at a
+time may write to a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,79 +34,108 @@ from starhouse.operators import broadcast_if_bounded, latest_per_key
 from starhouse.plans.loads import warehouse_for
 from starhouse.plans.silver import clean_customers, clean_products, clean_sales
 from starhouse.sources.landing import SOURCES, accepted_rows, parse_lines, rejected_rows
-from starhouse.sources.tables import read_raw
+from starhouse.sources.shared import shared_dir
+from starhouse.sources.tables import RAW_SCHEMAS, read_raw
 
 RAW_EXTRACT = "(raw extract)"
-APPLIED_SCHEMA = "table_name string, file_path string, applied_at timestamp_ntz"
+COMMIT_SCHEMA = ("name string, version long, folders map<string,array<string>>, buckets int, "
+                 "committed_at timestamp_ntz")
 DEFAULT_BUCKETS = 64
 
+SALES, CUSTOMERS, PRODUCTS = "crm_sales_details", "crm_cust_info", "crm_prd_info"
+SILVER_SCHEMAS = {
+    SALES: "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
+           "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, dwh_create_date timestamp_ntz",
+    CUSTOMERS: "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+               "cst_material_status string, cst_gndr string, cst_create_date date, dwh_create_date timestamp_ntz",
+    PRODUCTS: "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+              "prd_start_dt date, prd_end_dt date, dwh_create_date timestamp_ntz",
+}
 
-class IncrementalStore:
-    """Stored tables and applied-file records under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+@dataclass(frozen=True)
+class State:
+    """What the last commit of a table says: its folders by purpose (``data``,
+    ``history``, ``rejected``, ``applied``) and its number of hash buckets."""
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    buckets: int | None = None
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).limit(1).count()
-            return True
-        except AnalysisException:
-            return False
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition: str) -> None:
-        """Replace the partitions of ``name`` present in ``df``; others stay."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(name)))
+class IncrementalStore:
+    """Stored tables and their commit log under ``root``."""
 
-    def append_partitions(self, name: str, df: DataFrame, partition: str) -> None:
-        """Add ``df`` to ``name`` without touching stored rows."""
-        df.write.mode("append").partitionBy(partition).parquet(self.path(name))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        shared_dir(spark)
 
-    def applied(self, table: str) -> DataFrame:
+    def state(self, name: str) -> State:
         try:
-            log = self.spark.read.schema(APPLIED_SCHEMA).parquet(self.path("_applied_files"))
-        except AnalysisException:
-            log = self.spark.createDataFrame([], APPLIED_SCHEMA)
-        return log.where(F.col("table_name") == table).select("file_path").distinct()
-
-    def record_applied(self, table: str, files: list[str]) -> None:
-        if not files:
-            return
-        now = dt.datetime.now()
-        rows = [(table, f, now) for f in files]
-        self.spark.createDataFrame(rows, APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.path("_applied_files"))
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException:  # nothing was committed yet
+            return State()
+        last = log.where(F.col("name") == name).orderBy(F.desc("version")).first()
+        return State(last.version, last.folders, last.buckets) if last else State()
+
+    def commit(self, name: str, held: State, folders: dict[str, list[str]], buckets: int | None = None) -> State:
+        """Make ``folders`` the content of ``name``; purposes not given stay as
+        in ``held``."""
+        new = State(held.version + 1, held.folders | folders, buckets or held.buckets)
+        self.spark.createDataFrame([(name, new.version, new.folders, new.buckets, dt.datetime.now())],
+                                   COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return new
+
+    def write(self, purpose: str, df: DataFrame) -> list[str]:
+        """Write ``df`` to a new folder, which counts once it is committed."""
+        path = f"{self.root}/{purpose}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return [path]
+
+    def write_buckets(self, purpose: str, df: DataFrame) -> list[str]:
+        """As :meth:`write`, with one folder per value of ``_bucket``."""
+        path = f"{self.root}/{purpose}/{uuid.uuid4().hex}"
+        df.write.partitionBy("_bucket").parquet(path)
+        made = self.spark.read.schema(df.schema).parquet(path).select("_bucket").distinct().collect()
+        return [f"{path}/_bucket={b}" for b, in made]
+
+    def read(self, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def table(self, name: str) -> DataFrame:
+        """The silver columns of all committed data of ``name``."""
+        return self.read(self.state(name).folders.get("data", []), SILVER_SCHEMAS[name])
 
 
 def store_for(spark: SparkSession, folder: str) -> IncrementalStore:
-    return IncrementalStore(spark, f"{warehouse_for(spark, folder).root}/incremental")
+    return IncrementalStore(spark, f"{warehouse_for(spark, folder).root}/incremental-commits")
 
 
-def _new_files(store: IncrementalStore, table: str, lines: DataFrame, prefix: str) -> DataFrame:
-    """Landed lines of files under ``prefix`` not yet applied to ``table``;
-    a resent copy is dropped when its original was delivered or applied."""
-    of_source = lines.where(F.col("file_path").startswith(prefix))
-    applied = store.applied(table)
-    known = of_source.select("file_path").unionByName(applied).distinct()
-    resent = F.col("file_path").endswith("_resent.csv")
-    original = F.regexp_replace("file_path", "_resent\\.csv$", ".csv")
-    candidates = of_source.withColumn("_orig", F.when(resent, original))
-    kept = candidates.join(broadcast_if_bounded(known.withColumnRenamed("file_path", "_known")),
-                           F.col("_orig") == F.col("_known"), "left_anti").drop("_orig")
-    return kept.join(broadcast_if_bounded(applied), "file_path", "left_anti")
+def _delivery(path: str) -> Column:
+    """What a file delivers: its path without the mark of a resent copy."""
+    return F.regexp_replace(path, r"_resent\.csv$", ".csv").alias("delivery")
 
 
-def _file_list(lines: DataFrame) -> list[str]:
-    """Distinct file paths of a batch of landed lines (one row per file)."""
-    return [r.file_path for r in lines.select("file_path").distinct().collect()]
+def _landed(store: IncrementalStore, name: str, held: State, lines: DataFrame
+            ) -> tuple[DataFrame, dict[str, list[str]]] | None:
+    """The parsed lines of deliveries not yet applied to ``name``, with the
+    folders of rejected lines and applied files that their commit names; None
+    if there is nothing new."""
+    source = SOURCES[name]
+    own = lines.where(F.col("file_path").startswith(source.prefix))
+    # of a file and its resent copy, the original has the shorter name
+    files = own.groupBy(_delivery("file_path")).agg(F.min_by("file_path", F.length("file_path")).alias("file_path"))
+    applied = store.read(held.folders.get("applied", []), "delivery string, file_path string")
+    new = files.join(applied.select("delivery"), "delivery", "left_anti").checkpoint()
+    if new.isEmpty():
+        return None
+    parsed = parse_lines(own.join(broadcast_if_bounded(new.select("file_path")), "file_path", "left_semi"), source)
+    added = {"rejected": store.write(f"{name}-rejected", rejected_rows(parsed, source)),
+             "applied": store.write(f"{name}-applied", new)}
+    return parsed, {purpose: held.folders.get(purpose, []) + paths for purpose, paths in added.items()}
 
 
 # ---------------------------------------------------------------- sales
@@ -113,135 +143,91 @@ def _file_list(lines: DataFrame) -> list[str]:
 
 def append_landed_sales_into(store: IncrementalStore, raw_sales: DataFrame, lines: DataFrame,
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Append the cleaned lines of every not yet applied sales file; the raw
+    """Append the cleaned lines of every sales file not yet applied; the raw
     extract is the first batch.  Returns the stored table."""
-    table, src = "crm_sales_details", SOURCES["crm_sales_details"]
-    if not store.exists(table):
+    held = store.state(SALES)
+    if not held.version:
         first = raw_sales.withColumn("source_file", F.lit(RAW_EXTRACT))
-        store.overwrite_partitions(table, clean_sales(first, as_of, ("source_file",)), "source_file")
-    new_lines = _new_files(store, table, lines, src.prefix).checkpoint(eager=True)
-    files = _file_list(new_lines)
-    if files:
-        # A file whose partition exists was written by a run that stopped
-        # before recording it; a write job commits whole, so it is complete
-        # and is only recorded now.  Nothing loaded is ever written again.
-        already = store.read(table).where(F.col("source_file").isin(files))  # prunes to these partitions
-        written = {r[0] for r in already.select("source_file").distinct().collect()}
-        pending = new_lines.where(~F.col("file_path").isin(sorted(written))) if written else new_lines
-        parsed = parse_lines(pending, src)
-        landed = accepted_rows(parsed, src).withColumn("source_file", F.col("file_path")).drop(
-            "file_path", "line_no")
-        store.append_partitions(table, clean_sales(landed, as_of, ("source_file",)), "source_file")
-        store.overwrite_partitions("quarantine", rejected_rows(parsed, src).withColumn(
-            "source_file", F.col("file_path")), "source_file")
-        store.record_applied(table, files)
-    return store.read(table).select(*_SALES_COLUMNS)
-
-
-_SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
-                  "sls_sales", "sls_quantity", "sls_price", "dwh_create_date"]
+        held = store.commit(SALES, held, {"data": store.write(SALES, clean_sales(first, as_of, ("source_file",)))})
+    if landed := _landed(store, SALES, held, lines):
+        parsed, folders = landed
+        rows = accepted_rows(parsed, SOURCES[SALES]).withColumnRenamed("file_path", "source_file")
+        data = store.write(SALES, clean_sales(rows, as_of, ("source_file",)))
+        store.commit(SALES, held, folders | {"data": held.folders["data"] + data})
+    return store.table(SALES)
 
 
 # ---------------------------------------------------------------- customers
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def upsert_customers_into(store: IncrementalStore, raw_customers: DataFrame, lines: DataFrame,
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Merge landed customer records into the stored silver customers by
     ``cst_id``: per id the record with the latest create date wins.
 
-    Merge on read: the first load writes the base table; every later set of
-    files appends its cleaned records, one per id, to a change partition of
-    its own and rewrites nothing else.  The current table is the latest record
-    per id over base and changes; :func:`compact_customers` folds the changes
-    into a new base when they grow.
+    Every batch adds its cleaned records, one per id, and rewrites nothing.
+    :func:`compact_customers` folds the batches together when they grow.
     """
-    table, src = "crm_cust_info", SOURCES["crm_cust_info"]
-    if not store.exists(table):
-        store.overwrite_partitions(table, clean_customers(raw_customers, as_of).withColumn(
-            "change_set", F.lit(RAW_EXTRACT)), "change_set")
-    new_lines = _new_files(store, table, lines, src.prefix).checkpoint(eager=True)
-    files = _file_list(new_lines)
-    if files:
-        parsed = parse_lines(new_lines, src)
-        landed = clean_customers(accepted_rows(parsed, src, with_position=False), as_of)
-        # A replay of the same files writes the same change partition again.
-        change_set = "files-" + hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
-        store.overwrite_partitions(table, landed.withColumn("change_set", F.lit(change_set)), "change_set")
-        store.overwrite_partitions("quarantine", rejected_rows(parsed, src).withColumn(
-            "source_file", F.col("file_path")), "source_file")
-        store.record_applied(table, files)
+    held = store.state(CUSTOMERS)
+    if not held.version:
+        held = store.commit(CUSTOMERS, held, {"data": store.write(CUSTOMERS, clean_customers(raw_customers, as_of))})
+    if landed := _landed(store, CUSTOMERS, held, lines):
+        parsed, folders = landed
+        rows = accepted_rows(parsed, SOURCES[CUSTOMERS], with_position=False)
+        data = store.write(CUSTOMERS, clean_customers(rows, as_of))
+        store.commit(CUSTOMERS, held, folders | {"data": held.folders["data"] + data})
     return current_customers(store)
 
 
 def current_customers(store: IncrementalStore) -> DataFrame:
-    """The latest record per customer over the base and every change set."""
-    stored = store.read("crm_cust_info").drop("change_set")
-    return latest_per_key(stored, ["cst_id"], ["cst_create_date"]).select(*_CUSTOMER_COLUMNS)
+    """The latest record per customer over all batches."""
+    return latest_per_key(store.table(CUSTOMERS), ["cst_id"], ["cst_create_date"])
 
 
 def compact_customers(store: IncrementalStore) -> int:
-    """Fold every change set into a new base (one record per id) and return
-    its rows.  The current table read before and after is the same; lazy
-    DataFrames read from the store before compaction must be read again."""
-    current = current_customers(store).checkpoint(eager=True)
-    (current.withColumn("change_set", F.lit(RAW_EXTRACT)).write.mode("overwrite")
-     .partitionBy("change_set").parquet(store.path("crm_cust_info")))
-    return current.count()
-
-
-_CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
-                     "cst_create_date", "dwh_create_date"]
+    """Fold all batches into one folder with one record per id, and return its
+    rows.  The old folders stay, so tables read before remain valid."""
+    data = store.write(CUSTOMERS, current_customers(store))
+    store.commit(CUSTOMERS, store.state(CUSTOMERS), {"data": data})
+    return store.table(CUSTOMERS).count()
 
 
 # ---------------------------------------------------------------- products
 
 
-_PRODUCT_RAW = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
-
-
 def merge_product_versions_into(store: IncrementalStore, raw_products: DataFrame, lines: DataFrame,
                                 as_of: str = DEFAULT_AS_OF, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add landed product versions to the stored history (a landed row equal
-    to one already present is added once) and re-derive the silver versions
-    of the raw keys it touches."""
-    src = SOURCES["crm_prd_info"]
-    # the count belongs to the stored table: a later call with another one keeps it
-    if store.exists("product_buckets"):
-        buckets = store.read("product_buckets").first()[0]
-    else:
-        store.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(store.path("product_buckets"))
-    if not store.exists("product_history"):
-        history = raw_products.select(*_PRODUCT_RAW).withColumn("_bucket", _bucket("prd_key", buckets))
-        store.overwrite_partitions("product_history", history, "_bucket")
-        silver = clean_products(history, as_of, ("_bucket",))
-        store.overwrite_partitions("crm_prd_info", silver, "_bucket")
-    new_lines = _new_files(store, "crm_prd_info", lines, src.prefix).checkpoint(eager=True)
-    files = _file_list(new_lines)
-    if files:
-        parsed = parse_lines(new_lines, src)
-        landed = accepted_rows(parsed, src, with_position=False).distinct().withColumn(
-            "_bucket", _bucket("prd_key", buckets)).checkpoint(eager=True)
-        touched = [r[0] for r in landed.select("_bucket").distinct().collect()]
-        stored = store.read("product_history").where(F.col("_bucket").isin(touched)).select(*_PRODUCT_RAW, "_bucket")
-        # New versions are appended to the history; a replay finds them there
-        # and appends nothing.
-        fresh = landed.select(*_PRODUCT_RAW, "_bucket").subtract(stored).checkpoint(eager=True)
-        store.append_partitions("product_history", fresh, "_bucket")
-        history = store.read("product_history").where(F.col("_bucket").isin(touched)).select(
-            *_PRODUCT_RAW, "_bucket").checkpoint(eager=True)
-        # End dates of the touched keys are derived again and replaced.
-        store.overwrite_partitions("crm_prd_info", clean_products(history, as_of, ("_bucket",)), "_bucket")
-        store.overwrite_partitions("quarantine", rejected_rows(parsed, src).withColumn(
-            "source_file", F.col("file_path")), "source_file")
-        store.record_applied("crm_prd_info", files)
-    return store.read("crm_prd_info").drop("_bucket").select(
-        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt",
-        "dwh_create_date")
+    to one already present is added once) and derive the silver versions of
+    the buckets they touch again.  ``buckets`` counts for a new store only."""
+    held = store.state(PRODUCTS)
+    buckets = held.buckets or buckets
+    raw_schema = RAW_SCHEMAS[PRODUCTS]
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64("prd_key"), F.lit(buckets)).cast("int"))
+
+    def derived(history: DataFrame) -> list[str]:
+        return store.write_buckets(PRODUCTS, clean_products(bucketed(history), as_of, ("_bucket",)))
+
+    columns = [c.split(" ")[0] for c in raw_schema.split(", ")]
+    if not held.version:
+        history = raw_products.select(*columns)
+        held = store.commit(PRODUCTS, held, {"history": store.write_buckets("product_history", bucketed(history)),
+                                             "data": derived(history)}, buckets)
+    if landed := _landed(store, PRODUCTS, held, lines):
+        parsed, folders = landed
+        rows = bucketed(accepted_rows(parsed, SOURCES[PRODUCTS], with_position=False).distinct()).checkpoint()
+        touched = {f"_bucket={b}" for b, in rows.select("_bucket").distinct().collect()}  # at most `buckets` numbers
+        in_touched = lambda path: path.rsplit("/", 1)[1] in touched
+        past = [path for path in held.folders["history"] if in_touched(path)]
+        fresh = rows.select(*columns).subtract(store.read(past, raw_schema))
+        added = store.write_buckets("product_history", bucketed(fresh))
+        data = derived(store.read(past + added, raw_schema))
+        store.commit(PRODUCTS, held, folders | {
+            "history": held.folders["history"] + added,
+            "data": [path for path in held.folders["data"] if not in_touched(path)] + data})
+    return store.table(PRODUCTS)
 
 
 # ---------------------------------------------------------------- jobs
@@ -250,17 +236,17 @@ def merge_product_versions_into(store: IncrementalStore, raw_products: DataFrame
 def append_landed_sales(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Cleaned sales of the raw extract plus every landed sales file, each
     applied once."""
-    return append_landed_sales_into(store_for(spark, folder), read_raw(spark, folder, "crm_sales_details"),
+    return append_landed_sales_into(store_for(spark, folder), read_raw(spark, folder, SALES),
                                     read_raw(spark, folder, "landing_lines"), as_of)
 
 
 def upsert_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Cleaned customers with landed customer records merged in."""
-    return upsert_customers_into(store_for(spark, folder), read_raw(spark, folder, "crm_cust_info"),
+    return upsert_customers_into(store_for(spark, folder), read_raw(spark, folder, CUSTOMERS),
                                  read_raw(spark, folder, "landing_lines"), as_of)
 
 
 def merge_product_versions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Product history with landed versions added and validity re-derived."""
-    return merge_product_versions_into(store_for(spark, folder), read_raw(spark, folder, "crm_prd_info"),
+    """Product history with landed versions added and validity derived again."""
+    return merge_product_versions_into(store_for(spark, folder), read_raw(spark, folder, PRODUCTS),
                                        read_raw(spark, folder, "landing_lines"), as_of)

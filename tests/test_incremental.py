@@ -4,12 +4,13 @@ rows, and applying the same files again changes nothing."""
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse.plans import incremental
 from starhouse.plans.silver import clean_customers, clean_products, clean_sales
 from starhouse.sources.landing import SOURCES, ingest, without_resent_copies
-from starhouse.sources.tables import read_raw
+from starhouse.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS, read_raw
 from tests.conftest import data_dir
 
 FOLDER = "sf0.01"
@@ -89,21 +90,68 @@ def test_current_history_rows_agree_with_upserted_customers(spark):
         latest.select("cst_id", F.col("cst_create_date").alias("d")))
 
 
-def test_append_landed_sales_after_a_stop_before_recording(spark, monkeypatch):
+def stop_batches(monkeypatch, s):
+    """Make every commit of landed files fail, as if the run had stopped there."""
+    commit = s.commit
+
+    def stopping(name, held, folders, buckets=None):
+        if "applied" in folders or held.version > 1:
+            raise RuntimeError("stopped before the commit")
+        return commit(name, held, folders, buckets)
+
+    monkeypatch.setattr(s, "commit", stopping)
+
+
+def test_append_landed_sales_after_a_stop_before_the_commit(spark, monkeypatch):
     folder = data_dir("sf0.001")
     raw = read_raw(spark, folder, "crm_sales_details")
     lines = read_raw(spark, folder, "landing_lines")
     s = store(spark)
-
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped before the applied files were recorded")
-
-    monkeypatch.setattr(s, "record_applied", stop)
-    try:
+    stop_batches(monkeypatch, s)
+    with pytest.raises(RuntimeError):
         incremental.append_landed_sales_into(s, raw, lines)
-    except RuntimeError:
-        pass
     monkeypatch.undo()
+    # the data files of the stopped batch are there, but do not count
+    assert bag(s.table("crm_sales_details")) == bag(clean_sales(raw))
     got = bag(incremental.append_landed_sales_into(s, raw, lines))
     landed = ingest(without_resent_copies(lines), "crm_sales_details").drop("file_path", "line_no")
     assert got == bag(clean_sales(raw.unionByName(landed)))
+
+
+# landed lines made up for these tests
+def sales_file(name, *orders):
+    rows = ["header", *(f"{order},P1,1,20250101,20250102,20250103,10,1,10" for order in orders)]
+    return [(f"landing/crm/sales_details/{name}.csv", n, row, None) for n, row in enumerate(rows, 1)]
+
+
+def product_file(name, *starts):
+    rows = ["header", *(f"{n},AC-HE-P1,Helmet,5,R,{start} 00:00:00," for n, start in enumerate(starts, 10))]
+    return [(f"landing/crm/prd_info/{name}.csv", n, row, None) for n, row in enumerate(rows, 1)]
+
+
+def test_a_delivery_counts_once_when_the_resent_copy_lands_first(spark):
+    s, raw = store(spark), spark.createDataFrame([], RAW_SCHEMAS["crm_sales_details"])
+    for files in ([("a_resent", "S1", "S2")], [("a_resent", "S1", "S2"), ("a", "S1", "S2"), ("b", "S3"), ("b_resent", "S3")]):
+        lines = spark.createDataFrame([row for f in files for row in sales_file(*f)], LANDING_SCHEMA)
+        got = incremental.append_landed_sales_into(s, raw, lines)
+    assert sorted(r.sls_ord_num for r in got.collect()) == ["S1", "S2", "S3"]
+
+
+def test_a_stopped_compaction_loses_nothing(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    s = store(spark)
+    before = bag(incremental.upsert_customers_into(
+        s, read_raw(spark, folder, "crm_cust_info"), read_raw(spark, folder, "landing_lines")))
+    stop_batches(monkeypatch, s)
+    with pytest.raises(RuntimeError):
+        incremental.compact_customers(s)
+    monkeypatch.undo()
+    assert bag(incremental.current_customers(s)) == before
+
+
+def test_products_keep_the_number_of_buckets_they_were_stored_with(spark):
+    s, raw = store(spark), spark.createDataFrame([], RAW_SCHEMAS["crm_prd_info"])
+    first, second = product_file("a", "2024-01-01"), product_file("b", "2025-01-01", "2025-03-01")
+    incremental.merge_product_versions_into(s, raw, spark.createDataFrame(first, LANDING_SCHEMA), buckets=4)
+    got = incremental.merge_product_versions_into(s, raw, spark.createDataFrame(first + second, LANDING_SCHEMA), buckets=64)
+    assert sorted(str(r.prd_end_dt) for r in got.collect()) == ["2024-12-31", "2025-02-28", "None"]
