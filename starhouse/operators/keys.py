@@ -1,16 +1,21 @@
 """Dense surrogate keys, running totals and global ranks.
 
 ``row_number()`` or a running ``sum`` over a window without ``PARTITION BY``
-moves every row into one task.  :func:`running_total` gives the same result
-with the work spread over many tasks:
+moves every row into one task.  The functions here give the same results with
+the work spread over many tasks:
 
 1. each row gets a unique tie-breaker, and the rows are range-partitioned on
-   (order columns, tie-breaker) into B buckets; the bucket id is stamped on
-   every row and the result is checkpointed in the same job, so every later
-   pass sees the same buckets, even after an executor is lost;
+   (order columns, tie-breaker) into B buckets.  The result is checkpointed
+   with each row's bucket, so every later pass sees the same buckets, even after
+   an executor is lost;
 2. the total per bucket (B rows) gives each bucket's offset;
-3. a row's result is its bucket's offset plus its running total inside the
-   bucket, computed by a window partitioned by bucket.
+3. a row's result is its bucket's offset plus its place, or its running total,
+   inside the bucket.
+
+:func:`dense_key` sorts each bucket before the checkpoint and takes the place
+from there, so the table is shuffled once.  :func:`running_total` adds up
+weights in a window per bucket, which shuffles once more; its usual input is a
+table of counts.
 
 Range partitioning samples the data for its bounds and finds each row's
 bucket by binary search, so any number of buckets works.  The tie-breaker makes
@@ -29,74 +34,72 @@ from pyspark.sql import functions as F
 from starhouse.sources.shared import shared_dir
 
 
-def _bucket_count(df: DataFrame, buckets: int | None, max_buckets: int) -> int:
-    if buckets is not None:
-        return max(1, min(buckets, max_buckets))
+#: ``monotonically_increasing_id`` holds the task above these bits and the row's place in it below.
+PLACE_BITS = 33
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """The buckets asked for, else the session's shuffle width
+    (``spark.sql.shuffle.partitions``), the knob that sizes shuffles."""
     spark = df.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(max_buckets, max(width, spark.sparkContext.defaultParallelism)))
+    return max(1, max(width, spark.sparkContext.defaultParallelism) if buckets is None else buckets)
 
 
-def running_total(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    name: str,
-    weight: str | Column | None = None,
-    *,
-    buckets: int | None = None,
-    max_buckets: int = 100_000,
-) -> DataFrame:
+def _dealt(df: DataFrame, order_by: Sequence[str | Column], buckets: int | None) -> tuple[DataFrame, list[str]]:
+    """``df`` range-partitioned on its order, and the names of the helper
+    columns that hold the order, the last of them unique."""
+    shared_dir(df.sparkSession)
+    names = [f"__rt_ord{i}" for i in range(len(order_by))]
+    staged = df.withColumns({n: (F.col(c) if isinstance(c, str) else c) for n, c in zip(names, order_by)})
+    keys = [*names, "__rt_tie"]
+    return staged.withColumn("__rt_tie", F.monotonically_increasing_id()).repartitionByRange(
+        _bucket_count(df, buckets), *_ascending(keys)), keys
+
+
+def _ascending(keys: Sequence[str]) -> list[Column]:
+    return [F.col(k).asc_nulls_first() for k in keys]
+
+
+def _offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
+    """One row per bucket: the total weight of all earlier buckets."""
+    earlier = Window.orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed.groupBy("__rt_bucket").agg(F.sum(weight).alias("__rt_total")).select(
+        "__rt_bucket", F.coalesce(F.sum("__rt_total").over(earlier), F.lit(0).cast("long")).alias("__rt_offset"))
+
+
+def running_total(df: DataFrame, order_by: Sequence[str | Column], name: str, weight: str | Column, *,
+                  buckets: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over this row and every row before
-    it in ascending order of ``order_by`` (NULLs first, strings by bytes).
-    Without a weight every row counts 1, which numbers the rows 1..N.  Rows
+    it in ascending order of ``order_by`` (NULLs first, strings by bytes).  Rows
     equal in every order column are taken in an unspecified order.
 
-    ``buckets`` defaults to the session's shuffle width
-    (``spark.sql.shuffle.partitions``), the knob that sizes shuffles for the
-    data; only the per-bucket totals, one row per bucket, meet in one place.
-    The result is computed from a checkpoint in the session's checkpoint
-    folder, so it is stable across actions.
+    Only the per-bucket totals, one row per bucket, meet in one place.  The
+    result is computed from a checkpoint in the session's checkpoint folder, so
+    it is stable across actions.
     """
-    shared_dir(df.sparkSession)
-    order_names = [f"__rt_ord{i}" for i in range(len(order_by))]
-    staged = df.withColumns(
-        {n: (F.col(c) if isinstance(c, str) else c) for n, c in zip(order_names, order_by)}
-    )
-    w_col = F.lit(1).cast("long") if weight is None else (
-        F.col(weight) if isinstance(weight, str) else weight).cast("long")
-    keys = order_names + ["__rt_tie"]
-    sort = [F.col(k).asc_nulls_first() for k in keys]
-    bucketed = (
-        staged.withColumn("__rt_weight", F.coalesce(w_col, F.lit(0).cast("long")))
-        .withColumn("__rt_tie", F.monotonically_increasing_id())
-        .repartitionByRange(_bucket_count(df, buckets, max_buckets), *sort)
-        .withColumn("__rt_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    # One row per bucket: the total weight of all earlier buckets.
-    offsets = (
-        bucketed.groupBy("__rt_bucket")
-        .agg(F.sum("__rt_weight").alias("__rt_bucket_total"))
-        .withColumn(
-            "__rt_offset",
-            F.coalesce(
-                F.sum("__rt_bucket_total").over(Window.orderBy("__rt_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0).cast("long"),
-            ),
-        )
-        .select("__rt_bucket", "__rt_offset")
-    )
-    within = Window.partitionBy("__rt_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = bucketed.join(F.broadcast(offsets), "__rt_bucket").withColumn(
-        name, (F.col("__rt_offset") + F.sum("__rt_weight").over(within)).cast("long"))
-    return numbered.drop(*keys, "__rt_weight", "__rt_bucket", "__rt_offset")
+    own = (F.col(weight) if isinstance(weight, str) else weight).cast("long")
+    dealt, keys = _dealt(df.withColumn("__rt_weight", F.coalesce(own, F.lit(0).cast("long"))), order_by, buckets)
+    bucketed = dealt.withColumn("__rt_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    within = Window.partitionBy("__rt_bucket").orderBy(*_ascending(keys)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return bucketed.join(F.broadcast(_offsets(bucketed, F.col("__rt_weight"))), "__rt_bucket").withColumn(
+        name, (F.col("__rt_offset") + F.sum("__rt_weight").over(within)).cast("long")
+    ).drop(*keys, "__rt_weight", "__rt_bucket", "__rt_offset")
 
 
-def dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str, **tuning) -> DataFrame:
+def dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str, *, buckets: int | None = None) -> DataFrame:
     """Add ``name`` (BIGINT), numbering the rows 1..N in ascending order of
     ``order_by``, NULLs first, strings by bytes.  Rows equal in every order
-    column take consecutive numbers in an unspecified order."""
-    return running_total(df, order_by, name, None, **tuning)
+    column take consecutive numbers in an unspecified order.  The result is
+    computed from a checkpoint, so it is stable across actions."""
+    dealt, keys = _dealt(df, order_by, buckets)
+    placed = dealt.sortWithinPartitions(*_ascending(keys)).drop(*keys).withColumn(
+        "__rt_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    bucketed = placed.withColumn("__rt_bucket", F.shiftright("__rt_at", PLACE_BITS))
+    place = F.col("__rt_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return bucketed.join(F.broadcast(_offsets(bucketed, F.lit(1).cast("long"))), "__rt_bucket").withColumn(
+        name, F.col("__rt_offset") + place + 1).drop("__rt_at", "__rt_bucket", "__rt_offset")
 
 
 def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
@@ -127,7 +130,6 @@ def adjacent_in_key(
     which: str = "next",
     *,
     buckets: int | None = None,
-    max_buckets: int = 100_000,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the next (or, with ``which="previous"``,
     the previous) row with the same ``keys`` in ascending order of
@@ -152,7 +154,7 @@ def adjacent_in_key(
     sort = [F.col(c).asc_nulls_first() for c in sort_names]
     bucketed = (
         staged.withColumn("__nk_tie", F.monotonically_increasing_id())
-        .repartitionByRange(_bucket_count(df, buckets, max_buckets), *sort)
+        .repartitionByRange(_bucket_count(df, buckets), *sort)
         .withColumn("__nk_bucket", F.spark_partition_id())
         .checkpoint(eager=True)
     )
