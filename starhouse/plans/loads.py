@@ -1,6 +1,6 @@
-"""Load jobs: bronze from landed files, silver from raw tables, gold from
-silver, the end-to-end refresh with its checks, and the restart of a refresh
-that stopped part way.
+"""Load jobs: bronze from landed files, silver from raw or stored bronze tables,
+gold from silver, the end-to-end refresh with its checks, and the restart of a
+refresh that stopped part way.
 
 Every table is written through the versioned :class:`Warehouse` store, so a
 table is replaced whole and atomically for readers, a failed table keeps its
@@ -23,7 +23,14 @@ from starhouse import DEFAULT_AS_OF
 from starhouse.operators import distinct_values, key_repeats, leading_space_rows
 from starhouse.plans import checks, gold
 from starhouse.plans.silver import CLEANERS, SILVER_TABLES
-from starhouse.sources.landing import SOURCES, parse_lines, accepted_rows, rejected_rows
+from starhouse.sources.landing import (
+    SOURCES,
+    accepted_rows,
+    parse_lines,
+    read_landed_files,
+    rejected_rows,
+    without_resent_copies,
+)
 from starhouse.sources.shared import shared_dir
 from starhouse.sources.tables import read_raw
 from starhouse.sources.warehouse import Commit, Warehouse, new_run_id
@@ -35,6 +42,7 @@ REFRESH_CHECKS = (
     "check_product_key_unique", "check_referential_integrity",
 )
 QUARANTINE_TABLE = "landing_quarantine"
+LINES_TABLE = "landing_lines"
 
 
 class LoadError(RuntimeError):
@@ -121,6 +129,22 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     return _report(spark, report, "table_name string, files bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+def load_bronze_files_into(wh: Warehouse, path: str, run_id: str | None = None) -> DataFrame:
+    """Replace the bronze tables with the CSV extract files under ``path``
+    (``<system>/<source>/<name>.csv``).  The files are read once: their lines
+    are stored as a bronze table of their own, which the six sources are parsed
+    from.  A file that was delivered twice counts once.  Returns the report of
+    :func:`load_bronze_into`."""
+    run_id = run_id or new_run_id()
+    _timed_write(wh, run_id, "bronze", LINES_TABLE, lambda: read_landed_files(wh.spark, path))
+    return load_bronze_into(wh, without_resent_copies(wh.read("bronze", LINES_TABLE)), run_id)
+
+
+def stored_bronze(wh: Warehouse) -> dict[str, DataFrame]:
+    """The six bronze tables as last written, the input of a refresh."""
+    return {name: wh.read("bronze", name) for name in SILVER_TABLES}
+
+
 # ---------------------------------------------------------------- silver
 
 
@@ -289,6 +313,17 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return load_bronze_into(warehouse_for(spark, folder), read_raw(spark, folder, "landing_lines"))
 
 
+def refresh_from_landing(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the landed files of ``folder`` into bronze, then rebuild silver and
+    gold from the stored bronze tables and run the ten checks.  A file that was
+    delivered twice counts once.  This warehouse holds what has landed and
+    nothing else, apart from the one of the raw tables; sales of customers or
+    products that never landed count as breaks in the last check."""
+    wh = warehouse_for(spark, f"{folder.rstrip('/')}/{LINES_TABLE}")
+    load_bronze_into(wh, without_resent_copies(read_raw(spark, folder, LINES_TABLE)))
+    return refresh(wh, stored_bronze(wh), as_of)
+
+
 def load_silver(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Clean the raw tables of ``folder`` into the six silver tables."""
     wh = warehouse_for(spark, folder)

@@ -22,9 +22,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.sources.shared import shared_dir
 from starhouse.sources.tables import RAW_SCHEMAS
 
 LANDING_ROOT = "landing/"
@@ -68,6 +69,31 @@ SOURCES = {
 }
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the extract files ``<path>/<system>/<source>/<name>.csv``:
+    file_path (``landing/<system>/<source>/<name>.csv``), line_no, line and
+    modified_at.
+
+    Large files are read in blocks by many tasks.  A line's number is its place
+    in its block plus the lines of the file's earlier blocks, which are counted
+    first."""
+    lines = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(path)
+        .select(F.concat(F.lit(LANDING_ROOT), F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+/[^/]+)\z", 1)).alias("file_path"),
+                F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"),
+                F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("modified_at"))
+    )
+    shared_dir(spark)
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_path", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines")).select(
+        "file_path", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
+    ).checkpoint(eager=True)
+    from starhouse.operators.joins import broadcast_if_bounded
+
+    return lines.join(broadcast_if_bounded(blocks), ["file_path", "_block"]).select(
+        "file_path", (F.col("_at") + F.col("_shift")).alias("line_no"), "line", "modified_at")
+
+
 def _typed(value: Column, kind: str) -> tuple[Column, Column]:
     """(converted value, whether the text is acceptable) for one field; a
     NULL field is always acceptable."""

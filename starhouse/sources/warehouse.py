@@ -132,7 +132,7 @@ class Warehouse:
 
     def _latest_commits(self) -> dict[tuple[str, str], Commit]:
         latest = self.commit_log().groupBy("layer", "name").agg(
-            F.max_by(F.struct(*[c for c in COMMIT_SCHEMA.names]), "version").alias("c"))
+            F.max_by(F.struct(*COMMIT_SCHEMA.names), F.struct("committed_at", "version")).alias("c"))
         out = {}
         for r in latest.select("c.*").collect():
             out[(r.layer, r.name)] = Commit(r.layer, r.name, r.version, r.path, r.rows,

@@ -1,6 +1,7 @@
 """Load jobs over the versioned store: bronze from landed files, the refresh,
 failures that keep old content, and resuming a stopped refresh."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.plans import checks, gold, loads
 from starhouse.plans.silver import SILVER_TABLES, silver_table
-from starhouse.sources.landing import SOURCES, ingest, quarantine
+from starhouse.sources.landing import SOURCES, ingest, quarantine, read_landed_files
 from starhouse.sources.tables import read_raw
 from starhouse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -162,3 +163,61 @@ def test_define_table_and_reset_layers(spark):
     assert not spark.catalog.tableExists("bronze.crm_sales_details")
     assert "bronze.crm_sales_details" in wh.attach()
     assert spark.table("bronze.crm_sales_details").count() == 0
+
+
+def test_csv_files_to_sales_fact(spark):
+    """From extract files on disk through bronze and silver to the fact."""
+    files = {  # made-up extracts; the second sales line has a decimal quantity
+        "crm/cust_info/a.csv": ["h", "7,C7, Ann ,Lee,M,F,2025-01-02"],
+        "crm/prd_info/a.csv": ["h", "1,AB-CD-P1,Bike,10,R,2025-01-01,"],
+        "crm/sales_details/a.csv": ["h", "S1,P1,7,20250301,20250302,20250303,10,2,5",
+                                    "S2,P1,7,20250301,20250302,20250303,10,1.5,5"],
+        "crm/sales_details/b.csv": ["h", "S3,P9,7,20250301,20250302,20250303,,3,4"],
+        "crm/sales_details/b_resent.csv": ["h", "S3,P9,7,20250301,20250302,20250303,,3,4"],
+        "erp/cust_az12/a.csv": ["h", "NASC7,1990-05-05,F"],
+        "erp/loc_a101/a.csv": ["h", "C-7,DE"],
+        "erp/px_cat_g1v2/a.csv": ["h", "AB_CD,Bikes,Road,Yes"],
+    }
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+        with open(f"{landing}/{name}", "w", newline="") as out:
+            out.write("\r\n".join(lines) + "\r\n")
+    wh = fresh_warehouse(spark)
+    report = {r.table_name: r for r in loads.load_bronze_files_into(wh, landing).collect()}
+    assert tuple(report["crm_sales_details"])[1:] == (2, 2, 1)
+    bad = wh.read("bronze", loads.QUARANTINE_TABLE).collect()
+    assert [(r.file_path, r.line_no, r.reason) for r in bad] == [("landing/crm/sales_details/a.csv", 3, "bad_value")]
+    loads.refresh(wh, loads.stored_bronze(wh))
+    fact = wh.read("gold", "fact_sales").select("order_number", "customer_key", "product_key", "sales_amount", "quantity")
+    assert bag(fact.collect()) == bag([("S1", 1, 1, 10, 2), ("S3", 1, None, 12, 3)])
+    customer = wh.read("gold", "dim_customers").first()
+    assert (customer.first_name, customer.country, customer.gender) == ("Ann", "Germany", "Female")
+
+
+def test_landed_files_number_lines_across_blocks(spark):
+    """Files larger than a read block keep their line numbers."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(f"{landing}/crm/cust_info")
+    expected = set()
+    for name, n in (("a", 5000), ("b", 1), ("c", 3000)):
+        with open(f"{landing}/crm/cust_info/{name}.csv", "w") as out:
+            out.writelines(f"{name}{i}\n" for i in range(1, n + 1))
+        expected |= {(f"landing/crm/cust_info/{name}.csv", i, f"{name}{i}") for i in range(1, n + 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = read_landed_files(spark, landing).select("file_path", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_last_commit_wins_over_last_start(spark):
+    wh = fresh_warehouse(spark)
+
+    def newer_run(layer, name):
+        Warehouse(spark, wh.root).write(layer, name, spark.range(2), "newer")
+
+    wh.write("silver", "overlap", spark.range(5), "older", before_commit=newer_run)
+    assert Warehouse(spark, wh.root).read("silver", "overlap").count() == 5
