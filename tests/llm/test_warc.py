@@ -64,3 +64,41 @@ def test_compressed_members_are_salvaged(spark, tmp_path):
     rows = read_archives(spark, str(tmp_path)).orderBy("start").collect()
     assert [bytes(r.payload)[:6] if r.payload else r.gap[:11] for r in rows] == [b"body 0", "gzip member", b"body 2", b"body 3"]
     assert (rows[1].start, rows[1].length) == (len(members[0]), len(members[1]))
+
+
+def test_large_files_are_read_as_a_stream(spark, tmp_path):
+    bodies = [bytes(range(256)) * i + b"\xff\n\r\n\r\nWARC/1.1\r\n" for i in range(60)]
+    damaged = bytearray(b"".join(map(record, bodies)))
+    damaged[5000] ^= 1
+    members = b"".join(gzip.compress(record(b)) for b in bodies)
+    Path(tmp_path, "a b.warc").write_bytes(bytes(damaged))
+    Path(tmp_path, "cut.warc").write_bytes(bytes(damaged[:-7]))
+    Path(tmp_path, "c.warc.gz").write_bytes(members + b"junk" + members)
+    rows = lambda **how: Counter((r.file, r.start, r.length, r.gap, r.payload and bytes(r.payload))
+                                 for r in read_archives(spark, str(tmp_path), **how).collect())
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert rows(whole_bytes=0) == rows()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sum(r[3] is None for r in rows(whole_bytes=0)) == 59 + 58 + 60 * 2
+
+
+def test_a_stream_gives_what_the_whole_file_gives():
+    data = bytearray(b"foreign bytes " * 9 + b"\n" + b"".join(record(b"x" * i + b"\nWARC/1.1\r\n") for i in range(0, 300, 7)))
+    data[1000] ^= 1
+    data[3000:3008] = b"XXXX/1.1"
+    packed = b"junk" + b"".join(gzip.compress(record(b"%d" % i * i)) for i in range(40)) + b"tail"
+    for whole in (bytes(data), bytes(data[:-5]), packed, b"nothing to find" * 20):
+        for size in (1, 3, 64, 1000):
+            pieces = [whole[i:i + size] for i in range(0, len(whole), size)]
+            assert list(salvage(b"", pieces, window=size)) == list(salvage(whole))
+
+
+def test_files_have_a_bounded_size(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id page_id", "'u' url", "repeat(cast(id as string), 1000) html").coalesce(1)
+    write_pages(pages, f"{tmp_path}/w", file_bytes=100_000)
+    sizes = [p.stat().st_size for p in Path(tmp_path, "w").glob("part-*")]
+    assert len(sizes) > 10 and max(sizes) < 130_000
+    assert read_archives(spark, f"{tmp_path}/w").where("gap is null").count() == 400
