@@ -12,6 +12,7 @@ the skipped bytes as a gap.  Large files are read as a stream, so only a record
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -108,8 +109,10 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     if data[start + size:start + size + 4] != b"\r\n\r\n":
         raise (ValueError if len(data) >= start + size + 4 else CutOff)("length does not fit")
     block = data[start:start + size]
-    digest = headers.get("warc-block-digest", "")
-    if re.fullmatch(r"sha1:[0-9a-f]{40}", digest) and hashlib.sha1(block).hexdigest() != digest[5:]:
+    # SHA-1 is written in base32 or in hex digits, of either case
+    digest = re.fullmatch(r"(?i)sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))", headers.get("warc-block-digest", ""), re.ASCII)
+    if digest and hashlib.sha1(block).digest() != (
+            bytes.fromhex(digest[1]) if digest[1] else base64.b32decode(digest[2], casefold=True)):
         raise ValueError("block digest differs")
     return headers, block, start + size + 4
 

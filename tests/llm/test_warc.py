@@ -1,5 +1,6 @@
 """Damaged archives here are made up: bytes of good ones are overwritten."""
 
+import base64
 import gzip
 import hashlib
 from collections import Counter
@@ -102,3 +103,12 @@ def test_files_have_a_bounded_size(spark, tmp_path):
     sizes = [p.stat().st_size for p in Path(tmp_path, "w").glob("part-*")]
     assert len(sizes) > 10 and max(sizes) < 130_000
     assert read_archives(spark, f"{tmp_path}/w").where("gap is null").count() == 400
+
+
+def test_digests_in_base32_and_upper_case_are_checked():
+    body = b"some body" * 9
+    sha1 = hashlib.sha1(body)
+    for digest in (base64.b32encode(sha1.digest()).decode(), sha1.hexdigest().upper()):
+        good = record(body).replace(sha1.hexdigest().encode(), digest.encode())
+        assert [f[2] for f in salvage(good)] == [None]
+        assert [f[2] for f in salvage(good.replace(b"some", b"same", 1))] == ["block digest differs"]
