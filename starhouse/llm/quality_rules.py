@@ -4,10 +4,10 @@ Every document is measured once.  Two base rules reject it outright: too few
 words, and text that mostly repeats its own word triples.  Three softer rules
 (symbols, repeated lines, word length) are noisier, so their weight depends on
 where a document comes from.  Failures are counted by host, each host's rate is
-shrunk towards the corpus with a beta prior fitted to the hosts, and the
-resulting verdict is joined back: on a host with a bad record one soft failure
-rejects a document, elsewhere only junk far beyond a soft limit does.  A clean
-document is kept whatever its host.
+shrunk towards the corpus with a beta prior fitted to the hosts and compared
+with the rate of all other hosts, and the resulting verdict is joined back: on a
+host with a bad record one soft failure rejects a document, elsewhere only junk
+far beyond a soft limit does.  A clean document is kept whatever its host.
 """
 
 from __future__ import annotations
@@ -52,17 +52,22 @@ def host_records(judged: DataFrame, max_rate: float) -> DataFrame:
     """``host``, ``host_rate`` and ``host_bad`` from rows with ``host``,
     ``docs`` and ``failed`` per host.  The prior's mean and strength come from
     the mean and spread of the hosts' own rates (method of moments), so a host
-    with few documents stays near the corpus rate."""
+    with few documents stays near the corpus rate.  A host is bad if its rate is
+    twice that of the other hosts and 0.1 above it, or above ``max_rate``."""
     rate = F.col("failed") / F.col("docs")
-    corpus = judged.agg((F.sum("failed") / F.sum("docs")).alias("mean"), F.var_pop(rate).alias("spread"),
+    corpus = judged.agg(F.sum("failed").alias("all_failed"), F.sum("docs").alias("all_docs"),
+                        (F.sum("failed") / F.sum("docs")).alias("mean"), F.var_pop(rate).alias("spread"),
                         F.avg(1 / F.col("docs")).alias("noise"))
     mean = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), "mean"))
     # the spread between hosts beyond what counting few documents explains
     between = F.greatest(F.col("spread") - mean * (1 - mean) * F.col("noise"), F.lit(1e-6))
-    prior = corpus.select(mean.alias("mean"), F.greatest(mean * (1 - mean) / between - 1, F.lit(1.0)).alias("weight"))
+    prior = corpus.select("all_failed", "all_docs", mean.alias("mean"), F.greatest(mean * (1 - mean) / between - 1, F.lit(1.0)).alias("weight"))
     shrunk = (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("docs") + F.col("weight"))
-    return judged.join(F.broadcast(prior)).select("host", shrunk.alias("host_rate"),
-                                                  (shrunk > max_rate).alias("host_bad"))
+    # without the host itself, as a large one would raise the rate it is held against; a sole host has no others
+    other_docs = F.col("all_docs") - F.col("docs")
+    others = F.when(other_docs > 0, (F.col("all_failed") - F.col("failed")) / other_docs)
+    limit = F.least(F.lit(max_rate), F.greatest(2 * others, others + 0.1))
+    return judged.join(F.broadcast(prior)).select("host", shrunk.alias("host_rate"), (shrunk > limit).alias("host_bad"))
 
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 50,

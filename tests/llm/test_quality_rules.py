@@ -38,3 +38,13 @@ def test_a_bad_host_tips_the_scale_for_soft_failures_only(spark):
     assert not any(kept[i] for i in range(40))
     assert kept[100] and kept[101] and all(kept[200 + i] for i in range(40))
     assert PROSE in TEXTS
+
+
+def test_a_host_is_held_against_the_other_hosts(spark):
+    clean = " ".join(f"text{i}" for i in range(80))
+    junk = " ".join(w if i % 7 else f"{w} *" for i, w in enumerate(clean.split()))  # over a tenth of the words are symbols
+    fails = {"h0": 45, "h1": 30} | {f"h{i}": 10 for i in range(2, 12)}
+    rows = [(h, int(i < n), junk if i < n else clean) for h, n in fails.items() for i in range(100)] * 3
+    judged = judge_documents(spark.createDataFrame(rows, "source string, soft int, text string"))
+    kept = Counter((r.source, r.soft) for r in judged.where("quality.kept").collect())
+    assert kept == {(h, 0): 300 - 3 * n for h, n in fails.items()} | {(h, 1): 30 for h, n in fails.items() if n == 10}
