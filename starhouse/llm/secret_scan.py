@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.tables import per_row, read_table, stored
 
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
 
 # kind, pattern, group that must reach the length, its least length; in the order kinds are listed
@@ -26,7 +26,9 @@ RULES = [
     ("hex", re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}"), 0, 32),
     ("github", re.compile(r"gh[pousr]_[A-Za-z0-9]+"), 0, 40),
     ("jwt", re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 32),
-    ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 32),
+    # up to the END line; if that is missing, over the headers of an encrypted key up to the next hyphen
+    ("private_key", re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY-----)(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END \1"
+                               r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*[^-]*)"), 0, 32),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 ORDER = {kind: at for at, (kind, *_) in enumerate(RULES)}

@@ -55,3 +55,13 @@ def test_odd_rows(spark):
     docs = documents(spark)
     assert scan_versions(docs)[0].count() == docs.count()
     assert scan_versions(no_documents(spark))[0].count() == 0
+
+
+def test_an_encrypted_key_is_found_whole():
+    body = "MIIEabcd+/" * 6
+    key = (f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n{body}\n{body}\n")
+    end = "-----END RSA PRIVATE KEY-----"
+    spans = lambda text: [text[a:b] for kind, a, b in find_secrets(text) if kind == "private_key"]
+    assert spans(f"see {key}{end} - and {key}{end}.") == [key + end] * 2
+    assert spans(f"cut off: {key}") == [key]
+    assert spans(f"{key}- more text") == [key]
