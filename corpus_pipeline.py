@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.line_dedup import drop_repeated_lines
 from starhouse.llm.packing import pack
 from starhouse.llm.quality_rules import judge_documents
-from starhouse.llm.secret_scan import mask_secrets, scan_versions
+from starhouse.llm.secret_scan import mask_secrets, scan_new_texts
 from starhouse.llm.simhash import one_of_each
 from starhouse.llm.tables import read_table, stored
 
@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts."""
-    found, _ = scan_versions(docs)
+    found = scan_new_texts(docs)
     return with_text(found, mask_secrets(F.col("text"), F.col("findings")), docs.columns)
 
 

@@ -9,14 +9,18 @@ the ledger and joins the findings back to every path that holds the blob.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starhouse.llm.tables import per_row, read_table, stored
+from starhouse.sources.shared import shared_dir
 
 RULES_VERSION = "2"
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
+LEDGER = f"blob string, rules_version string, findings {FINDINGS}"
 
 # kind, pattern, group that must reach the length, its least length; in the order kinds are listed
 RULES = [
@@ -74,7 +78,8 @@ def scan_versions(docs: DataFrame, path: str = "doc_id", text: str = "text", led
     Returns ``docs`` with a column ``findings`` (an array of kind, start and
     end, empty if the text is clean or missing), and the new ledger rows
     (``blob``, ``rules_version``, ``findings``) to append to the ledger.  A
-    missing text counts as the empty one.  A path may be missing or repeat."""
+    missing text counts as the empty one.  A path may be missing or repeat, and
+    so may a blob of the ledger."""
     blobs = docs.withColumn("_blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     pick = blobs.groupBy("_blob").agg(F.min(path).alias("_path"))
     if ledger is not None:
@@ -91,13 +96,38 @@ def scan_versions(docs: DataFrame, path: str = "doc_id", text: str = "text", led
     fresh = stored(scanned.groupBy("blob").agg(F.first("findings").alias("findings")).select(
         "blob", F.lit(rules_version).alias("rules_version"), "findings"), "secret-ledger")
     everything = fresh if ledger is None else fresh.unionByName(known.select(*fresh.columns))
-    dirty = everything.where(F.size("findings") > 0).select(
-        F.col("blob").alias("_found"), F.col("findings").alias("_findings"))
+    dirty = everything.where(F.size("findings") > 0).groupBy(F.col("blob").alias("_found")).agg(
+        F.first("findings").alias("_findings"))
     joined = blobs.join(dirty, F.col("_blob") == F.col("_found"), "left")
     findings = F.coalesce(F.col("_findings"), F.array().cast(FINDINGS))
     return joined.withColumn("findings", findings).select(*docs.drop("findings").columns, "findings"), fresh
 
 
+def ledger_folder(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/starhouse-ledger/secrets"
+
+
+def read_ledger(spark: SparkSession) -> DataFrame | None:
+    """What earlier scans found, or None before the first one."""
+    try:
+        return spark.read.schema(LEDGER).parquet(f"{ledger_folder(spark)}/*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def scan_new_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``findings``, of which only texts are scanned that the
+    ledger in the shared folder lacks.  Each scan adds a folder of its own to
+    it, so scans may run at the same time."""
+    spark = docs.sparkSession
+    found, fresh = scan_versions(docs, ledger=read_ledger(spark))
+    if not fresh.isEmpty():
+        fresh.write.parquet(f"{ledger_folder(spark)}/{uuid.uuid4().hex}")
+    return found
+
+
 def spans_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
 
@@ -105,7 +135,7 @@ def spans_text(findings: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document, with the spans."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found, _ = scan_versions(docs)
+    found = scan_new_texts(docs)
     count = lambda kind: F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long")
     base = F.filter("findings", lambda f: f.kind.isin(*BASE_KINDS))
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in BASE_KINDS),

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from starhouse.llm.secret_scan import find_secrets, mask_secrets, scan_versions
+from starhouse.llm.secret_scan import document_secrets, find_secrets, mask_secrets, read_ledger, scan_versions
 
 from .odd_rows import documents, no_documents
 
@@ -65,3 +65,18 @@ def test_an_encrypted_key_is_found_whole():
     assert spans(f"see {key}{end} - and {key}{end}.") == [key + end] * 2
     assert spans(f"cut off: {key}") == [key]
     assert spans(f"{key}- more text") == [key]
+
+
+def test_later_runs_scan_new_texts_only(spark, tmp_path):
+    rows = [(i, f"token={HEX} kept in the ledger {i % 3}") for i in range(6)]
+    ledger = lambda: read_ledger(spark).where("size(findings) = 2").join(
+        spark.createDataFrame(rows, "id int, text string").selectExpr("sha2(text, 256) blob").distinct(), "blob").count()
+    runs = []
+    for n in (4, 6, 6):
+        spark.createDataFrame(rows[:n], "doc_id long, text string").write.parquet(f"{tmp_path}/{len(runs)}/documents.parquet")
+        runs.append(sorted(document_secrets(spark, f"{tmp_path}/{len(runs)}").collect()))
+        assert ledger() == 3
+    assert [len(r) for r in runs] == [4, 6, 6] and runs[0] == runs[1][:4] and runs[1] == runs[2]
+    again = read_ledger(spark)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert scan_versions(docs, ledger=again.union(again))[0].count() == 6
