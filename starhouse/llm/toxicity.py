@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -144,19 +145,16 @@ def learn_insults(sample: DataFrame, least: int, purity: float) -> tuple[dict[st
 
     made = per_row(toxic_terms, "family long, terms array<string>", F.col("text"))
     toxic = sample.where("toxic = 1").withColumn("made", made).select("made.family", F.explode("made.terms").alias("term"))
-    often = {r.term: r.n for r in toxic.groupBy("term").agg(F.count_distinct("family").alias("n")).where(F.col("n") >= least)
-             .orderBy(F.desc("n"), "term").limit(100_000).collect()}
+    often = toxic.groupBy("term").agg(F.count_distinct("family").alias("n")).where(F.col("n") >= least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(terms_of(text) & often.keys())
-        yield pa.RecordBatch.from_pydict({"term": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
+            seen = Counter(chain.from_iterable(map(terms_of, batch.column(0).to_pylist())))
+            yield pa.RecordBatch.from_pydict({"term": pa.array(seen, pa.string()), "clean": pa.array(seen.values(), pa.int64())})
 
-    clean = sample.where("toxic = 0").select("text").mapInArrow(count, "term string, n long")
-    other = {r.term: r.n for r in clean.groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    chosen = {t: math.log((n + 0.5) / (other.get(t, 0) + 0.5)) for t, n in often.items() if other.get(t, 0) <= purity * n}
+    clean = sample.where("toxic = 0").select("text").mapInArrow(count, "term string, clean long")
+    both = often.join(clean.groupBy("term").agg(F.sum("clean").alias("clean")), "term", "left").fillna(0, ["clean"])
+    chosen = {r.term: math.log((r.n + 0.5) / (r.clean + 0.5)) for r in both.where(F.col("clean") <= purity * F.col("n")).collect()}
     stems = {t[:-1]: w for t, w in chosen.items() if t[-1] == "*"}
     return {t: w for t, w in chosen.items() if t[-1] != "*"}, stems
 

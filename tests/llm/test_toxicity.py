@@ -1,8 +1,9 @@
 """The insults are made-up words of the tests."""
 
 import random
+from itertools import product
 
-from starhouse.llm.toxicity import GRAMMAR, Model, toxicity, train
+from starhouse.llm.toxicity import GRAMMAR, Model, learn_insults, toxicity, train
 
 from .odd_rows import documents, no_documents
 
@@ -45,3 +46,10 @@ def test_odd_rows_and_no_labels(spark):
     assert len(rows) == docs.count() and all(r.s == 0.5 for r in rows)
     empty = no_documents(spark)
     assert empty.select(toxicity(empty.text, model)).count() == 0
+
+
+def test_rare_insults_are_learned_from_a_large_vocabulary(spark):
+    rnd = random.Random(5)
+    words = ["".join(w) for w in product("abcdefghijklmnopqrs", repeat=4)]  # 130,321
+    rows = [(" ".join(rnd.sample(words, len(words)) + ["zunk"] * (i < 4)), int(i < 5)) for i in range(6)]
+    assert learn_insults(spark.createDataFrame(rows, "text string, toxic int"), 4, 0.02)[0].keys() == {"zunk"}
