@@ -303,6 +303,8 @@ class Encoder:
         """The same for chunks of usual characters without white space or
         apostrophes, each after ``before``.  Words end where letters, digits and
         signs meet, so all chunks are split at once."""
+        if not chunks:
+            return []
         text = "".join([f"\n{before}{c}" for c in chunks])
         data = np.frombuffer((text.lower() if self.vocabulary.lower else text).encode(), np.uint8)
         kind = KINDS[data]

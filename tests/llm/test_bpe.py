@@ -51,3 +51,13 @@ def test_round_trip_of_odd_rows(spark):
     assert sorted((r.doc_id or -1, r.decoded) for r in got) == texts
     assert all(len(r.ids) == 4 * r.n_tokens for r in got)
     assert tokenize(no_documents(spark), path("byte_bpe_50k.json")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_rounds_without_new_chunks(name):
+    vocabulary, library = Vocabulary.load(path(name)), Tokenizer.from_file(path(name))
+    long = "plain words and 12 numbers, again and again " * 50_000  # over 2 MB, so that it ends a round
+    encoder = Encoder(vocabulary)
+    for texts in (["a", long], [], [""], [long, "a", long], ["a", "a"], [None]):
+        assert list(encoder.encode(texts)) == [
+            np.array(e.ids, "<u4").tobytes() for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
