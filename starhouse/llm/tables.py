@@ -27,16 +27,26 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``frame`` has it
+    (Spark ignores case)."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], count: str, how: str = "inner") -> DataFrame:
     """``rows`` joined with ``table``, which has one row per ``key`` and, in the
     column ``count``, how many of ``rows`` have it.
 
     Fewer than 10,000 keys can each hold more than a ten-thousandth of all rows.
     Those are broadcast, so their rows stay where they are; only rows of other
-    keys, none of which can overload a task, are shuffled."""
+    keys, none of which can overload a task, are shuffled.  With ``how="left"``
+    rows without a partner stay."""
     often = F.col(count) * 10_000 > rows.count()
     hot, rest = (F.broadcast(table.where(often).drop(count)), table.where(~often).drop(count))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key, how))
 
 
 def per_row(work: Callable[..., list], returns: DataType | str, *inputs: Column | str) -> Column:
