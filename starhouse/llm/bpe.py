@@ -354,7 +354,7 @@ class Encoder:
                 [bare[line[0]] + b"".join(map(after, line[1:])) for line in c]) for p, c in zip(own, cut)])
 
     def _learn(self, known: dict[str, bytes], chunks: set[str], before: str) -> None:
-        new = chunks - known.keys()
+        new = {c for c in chunks if c not in known}  # chunks - known.keys() would go through all known ones
         quoted = [c for c in new if "'" in c]
         plain = list(new.difference(quoted))
         known.update(zip(plain, self.ids_of_chunks(plain, before)))
