@@ -33,8 +33,8 @@ class CoverTree:
 
     def __init__(self, points: np.ndarray, leaf: int = 64, children: int = 16):
         squares = np.einsum("ij,ij->i", points, points)
-        self.length = np.sqrt(squares.max(initial=1))
-        lifted = np.c_[points, np.sqrt(self.length**2 - squares)]
+        self.full = float(squares.max(initial=1))  # the squared length that all lifted rows have
+        lifted = np.c_[points, np.sqrt(self.full - squares)]
         self.order = np.arange(len(points))  # the rows of a node lie together
         far = np.linalg.norm(lifted - lifted[0], axis=1)
         centres, self.radii, self.rows, self.below = [lifted[0]], [far.max()], [(0, len(points))], [range(0)]
@@ -64,11 +64,11 @@ class CoverTree:
 
     def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest inner product that each node can hold."""
-        size = np.linalg.norm(query)
-        scale, full = size / self.length, self.length**2
+        size, full = np.linalg.norm(query), self.full
+        scale = size / np.sqrt(full)
         aim = query / scale if size else query
         distance = np.sqrt(np.maximum(0, 2 * full - 2 * (self.centres[:, :-1] @ aim)))
-        slack = 1e-6 * (size * self.length + 1)  # for rounding
+        slack = 1e-6 * (size * np.sqrt(full) + 1)  # for rounding
         return (scale * (full - (distance + self.radii)**2 / 2) - slack,
                 scale * (full - np.maximum(0, distance - self.radii)**2 / 2) + slack)
 
