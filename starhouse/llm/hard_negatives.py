@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.tables import read_table, stored
+from starhouse.llm.tables import matrix, read_table, stored, whole_vector
 
 ANY_SCORE = (-(1 << 62), 1 << 62)
 RANGE = "array<struct<positive: long, positive_score: long, low: long, high: long>>"
@@ -108,15 +108,6 @@ class CoverTree:
         return found
 
 
-def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of numbers, with zeros after the end of shorter ones."""
-    vectors = vectors.combine_chunks()
-    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.zeros((len(sizes), width))
-    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def best_in_blocks(rows: DataFrame, anchors: DataFrame, k: int, same_label: bool, block: int, part: int) -> DataFrame:
     """The ``k`` best rows of each block for every range of every anchor.
 
@@ -154,14 +145,6 @@ def first(found: DataFrame, k: int, *per: str) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def whole_vector(vector: str | Column, scale: int) -> Column:
-    """A vector's components times ``scale``, rounded down; null if any is missing
-    or not a finite number."""
-    vector = F.col(vector) if isinstance(vector, str) else vector
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
-
-
 def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, low: int = 30, high: int = 90,
                    block: int = 1 << 13, part: int = 1 << 14) -> DataFrame:
     """For each anchor and each of its ``positives`` best rows of the same label,

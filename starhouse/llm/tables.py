@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +50,40 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], count:
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key, how))
 
 
-def per_row(work: Callable[..., list], returns: DataType | str, *inputs: Column | str) -> Column:
-    """A column made by ``work``, which gets one Python list per input column
-    (a batch of rows) and returns a list of values of type ``returns``.
+def whole_vector(vector: str | Column, scale: int) -> Column:
+    """A vector's components times ``scale``, rounded down; null if any is missing
+    or not a finite number."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type = float) -> np.ndarray:
+    """Vectors as rows of numbers, with zeros after the end of shorter ones."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    out = np.zeros((len(sizes), width), kind)
+    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
+def per_batch(work: Callable[..., list], returns: DataType | str, *inputs: Column | str) -> Column:
+    """A column made by ``work``, which gets one Arrow array per input column (a
+    batch of rows) and returns a list of values of type ``returns``.
 
     The function is marked non-deterministic so that Spark runs it once per
     row, also where several of its fields are used or filtered on."""
-    kind = returns if isinstance(returns, DataType) else StructType.fromDDL(returns)
+    kind = returns if isinstance(returns, DataType) else DataType.fromDDL(returns)
     arrow = to_arrow_type(kind)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(work(*(c.to_pylist() for c in columns)), arrow)
+        return pa.array(work(*columns), arrow)
 
     over_batch.__annotations__ = {"columns": pa.Array, "return": pa.Array}
     return F.arrow_udf(over_batch, kind).asNondeterministic()(*inputs)
+
+
+def per_row(work: Callable[..., list], returns: DataType | str, *inputs: Column | str) -> Column:
+    """The same for ``work`` that gets one Python list per input column."""
+    return per_batch(lambda *columns: work(*(c.to_pylist() for c in columns)), returns, *inputs)

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.llm.hard_negatives import CoverTree, hard_negatives, whole_vector
+from starhouse.llm.hard_negatives import CoverTree, hard_negatives
+from starhouse.llm.tables import whole_vector
 
 
 def expected(rows, is_anchor, positives=5, negatives=10, low=30, high=90):
