@@ -31,7 +31,7 @@ FOUND = "anchor long, positive long, positive_score long, found long, score long
 class CoverTree:
     """An index over the rows of ``points``, which hold whole numbers."""
 
-    def __init__(self, points: np.ndarray, leaf: int = 64, children: int = 16):
+    def __init__(self, points: np.ndarray, leaf: int = 512, children: int = 16):
         squares = np.einsum("ij,ij->i", points, points)
         self.full = float(squares.max(initial=1))  # the squared length that all lifted rows have
         lifted = np.c_[points, np.sqrt(self.full - squares)]

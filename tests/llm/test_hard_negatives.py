@@ -38,7 +38,7 @@ def test_same_as_scoring_all_pairs(spark, block, part):
 
 def test_bounds_hold_and_far_nodes_are_skipped():
     rows = np.array([r[2] for r in made_up_rows(3000)[:3000]], float)
-    tree = CoverTree(rows)
+    tree = CoverTree(rows, leaf=64)
     query = rows[7]
     least, most = tree.bounds(query)
     for node, (begin, end) in enumerate(tree.rows):
