@@ -10,20 +10,20 @@ NOT (ends_with(file_path, '_resent.csv') AND EXISTS (
   SELECT 1 FROM landing_lines o WHERE o.file_path = regexp_replace(file_path, '_resent\\.csv$', '.csv')))
 """
 
-_LANDED_SALES = (
+LANDED_SALES_SQL = (
     f"SELECT * EXCLUDE (file_path, line_no) FROM ({ingest_sql('crm_sales_details')}) s "
     f"WHERE {_NO_RESENT_COPY.replace('file_path', 's.file_path').replace('o.s.file_path', 'o.file_path')}"
 )
 
 APPEND_LANDED_SALES_SQL = silver_sql.SILVER_SALES_SQL.replace(
     "FROM crm_sales_details",
-    f"FROM (SELECT * FROM crm_sales_details UNION ALL {_LANDED_SALES}) crm_sales_details")
+    f"FROM (SELECT * FROM crm_sales_details UNION ALL {LANDED_SALES_SQL}) crm_sales_details")
 
-_LANDED_PRODUCTS = f"SELECT DISTINCT * EXCLUDE (file_path, line_no) FROM ({ingest_sql('crm_prd_info')}) p"
+LANDED_PRODUCTS_SQL = f"SELECT DISTINCT * EXCLUDE (file_path, line_no) FROM ({ingest_sql('crm_prd_info')}) p"
 
 MERGE_PRODUCT_VERSIONS_SQL = silver_sql.SILVER_PRODUCTS_SQL.replace(
     "FROM crm_prd_info",
-    f"FROM (SELECT * FROM crm_prd_info UNION ALL ({_LANDED_PRODUCTS} EXCEPT SELECT * FROM crm_prd_info))"
+    f"FROM (SELECT * FROM crm_prd_info UNION ALL ({LANDED_PRODUCTS_SQL} EXCEPT SELECT * FROM crm_prd_info))"
     " crm_prd_info")
 
 _LANDED_CUSTOMERS = f"SELECT * EXCLUDE (file_path, line_no) FROM ({ingest_sql('crm_cust_info')}) c"

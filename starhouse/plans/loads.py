@@ -15,6 +15,7 @@ import hashlib
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from starhouse.sources.landing import (
     rejected_rows,
     without_resent_copies,
 )
-from starhouse.sources.shared import shared_dir
+from starhouse.sources.shared import scratch_path, shared_dir
 from starhouse.sources.tables import read_raw
 from starhouse.sources.warehouse import Commit, Warehouse, new_run_id
 
@@ -41,7 +42,7 @@ REFRESH_CHECKS = (
     "check_sales_date_order", "check_birthdate_range", "check_raw_due_dates", "check_customer_key_unique",
     "check_product_key_unique", "check_referential_integrity",
 )
-QUARANTINE_TABLE = "landing_quarantine"
+QUARANTINE_TABLE = "rejected_lines"
 LINES_TABLE = "landing_lines"
 
 
@@ -52,7 +53,7 @@ class LoadError(RuntimeError):
 
 # Version of the stored layout (tables, logs, stream state).  A change that
 # old stored data cannot follow raises it, so such data is never read.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
@@ -114,12 +115,13 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     loaded = [r for _, r, _, exc in results if exc is None]
     rejects = [bad for _, _, bad, exc in results if exc is None]
     failures = [(table, exc) for table, _, _, exc in results if exc is not None]
+    if failures and ("bronze", QUARANTINE_TABLE) in wh.current():
+        # a failed table keeps its rows, so its rejected lines stay with them
+        kept = [SOURCES[table].folder for table, _ in failures]
+        rejects.append(wh.read("bronze", QUARANTINE_TABLE).where(F.col("source").isin(kept)))
     rejected = {}
     if rejects:
-        quarantined = rejects[0]
-        for r in rejects[1:]:
-            quarantined = quarantined.unionByName(r)
-        _timed_write(wh, run_id, "bronze", QUARANTINE_TABLE, lambda: quarantined)
+        _timed_write(wh, run_id, "bronze", QUARANTINE_TABLE, lambda: reduce(DataFrame.unionByName, rejects))
         rejected = dict(wh.read("bronze", QUARANTINE_TABLE).groupBy("source").count().collect())
     report = [(table, files, rows, rejected.get(SOURCES[table].folder, 0)) for table, files, rows in loaded]
     # Rejected lines per source, next to the bronze rows of the same run.
@@ -129,15 +131,16 @@ def load_bronze_into(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     return _report(spark, report, "table_name string, files bigint, rows_loaded bigint, rows_rejected bigint")
 
 
-def load_bronze_files_into(wh: Warehouse, path: str, run_id: str | None = None) -> DataFrame:
+def load_bronze_files_into(wh: Warehouse, path: str, run_id: str | None = None, resent_again: bool = False) -> DataFrame:
     """Replace the bronze tables with the CSV extract files under ``path``
     (``<system>/<source>/<name>.csv``).  The files are read once: their lines
     are stored as a bronze table of their own, which the six sources are parsed
-    from.  A file that was delivered twice counts once.  Returns the report of
-    :func:`load_bronze_into`."""
+    from.  A file that was delivered twice counts once, or twice with
+    ``resent_again``.  Returns the report of :func:`load_bronze_into`."""
     run_id = run_id or new_run_id()
     _timed_write(wh, run_id, "bronze", LINES_TABLE, lambda: read_landed_files(wh.spark, path))
-    return load_bronze_into(wh, without_resent_copies(wh.read("bronze", LINES_TABLE)), run_id)
+    lines = wh.read("bronze", LINES_TABLE)
+    return load_bronze_into(wh, lines if resent_again else without_resent_copies(lines), run_id)
 
 
 def stored_bronze(wh: Warehouse) -> dict[str, DataFrame]:
@@ -301,6 +304,34 @@ def resume(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF)
     return refresh(wh, raw, as_of, reuse)
 
 
+TABLE_COUNTS = "layer string, table_name string, row_count bigint"
+
+
+def star_from_files(wh: Warehouse, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Build a whole warehouse from the CSV extract files under ``path``: bronze
+    from the files, silver from the stored bronze tables, gold from the stored
+    silver tables.  Every file counts, resent ones too.  Returns layer, table_name
+    and row_count of the 16 tables; a second run replaces them."""
+    run_id = new_run_id()
+    wh.create_layers()
+    load_bronze_files_into(wh, path, run_id, resent_again=True)
+    load_silver_into(wh, stored_bronze(wh), as_of, run_id)
+    load_gold_into(wh, run_id)
+    return _report(wh.spark, [(layer, name, commit.rows) for (layer, name), commit in sorted(wh.current().items())
+                              if name != LINES_TABLE], TABLE_COUNTS)
+
+
+def stored_versions(wh: Warehouse) -> DataFrame:
+    """The stored versions of the silver and gold tables: layer, table_name, as_of
+    (that of the refresh that wrote it) and row_count, counted from the files."""
+    runs = wh.audit_log().where((F.col("layer") == "run") & (F.col("status") == "started")).select("run_id", "error").collect()
+    as_of = {r.run_id: r.error.removeprefix("as_of=") for r in runs}
+    rows = [(layer, name, as_of.get(commit.run_id), wh.read_commit(commit).count())
+            for (layer, name), commits in sorted(wh.versions().items()) if layer != "bronze" for commit in commits]
+    return _report(wh.spark, rows, "layer string, table_name string, as_of string, row_count bigint").withColumn(
+        "as_of", F.col("as_of").cast("timestamp_ntz"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -347,6 +378,17 @@ def warehouse_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     return refresh(warehouse_for(spark, folder), _raw(spark, folder), as_of)
 
 
+def purge_replaced_versions(spark: SparkSession, folder: str, keep: int = 1) -> DataFrame:
+    """Refresh a new warehouse on two days in a row, free the versions that the
+    second refresh replaced, except for the ``keep`` newest of each table, and
+    return what is still stored."""
+    wh = Warehouse(spark, scratch_path(spark, "refreshed-warehouse"))
+    for as_of in ("2026-01-01 00:00:00", "2026-01-02 00:00:00"):
+        refresh(wh, _raw(spark, folder), as_of)
+    wh.purge(keep)
+    return stored_versions(wh)
+
+
 def resume_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Finish a stopped refresh of ``folder``'s warehouse (or run one)."""
     return resume(warehouse_for(spark, folder), _raw(spark, folder), as_of)

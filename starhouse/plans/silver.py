@@ -110,7 +110,7 @@ def clean_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[s
     )
 
 
-def clean_demographics(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_demographics(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """ERP demographics: the 'NAS' prefix removed once, future birthdates
     nulled (the column stays text) and gender spelled out."""
     bdate = F.col("cst_bdate")
@@ -121,23 +121,25 @@ def clean_demographics(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         .alias("cst_bdate"),
         map_erp_gender("cst_gen").alias("cst_gen"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *passthrough,
     )
 
 
-def clean_locations(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_locations(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """ERP locations: separators removed from the customer number and
     countries standardised."""
     return raw.select(
         remove_all("loc_cid", "-").alias("loc_cid"),
         map_country("loc_cntry").alias("loc_cntry"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *passthrough,
     )
 
 
-def copy_categories(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def copy_categories(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """ERP categories, copied unchanged."""
     return raw.select("px_id", "px_cat", "px_subcat", "px_maintenance",
-                      as_of_timestamp(as_of).alias("dwh_create_date"))
+                      as_of_timestamp(as_of).alias("dwh_create_date"), *passthrough)
 
 
 CLEANERS = {

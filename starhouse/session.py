@@ -19,6 +19,7 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",  # frees checkpoints of finished jobs
 }
 
 
@@ -35,3 +36,13 @@ def configure(builder: SparkSession.Builder, checkpoint_dir: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder
+
+
+def start(builder: SparkSession.Builder, warehouse: str) -> SparkSession:
+    """A session in which the stored tables of the warehouse folder ``warehouse``
+    can be queried by name, such as ``gold.fact_sales``, from the start."""
+    from starhouse.sources.warehouse import Warehouse
+
+    spark = builder.getOrCreate()
+    Warehouse(spark, warehouse).attach()
+    return spark

@@ -2,6 +2,8 @@
 failures that keep old content, and resuming a stopped refresh."""
 
 import os
+import subprocess
+import sys
 import tempfile
 from collections import Counter
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.plans import checks, gold, loads
 from starhouse.plans.silver import SILVER_TABLES, silver_table
 from starhouse.sources.landing import SOURCES, ingest, quarantine, read_landed_files
-from starhouse.sources.tables import read_raw
+from starhouse.sources.tables import LANDING_SCHEMA, read_raw
 from starhouse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
@@ -221,3 +223,72 @@ def test_last_commit_wins_over_last_start(spark):
 
     wh.write("silver", "overlap", spark.range(5), "older", before_commit=newer_run)
     assert Warehouse(spark, wh.root).read("silver", "overlap").count() == 5
+
+
+def small_raw(spark):
+    return {n: read_raw(spark, data_dir(FOLDER), n).limit(20) for n in SILVER_TABLES}
+
+
+def folders_on_disk(wh):
+    return {f"{layer}/{name}/{v}" for layer in ("silver", "gold") for name in os.listdir(f"{wh.root}/{layer}")
+            for v in os.listdir(f"{wh.root}/{layer}/{name}")}
+
+
+def test_purge_keeps_the_newest_versions(spark):
+    wh, raw = fresh_warehouse(spark), small_raw(spark)
+    sizes = []
+    for day in (1, 2, 3):
+        loads.refresh(wh, raw, f"2026-01-0{day} 00:00:00")
+        assert wh.purge(2) == (9 if day == 3 else 0)
+        sizes.append(len(folders_on_disk(wh)))
+    assert sizes == [9, 18, 18]
+    assert {(r.layer, r.as_of.day) for r in loads.stored_versions(wh).collect()} == {
+        (layer, day) for layer in ("silver", "gold") for day in (2, 3)}
+
+    def fail(layer, name):
+        raise RuntimeError("simulated failure")
+
+    with pytest.raises(RuntimeError):  # a failed write leaves a folder behind
+        wh.write("gold", "fact_sales", spark.range(3), "failed", before_commit=fail)
+    assert wh.purge() == 10 and wh.purge() == 0 and len(folders_on_disk(wh)) == 9
+    current = {(r.layer, r.table_name): r.row_count for r in loads.stored_versions(wh).collect()}
+    assert current == {t: wh.read(*t).count() for t in current} and len(current) == 9
+    assert wh.audit_log().where("status = 'ok' and layer = 'run'").count() == 3
+    # versions written by another job stay
+    other = Warehouse(spark, wh.root)
+    other.write("gold", "fact_sales", spark.range(3), "other")
+    assert other.purge() == 0 and wh.read("gold", "fact_sales").count() == current["gold", "fact_sales"]
+
+
+def test_names_of_stored_tables_in_a_new_application(spark):
+    wh = fresh_warehouse(spark)
+    wh.write("gold", "fact_sales", spark.range(7), "run")
+    program = (
+        "import sys\n"
+        "from pyspark.sql import SparkSession\n"
+        "from starhouse.session import start\n"
+        "builder = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')\n"
+        "print('rows', start(builder, sys.argv[1]).sql('SELECT * FROM gold.fact_sales').count())\n")
+    done = subprocess.run([sys.executable, "-c", program, wh.root], capture_output=True, text=True,
+                          cwd=tempfile.mkdtemp(prefix="application-"), env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert "rows 7" in done.stdout, done.stderr[-2000:]
+
+
+def test_a_failed_source_keeps_its_rejected_lines(spark, monkeypatch):
+    wh = fresh_warehouse(spark)
+    # lines made up for this test; each file has one that is rejected
+    lines = lambda *bad: spark.createDataFrame(
+        [(f"landing/{source}/a.csv", 2, line, None) for source, line in zip(("erp/loc_a101", "erp/cust_az12"), bad)], LANDING_SCHEMA)
+    loads.load_bronze_into(wh, lines("old", "old"))
+    stage = wh.stage
+
+    def failing(layer, name, *rest):
+        if name == "erp_loc_a101":
+            raise RuntimeError("simulated failure")
+        return stage(layer, name, *rest)
+
+    monkeypatch.setattr(wh, "stage", failing)
+    with pytest.raises(loads.LoadError):
+        loads.load_bronze_into(wh, lines("new", "new"))
+    got = {(r.source, r.line) for r in wh.read("bronze", loads.QUARANTINE_TABLE).collect()}
+    assert got == {("erp/loc_a101", "old"), ("erp/cust_az12", "new")}
