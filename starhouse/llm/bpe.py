@@ -1,8 +1,7 @@
 """Byte-pair encoding and decoding of whole texts, exact and in batches.
 
-A text is cut at spaces into chunks, and each worker remembers the ids of the
-chunks it met.  A new chunk is split into words by the vocabulary's pattern.
-Frequent words come from a lexicon: a minimal acyclic automaton (shared
+Texts are split into words about a megabyte at a time, and each worker remembers
+the ids of the words it met.  Among new words, frequent ones come from a lexicon: a minimal acyclic automaton (shared
 prefixes and suffixes) whose arcs carry numbers that add up to a word's place
 in a table of id sequences.  It is compiled once, shipped as a file and
 memory-mapped, so the workers of a machine share one copy.  All other words are
@@ -40,9 +39,10 @@ BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 UNUSUAL = regex.compile(r"[^\n -~À-ÖØ-öø-įı-ȳ]|[ \n]{3}|[ \n]{2}\Z")
 USUAL_BYTES = bytes([10, *range(32, 127), *range(128, 192), *range(195, 201)])
 NONE = np.int32(1 << 30)
+BASE = 0x9E3779B97F4A7C15  # of the hashes of words
 # kinds of bytes in usual text: all its characters beyond ASCII are letters
 LETTER, DIGIT, SIGN, SPACE = range(4)
-KINDS = np.array([SPACE if b in b" \n" else DIGIT if 48 <= b < 58 else LETTER if b > 127 or chr(b).isalpha() else SIGN
+KINDS = np.array([SPACE if b in b"\0 \n" else DIGIT if 48 <= b < 58 else LETTER if b > 127 or chr(b).isalpha() else SIGN
                   for b in range(256)], np.uint8)
 
 
@@ -270,10 +270,10 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None, remember: int = 1_000_000):
         self.vocabulary, self.lexicon, self.remember = vocabulary, lexicon, remember
-        self.bare: dict[str, bytes] = {}  # chunks at the start of a line
-        self.spaced: dict[str, bytes] = {}  # chunks after a space
-        self.line_end = self.ids_of(["\n"])[0]
+        self.known: dict[bytes, bytes] = {}  # words and their ids
         self.stops = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
+        self.values = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+        self.up = self.down = np.ones(1, np.uint64)
 
     def ids_of_words(self, data: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -> list[bytes]:
         """The packed ids of groups of words; ``groups`` has the number of words
@@ -299,25 +299,68 @@ class Encoder:
         return self.ids_of_words(np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words)),
                                  np.fromiter(map(len, split), np.int64, len(split)))
 
-    def ids_of_chunks(self, chunks: list[str], before: str) -> list[bytes]:
-        """The same for chunks of usual characters without white space or
-        apostrophes, each after ``before``.  Words end where letters, digits and
-        signs meet, so all chunks are split at once."""
-        if not chunks:
+    def split_usual(self, data: np.ndarray) -> np.ndarray:
+        """Where words start in text of usual characters, in which a zero byte is
+        before every part.  Words end where letters, digits, signs and spaces meet; a
+        space starts the word after it, or is left out if the vocabulary has marks at
+        word ends instead."""
+        kind, start = KINDS[data], np.ones(len(data), bool)
+        gap = kind == SPACE
+        if self.vocabulary.lower:
+            start[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)  # every digit is a word
+        else:
+            start[1:] = (kind[1:] != kind[:-1]) & (data[:-1] != 32) | gap[1:] | (data[:-1] == 10)
+        quote = np.flatnonzero(data == 39)
+        # an apostrophe that begins a word takes s, t, m, d, re, ve or ll along
+        quote = quote[(kind[quote - 1] != SIGN) & (self.vocabulary.lower | (data[quote - 1] != 32))]
+        if len(quote):
+            after = np.append(data, np.zeros(2, np.uint8))
+            one, two = after[quote + 1], after[quote + 2]
+            short = np.isin(one, np.frombuffer(b"stmd", np.uint8))
+            long = (two == ord("e")) & ((one == ord("r")) | (one == ord("v"))) | (one == ord("l")) & (two == ord("l"))
+            start[quote[short | long] + 1] = False
+            end = np.r_[quote[short] + 2, quote[long] + 3]
+            start[end[end < len(data)]] = True
+        return np.flatnonzero(start & ~gap if self.vocabulary.lower else start)
+
+    def ids_of_usual(self, parts: list[str]) -> list[bytes]:
+        """The packed ids of texts of usual characters.  Equal words are found by
+        their hashes, and compared."""
+        if not parts:
             return []
-        text = "".join([f"\n{before}{c}" for c in chunks])
+        text = "\0" + "\0".join(parts)
         data = np.frombuffer((text.lower() if self.vocabulary.lower else text).encode(), np.uint8)
-        kind = KINDS[data]
-        start = np.r_[True, (kind[1:] != kind[:-1]) & (kind[:-1] != SPACE)]
-        if self.vocabulary.lower:
-            start |= kind == DIGIT  # every digit is a word
-        chunk = data == 10
-        start[1:] |= chunk[:-1]
-        start &= ~chunk
-        words = np.flatnonzero(start)
-        data, at = data[~chunk], np.cumsum(~chunk)[words] - 1
-        groups = np.bincount(np.cumsum(chunk)[words] - 1, minlength=len(chunks))
-        return self.ids_of_words(data, np.diff(np.r_[at, len(data)]), groups)
+        part = np.flatnonzero(data == 0)
+        begin = self.split_usual(data)
+        if self.vocabulary.lower:  # words end at the next white space or word
+            stop = np.sort(np.r_[begin, np.flatnonzero((KINDS[data[1:]] == SPACE) & (KINDS[data[:-1]] != SPACE)) + 1, len(data)])
+            end = stop[np.searchsorted(stop, begin, "right")]
+        else:
+            end = np.r_[begin[1:], len(data)]
+            begin, end = begin[data[begin] > 0], end[data[begin] > 0]
+        length = end - begin
+        if len(self.up) < len(data):
+            self.up, self.down = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), b, np.uint64)]) for b in (BASE, pow(BASE, -1, 1 << 64)))
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.down[:len(data)], out=total[1:])
+        _, first, same = np.unique((total[end] - total[begin]) * self.up[begin], return_index=True, return_inverse=True)
+        if not (np.array_equal(length[first][same], length)
+                and np.array_equal(data[places(begin, length)], data[places(begin[first][same], length)])):
+            return self.ids_of(parts)  # different words share a hash
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())]
+        if len(self.known) > self.remember:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        if new:
+            lengths = np.fromiter(map(len, new), np.int64, len(new))
+            self.known.update(zip(new, self.ids_of_words(np.frombuffer(b"".join(new), np.uint8), lengths, np.ones(len(new), np.int64))))
+        packed = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        n = sizes[same]
+        out = np.frombuffer(b"".join(packed), "<u4")[places((np.cumsum(sizes) - sizes)[same], n)].tobytes()
+        cuts = (np.r_[0, np.cumsum(n)][np.r_[np.searchsorted(begin, part), len(begin)]] * 4).tolist()
+        return [out[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as packed unsigned 32-bit integers; a missing
@@ -335,30 +378,10 @@ class Encoder:
         stops = self.vocabulary.special
         parts = [self.stops.split(t) if "<|" in t or any(s in t for s in stops if s[:2] != "<|") else [t] for t in texts]
         odd = list({p for own in parts for p in own if p not in stops and not is_usual(p)})
-        whole = dict(zip(odd, self.ids_of(odd)))
-        whole |= {s: np.array([i], "<u4").tobytes() for s, i in stops.items()}
-        lines = [[None if p in whole else [line.split(" ") for line in p.split("\n")] for p in own] for own in parts]
-        if len(self.bare) + len(self.spaced) > self.remember:
-            self.bare.clear()
-            self.spaced.clear()
-        self._learn(self.bare, {line[0] for own in lines for p in own if p for line in p}, "")
-        spaced: set[str] = set()
-        for own in lines:
-            for p in own:
-                for line in p or ():
-                    spaced.update(line)
-        self._learn(self.spaced, spaced, "" if self.vocabulary.lower else " ")
-        bare, after = self.bare, self.spaced.__getitem__
-        for own, cut in zip(parts, lines):
-            yield b"".join([whole[p] if c is None else self.line_end.join(
-                [bare[line[0]] + b"".join(map(after, line[1:])) for line in c]) for p, c in zip(own, cut)])
-
-    def _learn(self, known: dict[str, bytes], chunks: set[str], before: str) -> None:
-        new = {c for c in chunks if c not in known}  # chunks - known.keys() would go through all known ones
-        quoted = [c for c in new if "'" in c]
-        plain = list(new.difference(quoted))
-        known.update(zip(plain, self.ids_of_chunks(plain, before)))
-        known.update(zip(quoted, self.ids_of([before + c for c in quoted])))
+        whole = dict(zip(odd, self.ids_of(odd))) | {s: np.array([i], "<u4").tobytes() for s, i in stops.items()}
+        usual = iter(self.ids_of_usual([p for own in parts for p in own if p not in whole]))
+        for own in parts:
+            yield b"".join([whole[p] if p in whole else next(usual) for p in own])
 
 
 def frequent_words(docs: DataFrame, text: str, vocabulary: Vocabulary, size: int) -> list[bytes]:
@@ -405,7 +428,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, results: Callable[[Voc
     """Encode the texts of ``docs``.  Each task calls ``results(vocabulary)`` once for a
     function that gets every row (its columns but the text) with its packed ids
     and returns rows of ``schema``.  Workers remember the ids of ``remember``
-    chunks, about 200 bytes each."""
+    words, about 200 bytes each."""
     fields = to_arrow_schema(schema)
     others = [c for c in docs.columns if c != text]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tables import join_counted, per_row, read_table, stored
+from starhouse.llm.tables import join_counted, per_row, read_table, stored, unused_name
 from starhouse.operators.graph import connected_components
 
 LINK = pa.schema([("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
@@ -225,9 +225,11 @@ def one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingl
     order = F.struct(F.col("doc").isNull().alias("unknown"), "doc", "version")
     kept = stored(rows.groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)]).agg(F.min(order).alias("kept"))
                   .select("kept.doc", "kept.version"), "kept-documents")
-    own = docs.withColumn("_version", F.xxhash64(text))
-    return own.join(kept, F.col(doc).eqNullSafe(kept.doc) & (F.col("_version") == kept.version), "left_semi").dropDuplicates(
-        [doc, "_version"]).select(*docs.columns)
+    # one plain key for both steps, so that the texts are shuffled once; a missing id adds nothing to it
+    at = unused_name(docs, "at")
+    keyed = docs.withColumn(at, F.concat_ws(":", F.xxhash64(text).cast("string"), F.col(doc).cast("string")))
+    return keyed.join(kept.select(F.concat_ws(":", F.col("version").cast("string"), F.col("doc").cast("string")).alias(at)),
+                      at, "left_semi").dropDuplicates([at]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
