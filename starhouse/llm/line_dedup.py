@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tables import join_counted, per_row, read_table, stored
+from starhouse.llm.tables import join_counted, per_row, read_table, stored, unused_name
 
 PIECE = 1 << 16  # bytes of a filter that are merged together
 
@@ -131,7 +131,9 @@ def drop_repeated_lines(docs: DataFrame, path: str = "doc_id", text: str = "text
         F.count_distinct(holder).alias("n"), F.max("doc").alias("keeper"), F.count("*").alias("rows")).where(
         F.col("n") >= min_docs).select("key", "keeper", "rows"), "common-lines")
     drops = stored(join_counted(found, common, "key", "rows").where(~F.col("doc").eqNullSafe(F.col("keeper")))
-                   .groupBy("doc").agg(F.collect_set("key").alias("_drop")), "dropped-lines").withColumnRenamed("doc", "_doc")
+                   .groupBy("doc").agg(F.collect_set("key").alias("drop")), "dropped-lines")
+    own_doc, own_drop = unused_name(docs, "doc"), unused_name(docs, "drop")
+    drops = drops.select(F.col("doc").alias(own_doc), F.col("drop").alias(own_drop))
 
     def keep(texts: list, drop: list) -> list:
         out = []
@@ -143,8 +145,8 @@ def drop_repeated_lines(docs: DataFrame, path: str = "doc_id", text: str = "text
                         "text": None if t is None else b"\n".join(left).decode()})
         return out
 
-    return docs.join(drops, F.col(path).eqNullSafe(F.col("_doc")), "left").withColumn(
-        "lines", per_row(keep, "n_lines long, n_dropped long, text string", F.col(text), F.col("_drop"))
+    return docs.join(drops, F.col(path).eqNullSafe(F.col(own_doc)), "left").withColumn(
+        "lines", per_row(keep, "n_lines long, n_dropped long, text string", F.col(text), F.col(own_drop))
     ).select(*docs.drop("lines").columns, "lines")
 
 

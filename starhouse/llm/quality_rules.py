@@ -2,12 +2,13 @@
 
 Every document is measured once.  Two base rules reject it outright: too few
 words, and text that mostly repeats its own word triples.  Three softer rules
-(symbols, repeated lines, word length) are noisier, so their weight depends on
+(symbols, repeated lines, word length) are noisier, so they are weighed against
 where a document comes from.  Failures are counted by host, each host's rate is
-shrunk towards the corpus with a beta prior fitted to the hosts and compared
-with the rate of all other hosts, and the resulting verdict is joined back: on a
-host with a bad record one soft failure rejects a document, elsewhere only junk
-far beyond a soft limit does.  A clean document is kept whatever its host.
+shrunk towards the corpus with a beta prior fitted to the hosts, and the record is
+joined back.  The rate gives the odds against any document of the host, and each
+soft failure raises them; a document goes once they exceed one.  On a host that
+does far worse than all others one soft failure is enough.  A document without
+failures is kept whatever its host.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tables import per_row, read_table, stored
+from starhouse.llm.tables import per_row, read_table, stored, unused_name
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_lines long")
+JUNK_WEIGHT = 4  # in log odds, in which a soft failure counts 1: text far beyond a soft limit
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
 
@@ -91,12 +93,14 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", m
                                                      soft.alias("soft_failures"), junk.alias("_junk")))
     failed = (q.base_failed | (q.soft_failures > 0)).cast("long")
     by_host = judged.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("docs"), F.sum(failed).alias("failed"))
+    own_host, own_record = unused_name(docs, "host"), unused_name(docs, "record")
     # a row per host, written so that the join knows its size and small tables are broadcast
     records = stored(host_records(by_host, max_host_rate), "host-records").select(
-        F.col("host").alias("_host"), F.struct("host_rate", "host_bad").alias("_record"))
-    record = F.col("_record")
-    kept = ~q.base_failed & ~q["_junk"] & ~(record.host_bad & (q.soft_failures > 0))
-    return judged.join(records, judged[host].eqNullSafe(records["_host"]), "left").withColumn(
+        F.col("host").alias(own_host), F.struct("host_rate", "host_bad").alias(own_record))
+    record = F.col(own_record)
+    odds = F.ln(record.host_rate / (1 - record.host_rate)) + q.soft_failures + F.when(q["_junk"], JUNK_WEIGHT).otherwise(0)
+    kept = ~q.base_failed & ((q.soft_failures == 0) | ~(record.host_bad | (odds > 0)))
+    return judged.join(records, judged[host].eqNullSafe(records[own_host]), "left").withColumn(
         "quality", q.dropFields("_junk").withField("host_rate", record.host_rate).withField("kept", kept)
     ).select(*docs.drop("quality").columns, "quality")
 

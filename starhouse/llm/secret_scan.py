@@ -8,6 +8,7 @@ the ledger and joins the findings back to every path that holds the blob.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -15,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starhouse.llm.tables import per_row, read_table, stored
+from starhouse.llm.tables import join_counted, per_row, read_table, stored, unused_name
 from starhouse.sources.shared import shared_dir
 
-RULES_VERSION = "2"
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"blob string, rules_version string, findings {FINDINGS}"
 
@@ -34,6 +34,8 @@ RULES = [
     ("private_key", re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY-----)(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END \1"
                                r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*[^-]*)"), 0, 32),
 ]
+#: changes with every rule, so that texts are scanned again
+RULES_VERSION = hashlib.sha256(repr([(kind, p.pattern, p.flags, *rest) for kind, p, *rest in RULES]).encode()).hexdigest()[:16]
 BASE_KINDS = ("assign", "access", "hex")
 ORDER = {kind: at for at, (kind, *_) in enumerate(RULES)}
 # a text without any of these, in lower case, has no match of the rule
@@ -80,14 +82,16 @@ def scan_versions(docs: DataFrame, path: str = "doc_id", text: str = "text", led
     (``blob``, ``rules_version``, ``findings``) to append to the ledger.  A
     missing text counts as the empty one.  A path may be missing or repeat, and
     so may a blob of the ledger."""
-    blobs = docs.withColumn("_blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    pick = blobs.groupBy("_blob").agg(F.min(path).alias("_path"))
+    blob, spans = unused_name(docs, "blob"), unused_name(docs, "spans")
+    blobs = docs.withColumn(blob, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    versions = stored(blobs.groupBy(F.col(blob).alias("blob")).agg(F.min(path).alias("_path"), F.count("*").alias("rows")), "versions")
+    pick = versions.drop("rows")
     if ledger is not None:
         known = ledger.where(F.col("rules_version") == rules_version)
-        pick = pick.join(known.select(F.col("blob").alias("_blob")), "_blob", "left_anti")
+        pick = pick.join(known.select("blob"), "blob", "left_anti")
     # written first: when few blobs are new, Spark broadcasts this list and moves no text
-    pick = stored(pick, "unseen-blobs").withColumnRenamed("_blob", "_new")
-    texts = blobs.select("_blob", F.col(path).alias("_at"), F.col(text).alias("_text"))
+    pick = stored(pick, "unseen-blobs").withColumnRenamed("blob", "_new")
+    texts = blobs.select(F.col(blob).alias("_blob"), F.col(path).alias("_at"), F.col(text).alias("_text"))
     unseen = texts.join(pick, F.col("_at").eqNullSafe(F.col("_path")) & (F.col("_blob") == F.col("_new")), "left_semi")
     scan = per_row(lambda batch: [{"findings": [dict(zip(("kind", "start", "end"), f)) for f in find_secrets(t)]}
                                   for t in batch], f"findings {FINDINGS}", F.col("_text"))["findings"]
@@ -96,11 +100,12 @@ def scan_versions(docs: DataFrame, path: str = "doc_id", text: str = "text", led
     fresh = stored(scanned.groupBy("blob").agg(F.first("findings").alias("findings")).select(
         "blob", F.lit(rules_version).alias("rules_version"), "findings"), "secret-ledger")
     everything = fresh if ledger is None else fresh.unionByName(known.select(*fresh.columns))
-    dirty = everything.where(F.size("findings") > 0).groupBy(F.col("blob").alias("_found")).agg(
-        F.first("findings").alias("_findings"))
-    joined = blobs.join(dirty, F.col("_blob") == F.col("_found"), "left")
-    findings = F.coalesce(F.col("_findings"), F.array().cast(FINDINGS))
-    return joined.withColumn("findings", findings).select(*docs.drop("findings").columns, "findings"), fresh
+    dirty = stored(everything.where(F.size("findings") > 0).groupBy("blob").agg(F.first("findings").alias(spans)).join(
+        versions.select("blob", "rows"), "blob").select(F.col("blob").alias(blob), spans, "rows"), "found-secrets")
+    rows = unused_name(blobs, "rows")
+    joined = join_counted(blobs, dirty.withColumnRenamed("rows", rows), blob, rows, "left")
+    findings = F.coalesce(F.col(spans), F.array().cast(FINDINGS))
+    return joined.drop(rows).withColumn("findings", findings).select(*docs.drop("findings").columns, "findings"), fresh
 
 
 def ledger_folder(spark: SparkSession) -> str:

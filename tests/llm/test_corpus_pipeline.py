@@ -1,5 +1,7 @@
 """The credential is made up for the test."""
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES
 
 from .odd_rows import PROSE, documents
@@ -20,3 +22,11 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
             assert 8 in texts and not {0, 5, 9} & texts.keys()
             assert texts[500].startswith("[SECRET] ")
     assert {r.doc_id for r in docs.collect()} == texts.keys()
+
+
+def test_stages_pass_columns_with_any_names_through(spark):
+    names = ["_host", "host", "record", "doc", "drop", "_version", "at", "blob", "spans", "rows", "_found"]
+    docs = documents(spark).select("doc_id", "text", "source", *(F.col("doc_id").alias(n) for n in names))
+    for _, stage in STAGES[:4]:
+        got = stage(spark, docs, "").collect()
+        assert got and all(r[n] == r.doc_id for r in got for n in names)

@@ -48,3 +48,13 @@ def test_a_host_is_held_against_the_other_hosts(spark):
     judged = judge_documents(spark.createDataFrame(rows, "source string, soft int, text string"))
     kept = Counter((r.source, r.soft) for r in judged.where("quality.kept").collect())
     assert kept == {(h, 0): 300 - 3 * n for h, n in fails.items()} | {(h, 1): 30 for h, n in fails.items() if n == 10}
+
+
+def test_the_record_of_a_host_decides_borderline_documents(spark):
+    clean = " ".join(f"text{i}" for i in range(80))
+    border = "\n".join(["extraordinarylongword otherlongwordswithoutend " * 3] * 2 + [" ".join(f"quiteoutstandinglylongword{i}" for i in range(60))])
+    for failures, kept in ((30, True), (70, False)):  # of 500 documents each
+        rows = [(host, int(i < n), border if i < n else f"{clean} {i}") for host, n in (("own", failures), ("other", 50)) for i in range(500)]
+        judged = judge_documents(spark.createDataFrame(rows, "source string, soft int, text string")).where("source = 'own'").collect()
+        assert {r.quality.soft_failures for r in judged if r.soft} == {2}
+        assert {r.quality.kept for r in judged if r.soft} == {kept} and all(r.quality.kept for r in judged if not r.soft)
