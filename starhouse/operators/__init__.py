@@ -3,7 +3,7 @@ column names, so they apply to any table with the right shape."""
 
 from starhouse.operators.history import close_intervals, current_versions, latest_per_key
 from starhouse.operators.keys import adjacent_in_key, dense_key, rank_by, running_total
-from starhouse.operators.joins import bounded_rows, broadcast_if_bounded, skew_safe_left_join
+from starhouse.operators.joins import bounded_rows, broadcast_if_bounded, skew_safe_left_join, stored_left_join
 from starhouse.operators.quality import (
     distinct_values,
     key_repeats,
@@ -31,4 +31,5 @@ __all__ = [
     "rule_counts",
     "running_total",
     "skew_safe_left_join",
+    "stored_left_join",
 ]

@@ -1,10 +1,12 @@
 """Joins that hold up when sizes and key frequencies are unknown.
 
 A side is broadcast only after its rows and bytes were added up and found
-small.  Other joins shuffle on their key and leave the physical strategy to
-adaptive execution, which knows the real sizes, broadcasts a small side and
-splits skewed partitions.  Rows without a key match nothing, so they are spread
-over all tasks instead of meeting in one.
+small.  That pays where the side is stored (:func:`stored_left_join`).  Other joins
+shuffle on their key and leave the physical strategy to adaptive execution, which
+knows the real sizes, broadcasts a small side and splits skewed partitions.  Rows
+without a key match nothing, so :func:`skew_safe_left_join` spreads them over all
+tasks instead of letting them meet in one.  A table grouped by its key, or without
+NULL keys, needs no such care: a plain join reuses the shuffle of the grouping.
 """
 
 from __future__ import annotations
@@ -66,3 +68,13 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     if extra is not None:
         on = on & extra
     return left.withColumn("_spread", spread).join(keyed, on, "left").drop("_spread", "_spread_r")
+
+
+def stored_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """:func:`skew_safe_left_join` for a ``right`` that is stored (a written table
+    or a checkpoint), whose size one cheap pass tells.  A small one is broadcast, so
+    no row of ``left`` moves; a larger one is joined by shuffle."""
+    keyed = right.where(F.col(right_key).isNotNull())
+    if bounded_rows(keyed, DEFAULT_BROADCAST_ROWS, DEFAULT_BROADCAST_BYTES):
+        return left.join(F.broadcast(keyed), F.col(left_key) == F.col(right_key), "left")
+    return skew_safe_left_join(left, keyed, left_key, right_key)

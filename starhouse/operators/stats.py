@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import skew_safe_left_join
 from starhouse.operators.keys import running_total
 
 
@@ -30,6 +29,6 @@ def lower_median(df: DataFrame, groups: Sequence[str], value: str, name: str) ->
         F.min(F.col("_run") - F.col("_n")).alias("_start"), F.sum("_n").alias("_total"))
     spans = spans.select(F.struct(*groups).alias("_g"), "_start", "_total")
     keyed = acc.withColumn("_key", F.struct(*groups))
-    joined = skew_safe_left_join(keyed, spans, "_key", "_g")
+    joined = keyed.join(spans, F.col("_key") == F.col("_g"))
     reached = joined.where((F.col("_run") - F.col("_start")) * 2 >= F.col("_total"))
     return reached.groupBy(*groups).agg(F.min(value).alias(name))

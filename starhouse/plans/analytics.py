@@ -21,7 +21,7 @@ from starhouse.operators import (
     dense_key,
     lower_median,
     running_total,
-    skew_safe_left_join,
+    stored_left_join,
 )
 from starhouse.plans.silver import clean_products, silver_table
 from starhouse.sources.tables import read_raw
@@ -187,7 +187,7 @@ def _worse_counts(per: DataFrame, value: str, worse_is_smaller: bool, name: str)
     order = F.col(value) if worse_is_smaller else -F.col(value)
     acc = running_total(counts, [order], "_upto", "_n")
     worse = acc.select(F.col(value).alias("_v"), (F.col("_upto") - F.col("_n")).alias(name))
-    return skew_safe_left_join(per, worse, value, "_v").drop("_v")
+    return per.join(worse, F.col(value) == F.col("_v"), "left").drop("_v")
 
 
 def customer_rfm_scores_from(sales: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -254,8 +254,8 @@ def price_outlier_lines_from(sales: DataFrame) -> DataFrame:
     lines = sales.withColumn("product_number", match_key("sls_prd_key")).where(
         F.col("product_number").isNotNull() & (F.col("sls_price") > 0))
     medians = lower_median(lines, ["product_number"], "sls_price", "median_price").withColumnRenamed(
-        "product_number", "_mp")
-    joined = skew_safe_left_join(lines, medians, "product_number", "_mp")
+        "product_number", "_mp").checkpoint()
+    joined = stored_left_join(lines, medians, "product_number", "_mp")
     outliers = joined.where(F.abs(F.col("sls_price") - F.col("median_price")) * 2 > F.col("median_price"))
     return outliers.select("sls_ord_num", "product_number", "sls_cust_id", "sls_price",
                            F.col("median_price").cast("int").alias("median_price"))

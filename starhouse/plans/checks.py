@@ -37,7 +37,7 @@ from starhouse.operators import (
     skew_safe_left_join,
 )
 from starhouse.plans import gold
-from starhouse.plans.silver import silver_table
+from starhouse.plans.silver import silver_table, undated_products
 from starhouse.sources.tables import RAW_SCHEMAS, read_raw
 
 # ---------------------------------------------------------------- over silver
@@ -239,7 +239,7 @@ def profile_nulls_from(raw: dict[str, DataFrame]) -> DataFrame:
 
 def check_product_id_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Silver product version ids that repeat or are missing."""
-    return product_id_repeats(silver_table(spark, folder, "crm_prd_info"))
+    return product_id_repeats(undated_products(read_raw(spark, folder, "crm_prd_info")))
 
 
 def check_category_whitespace(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +251,7 @@ def check_category_whitespace(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_product_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Silver product versions with a negative or missing cost."""
-    return negative_or_missing_cost(silver_table(spark, folder, "crm_prd_info"))
+    return negative_or_missing_cost(undated_products(read_raw(spark, folder, "crm_prd_info")))
 
 
 def profile_maintenance(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starhouse import DEFAULT_AS_OF
 from starhouse.functions import match_key, parse_iso_date
 from starhouse.functions.codes import NOT_AVAILABLE
-from starhouse.operators import broadcast_if_bounded, current_versions, dense_key, skew_safe_left_join
+from starhouse.operators import broadcast_if_bounded, current_versions, dense_key, skew_safe_left_join, stored_left_join
 from starhouse.plans.silver import CLEANERS
 from starhouse.sources.tables import read_raw
 
@@ -105,12 +105,13 @@ def dim_products_from(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def fact_sales_from(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Every cleaned order line with its customer and product keys; a line
-    with no match keeps a NULL key, a repeated natural key multiplies it."""
+    with no match keeps a NULL key, a repeated natural key multiplies it.  The
+    dimensions are stored tables or checkpoints."""
     cust = dim_customers.select(F.col("customer_id").alias("_dim_cust_id"), "customer_key")
     prod = dim_products.select(match_key("product_number").alias("_dim_prd_key"), "product_key")
     lines = sales.withColumn("_sls_prd_key", match_key("sls_prd_key"))
-    joined = skew_safe_left_join(lines, cust, "sls_cust_id", "_dim_cust_id")
-    joined = skew_safe_left_join(joined, prod, "_sls_prd_key", "_dim_prd_key")
+    joined = stored_left_join(lines, cust, "sls_cust_id", "_dim_cust_id")
+    joined = stored_left_join(joined, prod, "_sls_prd_key", "_dim_prd_key")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "customer_key",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse import DEFAULT_AS_OF
 from starhouse.functions import as_of_date, first_of_month, match_key
-from starhouse.operators import broadcast_if_bounded, current_versions, rank_by, skew_safe_left_join
+from starhouse.operators import broadcast_if_bounded, current_versions, rank_by, stored_left_join
 from starhouse.plans import gold
 from starhouse.plans.silver import silver_table
 
@@ -40,7 +40,7 @@ def customer_report(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.min("sls_order_dt").alias("first_order_date"),
         F.max("sls_order_dt").alias("last_order_date"),
     )
-    joined = skew_safe_left_join(customers, per, "cst_id", "sls_cust_id")
+    joined = customers.join(per, F.col("cst_id") == F.col("sls_cust_id"), "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
@@ -142,7 +142,7 @@ def _dim_join(agg: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> Data
     """Attach dimension attributes to per-key aggregates (left join, so a
     NULL or unknown key keeps NULL attributes)."""
     d = dim.select(F.col(key).alias("_dim_key"), *cols)
-    return skew_safe_left_join(agg, d, key, "_dim_key").drop("_dim_key")
+    return stored_left_join(agg, d, key, "_dim_key").drop("_dim_key")
 
 
 def sales_by_country_year_from(star: gold.Star) -> DataFrame:
@@ -194,7 +194,7 @@ def _customers_with_fact(star: gold.Star, group_cols: list[Column]) -> DataFrame
     agg = _fact_by(star.fact_sales.where(F.col("customer_key").isNotNull()), ["customer_key"])
     agg = agg.select(F.col("customer_key").alias("_fk"), "_lines", "_sales")
     dim = star.dim_customers
-    joined = skew_safe_left_join(dim, agg, "customer_key", "_fk")
+    joined = dim.join(agg, F.col("customer_key") == F.col("_fk"), "left")
     return joined.groupBy(*group_cols).agg(
         F.countDistinct("customer_id").alias("customers"),
         _sum0("_lines", "lines"),
@@ -268,6 +268,48 @@ def yoy_category_growth_from(star: gold.Star) -> DataFrame:
     )
 
 
+def sales_drilldown_from(star: gold.Star) -> DataFrame:
+    """Sales, orders and customers at every level of product, country and time.
+
+    Sales add up from level to level, orders and customers do not.  So each fact row
+    gives its amount, its order and its customer as rows of one kind each; equal ones
+    are merged before the 18 level combinations are formed, and again within them.
+    No group is held as a whole: only partial counts and sums move."""
+    lines = stored_left_join(star.fact_sales, star.dim_products.select(
+        F.col("product_key").alias("_pk"), "category", "subcategory"), "product_key", "_pk")
+    lines = stored_left_join(lines, star.dim_customers.select(
+        F.col("customer_key").alias("_ck"), "customer_id", "country"), "customer_key", "_ck")
+
+    def entry(kind: str, member: Column, amount: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), member.alias("member"), amount.cast("long").alias("amount"))
+
+    kinds = F.array(entry("sales", F.lit(""), F.col("sales_amount")), entry("order", F.col("order_number"), F.lit(None)),
+                    entry("customer", F.col("customer_id").cast("string"), F.lit(None)))
+    leaves = ["category", "subcategory", "country", "month"]
+    merged = lines.select("category", "subcategory", "country", first_of_month("order_date").alias("month"),
+                          F.inline(kinds)).where(F.col("member").isNotNull()).groupBy(
+        *leaves, "kind", "member").agg(F.sum("amount").alias("amount")).withColumn("year", F.trunc("month", "year"))
+
+    levels = [*leaves, "year"]
+    sets = [[*product, *country, *time, "kind", "member"]
+            for product in ([], ["category"], ["category", "subcategory"])
+            for country in ([], ["country"])
+            for time in ([], ["year"], ["month"])]
+    grouped = merged.groupingSets([[F.col(c) for c in chosen] for chosen in sets], *levels, "kind", "member").agg(
+        F.sum("amount").alias("amount"), *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels])
+
+    def level(*names: str) -> Column:
+        """The first of ``names`` that a row is grouped by."""
+        return F.coalesce(*[F.when(F.col(f"by_{n}"), F.lit(n)) for n in names], F.lit("all"))
+
+    return grouped.groupBy(
+        level("subcategory", "category").alias("product_level"), level("country").alias("customer_level"),
+        level("month", "year").alias("time_level"), "category", "subcategory", "country",
+        F.coalesce("month", "year").alias("period_start"),
+    ).agg(F.count_if(F.col("kind") == "order").alias("orders"), F.count_if(F.col("kind") == "customer").alias("customers"),
+          _sum0("amount", "sales_amount"))
+
+
 def sales_by_country_year(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Sales by customer country and order year."""
     return sales_by_country_year_from(gold.build_star(spark, folder, as_of))
@@ -311,3 +353,9 @@ def sales_pivot_country_line(spark: SparkSession, folder: str, as_of: str = DEFA
 def yoy_category_growth(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Year-over-year sales growth of each product category."""
     return yoy_category_growth_from(gold.build_star(spark, folder, as_of))
+
+
+def sales_drilldown(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sales, orders and customers at every level of product, country and time, for
+    dashboards that drill down."""
+    return sales_drilldown_from(gold.build_star(spark, folder, as_of))

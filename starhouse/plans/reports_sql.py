@@ -148,3 +148,21 @@ SELECT a.category, a.order_year, a.sales_amount, coalesce(b.sales_amount, 0)::BI
             ELSE (100.0 * (a.sales_amount - b.sales_amount) / b.sales_amount)::DOUBLE END AS growth_pct
 FROM per a LEFT JOIN per b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
 """)
+
+SALES_DRILLDOWN_SQL = gold_ctes(""",
+lines AS (
+  SELECT p.category, p.subcategory, c.country, c.customer_id, f.order_number, f.sales_amount,
+         date_trunc('year', f.order_date)::DATE AS y, date_trunc('month', f.order_date)::DATE AS m
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+       LEFT JOIN dim_customers c ON f.customer_key = c.customer_key)
+SELECT CASE WHEN grouping(subcategory) = 0 THEN 'subcategory' WHEN grouping(category) = 0 THEN 'category'
+            ELSE 'all' END AS product_level,
+       CASE WHEN grouping(country) = 0 THEN 'country' ELSE 'all' END AS customer_level,
+       CASE WHEN grouping(m) = 0 THEN 'month' WHEN grouping(y) = 0 THEN 'year' ELSE 'all' END AS time_level,
+       category, subcategory, country, coalesce(m, y) AS period_start,
+       count(DISTINCT order_number)::BIGINT AS orders, count(DISTINCT customer_id)::BIGINT AS customers,
+       coalesce(sum(sales_amount), 0)::BIGINT AS sales_amount
+FROM lines
+GROUP BY GROUPING SETS ((), (category), (category, subcategory)), GROUPING SETS ((), (country)),
+         GROUPING SETS ((), (y), (m))
+""")

@@ -9,7 +9,7 @@ except customers, which keep one record per id).  Every table carries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse import DEFAULT_AS_OF
@@ -65,6 +65,25 @@ def customer_columns(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
     )
 
 
+def _product_columns() -> list[Column]:
+    """The silver columns that follow from a raw product version alone."""
+    return [
+        F.col("prd_id"),
+        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
+        F.substr(F.col("prd_key"), F.lit(7)).alias("prd_key"),
+        F.col("prd_nm"),
+        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+    ]
+
+
+def undated_products(raw: DataFrame) -> DataFrame:
+    """Silver product versions without their end date: a pure projection, for what
+    does not ask until when a version was valid."""
+    return raw.select(*_product_columns())
+
+
 def clean_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Every product version: the raw key split into category id and product
     number, cost and line repaired, and the end date derived from the next
@@ -78,13 +97,7 @@ def clean_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF, passthrough: tupl
         tie_breakers=["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"],
     )
     return dated.select(
-        "prd_id",
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substr(F.col("prd_key"), F.lit(7)).alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        *_product_columns(),
         F.col("_derived_end").alias("prd_end_dt"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
         *passthrough,

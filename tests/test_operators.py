@@ -20,6 +20,7 @@ from starhouse.operators import (
     rule_counts,
     running_total,
     skew_safe_left_join,
+    stored_left_join,
 )
 from starhouse.operators.graph import connected_components
 
@@ -121,6 +122,22 @@ def test_salted_join_equals_plain_join(spark):
     assert bounded_rows(right, 16) and not bounded_rows(right, 15)
 
 
+def test_join_with_a_stored_table_moves_no_left_row_when_it_is_small(spark, monkeypatch):
+    from starhouse.operators import joins
+
+    left = spark.range(1000).select((F.col("id") % 7).alias("k"), "id").unionByName(
+        spark.createDataFrame([(None, -1), (None, -2)], "k long, id long"))
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "rk long, v string").checkpoint()
+    plain = bag(left.join(right, F.col("k") == F.col("rk"), "left"))
+    small = stored_left_join(left, right, "k", "rk")
+    assert bag(small) == plain
+    assert "Exchange hashpartitioning" not in small._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 2)
+    large = stored_left_join(left, right, "k", "rk")
+    assert bag(large) == plain
+    assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
+
+
 def test_connected_components_long_chain(spark):
     chain = [(f"v{i:03d}", f"v{i + 1:03d}") for i in range(60)]
     other = [("x1", "x2"), ("x3", "x2")]
