@@ -15,14 +15,20 @@ changed nothing, and the next run does the whole batch again.
 
 A delivery is applied once, also when it comes again as ``X_resent.csv`` before
 or after ``X.csv``.  The raw extract is the first batch of a store; later changes
-arrive as landed files, and a new raw extract needs a new store.  One job at a
-time may write to a table.
+arrive as landed files, and a new raw extract needs a new store.
+
+Several jobs may load into one table at the same time.  Each commit follows a certain
+version, and only one can follow it.  A job whose commit comes second deletes what it
+wrote, reads the new state and loads what is still missing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +40,7 @@ from starhouse.operators import broadcast_if_bounded, latest_per_key
 from starhouse.plans.loads import warehouse_for
 from starhouse.plans.silver import clean_customers, clean_products, clean_sales
 from starhouse.sources.landing import SOURCES, accepted_rows, parse_lines, rejected_rows
-from starhouse.sources.shared import shared_dir
+from starhouse.sources.shared import delete_own, move_to_new, scratch_path, shared_dir
 from starhouse.sources.tables import RAW_SCHEMAS, read_raw
 
 RAW_EXTRACT = "(raw extract)"
@@ -63,39 +69,68 @@ class State:
     buckets: int | None = None
 
 
+class CommitConflict(Exception):
+    """Another job committed to the table since its state was read."""
+
+
 class IncrementalStore:
-    """Stored tables and their commit log under ``root``."""
+    """Stored tables under ``root``, each with a log of one folder per commit."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         shared_dir(spark)
+        self._uncommitted: dict[int, list[str]] = {}  # folders written by each thread
 
     def state(self, name: str) -> State:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:  # nothing was committed yet
-            return State()
-        last = log.where(F.col("name") == name).orderBy(F.desc("version")).first()
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/{name}/*")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return State()  # nothing was committed yet
+        last = log.orderBy(F.desc("version")).first()
         return State(last.version, last.folders, last.buckets) if last else State()
 
     def commit(self, name: str, held: State, folders: dict[str, list[str]], buckets: int | None = None) -> State:
         """Make ``folders`` the content of ``name``; purposes not given stay as
-        in ``held``."""
+        in ``held``.  Raises :class:`CommitConflict` if ``held`` is no longer the
+        last state."""
         new = State(held.version + 1, held.folders | folders, buckets or held.buckets)
-        self.spark.createDataFrame([(name, new.version, new.folders, new.buckets, dt.datetime.now())],
-                                   COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        row = self.spark.createDataFrame([(name, new.version, new.folders, new.buckets, dt.datetime.now())], COMMIT_SCHEMA)
+        staged = f"{self.root}/_staged/{uuid.uuid4().hex}"
+        row.coalesce(1).write.parquet(staged)
+        if not move_to_new(self.spark, staged, f"{self.root}/_commits/{name}/{new.version:012d}"):
+            delete_own(self.spark, [staged])
+            raise CommitConflict(f"{name} has a version {new.version} by another job")
+        self._uncommitted.pop(threading.get_ident(), None)
         return new
 
+    def load(self, name: str, attempt: Callable[[State], object]) -> None:
+        """Run ``attempt``, which takes the table's state and commits to it, again
+        as long as other jobs come first.  Each repetition means that another job's
+        load is complete, so the jobs do not hold each other up."""
+        while True:
+            try:
+                attempt(self.state(name))
+                return
+            except CommitConflict:
+                delete_own(self.spark, self._uncommitted.pop(threading.get_ident(), []))
+
+    def _new_folder(self, purpose: str) -> str:
+        path = f"{self.root}/{purpose}/{uuid.uuid4().hex}"
+        self._uncommitted.setdefault(threading.get_ident(), []).append(path)
+        return path
+
     def write(self, purpose: str, df: DataFrame) -> list[str]:
         """Write ``df`` to a new folder, which counts once it is committed."""
-        path = f"{self.root}/{purpose}/{uuid.uuid4().hex}"
+        path = self._new_folder(purpose)
         df.write.parquet(path)
         return [path]
 
     def write_buckets(self, purpose: str, df: DataFrame) -> list[str]:
         """As :meth:`write`, with one folder per value of ``_bucket``."""
-        path = f"{self.root}/{purpose}/{uuid.uuid4().hex}"
+        path = self._new_folder(purpose)
         df.write.partitionBy("_bucket").parquet(path)
         made = self.spark.read.schema(df.schema).parquet(path).select("_bucket").distinct().collect()
         return [f"{path}/_bucket={b}" for b, in made]
@@ -111,7 +146,7 @@ class IncrementalStore:
 
 
 def store_for(spark: SparkSession, folder: str) -> IncrementalStore:
-    return IncrementalStore(spark, f"{warehouse_for(spark, folder).root}/incremental-commits")
+    return IncrementalStore(spark, f"{warehouse_for(spark, folder).root}/incremental-versions")
 
 
 def _delivery(path: str) -> Column:
@@ -145,18 +180,31 @@ def append_landed_sales_into(store: IncrementalStore, raw_sales: DataFrame, line
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Append the cleaned lines of every sales file not yet applied; the raw
     extract is the first batch.  Returns the stored table."""
-    held = store.state(SALES)
-    if not held.version:
-        first = raw_sales.withColumn("source_file", F.lit(RAW_EXTRACT))
-        held = store.commit(SALES, held, {"data": store.write(SALES, clean_sales(first, as_of, ("source_file",)))})
-    if landed := _landed(store, SALES, held, lines):
-        parsed, folders = landed
-        rows = accepted_rows(parsed, SOURCES[SALES]).withColumnRenamed("file_path", "source_file")
-        data = store.write(SALES, clean_sales(rows, as_of, ("source_file",)))
-        store.commit(SALES, held, folders | {"data": held.folders["data"] + data})
+
+    def attempt(held: State) -> None:
+        if not held.version:
+            first = raw_sales.withColumn("source_file", F.lit(RAW_EXTRACT))
+            held = store.commit(SALES, held, {"data": store.write(SALES, clean_sales(first, as_of, ("source_file",)))})
+        if landed := _landed(store, SALES, held, lines):
+            parsed, folders = landed
+            rows = accepted_rows(parsed, SOURCES[SALES]).withColumnRenamed("file_path", "source_file")
+            data = store.write(SALES, clean_sales(rows, as_of, ("source_file",)))
+            store.commit(SALES, held, folders | {"data": held.folders["data"] + data})
+
+    store.load(SALES, attempt)
     return store.table(SALES)
 
 
+def sales_lines_per_file(store: IncrementalStore, lines: DataFrame) -> DataFrame:
+    """How many stored sales lines came from each landed sales file, 0 for a file
+    that brought none, and under NULL how many came from the raw extract."""
+    stored = store.read(store.state(SALES).folders.get("data", []), f"{SILVER_SCHEMAS[SALES]}, source_file string")
+    found = stored.select(F.nullif("source_file", F.lit(RAW_EXTRACT)).alias("file_path"), F.lit(1).alias("n"))
+    files = lines.where(F.col("file_path").startswith(SOURCES[SALES].prefix)).select("file_path")
+    named = files.unionByName(store.spark.range(1).select(F.lit(None).cast("string").alias("file_path")))
+    return found.unionByName(named.withColumn("n", F.lit(0))).groupBy("file_path").agg(F.sum("n").alias("lines"))
+
+
 # ---------------------------------------------------------------- customers
 
 
@@ -168,27 +216,33 @@ def upsert_customers_into(store: IncrementalStore, raw_customers: DataFrame, lin
     Every batch adds its cleaned records, one per id, and rewrites nothing.
     :func:`compact_customers` folds the batches together when they grow.
     """
-    held = store.state(CUSTOMERS)
-    if not held.version:
-        held = store.commit(CUSTOMERS, held, {"data": store.write(CUSTOMERS, clean_customers(raw_customers, as_of))})
-    if landed := _landed(store, CUSTOMERS, held, lines):
-        parsed, folders = landed
-        rows = accepted_rows(parsed, SOURCES[CUSTOMERS], with_position=False)
-        data = store.write(CUSTOMERS, clean_customers(rows, as_of))
-        store.commit(CUSTOMERS, held, folders | {"data": held.folders["data"] + data})
+
+    def attempt(held: State) -> None:
+        if not held.version:
+            held = store.commit(CUSTOMERS, held, {"data": store.write(CUSTOMERS, clean_customers(raw_customers, as_of))})
+        if landed := _landed(store, CUSTOMERS, held, lines):
+            parsed, folders = landed
+            rows = accepted_rows(parsed, SOURCES[CUSTOMERS], with_position=False)
+            data = store.write(CUSTOMERS, clean_customers(rows, as_of))
+            store.commit(CUSTOMERS, held, folders | {"data": held.folders["data"] + data})
+
+    store.load(CUSTOMERS, attempt)
     return current_customers(store)
 
 
-def current_customers(store: IncrementalStore) -> DataFrame:
-    """The latest record per customer over all batches."""
-    return latest_per_key(store.table(CUSTOMERS), ["cst_id"], ["cst_create_date"])
+def current_customers(store: IncrementalStore, held: State | None = None) -> DataFrame:
+    """The latest record per customer over all batches (of the state ``held``, if
+    given)."""
+    held = held or store.state(CUSTOMERS)
+    batches = store.read(held.folders.get("data", []), SILVER_SCHEMAS[CUSTOMERS])
+    return latest_per_key(batches, ["cst_id"], ["cst_create_date"])
 
 
 def compact_customers(store: IncrementalStore) -> int:
     """Fold all batches into one folder with one record per id, and return its
     rows.  The old folders stay, so tables read before remain valid."""
-    data = store.write(CUSTOMERS, current_customers(store))
-    store.commit(CUSTOMERS, store.state(CUSTOMERS), {"data": data})
+    store.load(CUSTOMERS, lambda held: store.commit(
+        CUSTOMERS, held, {"data": store.write(CUSTOMERS, current_customers(store, held))}))
     return store.table(CUSTOMERS).count()
 
 
@@ -200,8 +254,12 @@ def merge_product_versions_into(store: IncrementalStore, raw_products: DataFrame
     """Add landed product versions to the stored history (a landed row equal
     to one already present is added once) and derive the silver versions of
     the buckets they touch again.  ``buckets`` counts for a new store only."""
-    held = store.state(PRODUCTS)
-    buckets = held.buckets or buckets
+    store.load(PRODUCTS, lambda held: _merge_products(store, held, raw_products, lines, as_of, held.buckets or buckets))
+    return store.table(PRODUCTS)
+
+
+def _merge_products(store: IncrementalStore, held: State, raw_products: DataFrame, lines: DataFrame, as_of: str,
+                    buckets: int) -> None:
     raw_schema = RAW_SCHEMAS[PRODUCTS]
 
     def bucketed(rows: DataFrame) -> DataFrame:
@@ -227,7 +285,6 @@ def merge_product_versions_into(store: IncrementalStore, raw_products: DataFrame
         store.commit(PRODUCTS, held, folders | {
             "history": held.folders["history"] + added,
             "data": [path for path in held.folders["data"] if not in_touched(path)] + data})
-    return store.table(PRODUCTS)
 
 
 # ---------------------------------------------------------------- jobs
@@ -250,3 +307,15 @@ def merge_product_versions(spark: SparkSession, folder: str, as_of: str = DEFAUL
     """Product history with landed versions added and validity derived again."""
     return merge_product_versions_into(store_for(spark, folder), read_raw(spark, folder, PRODUCTS),
                                        read_raw(spark, folder, "landing_lines"), as_of)
+
+
+def concurrent_sales_loads(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, jobs: int = 2) -> DataFrame:
+    """Load all landed sales files into a new store by several jobs at once, and count
+    the stored lines of each file: each is there once, whichever job was faster."""
+    store = IncrementalStore(spark, scratch_path(spark, "concurrent-loads"))
+    raw, lines = read_raw(spark, folder, SALES), read_raw(spark, folder, "landing_lines")
+    append_landed_sales_into(store, raw, lines.limit(0), as_of)
+    with ThreadPoolExecutor(max_workers=jobs) as pool:
+        # each job has a store object of its own, as in separate applications
+        list(pool.map(lambda _: append_landed_sales_into(IncrementalStore(spark, store.root), raw, lines, as_of), range(jobs)))
+    return sales_lines_per_file(store, lines)

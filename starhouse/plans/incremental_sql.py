@@ -70,3 +70,13 @@ FROM s LEFT JOIN h ON s.sls_cust_id = h.cst_id AND h.valid_from <= s.sls_order_d
 WHERE s.sls_order_dt IS NOT NULL
 GROUP BY 1, 2, 3"""
 )
+
+SALES_LINES_PER_FILE_SQL = "WITH landed AS (" + ingest_sql('crm_sales_details') + """),
+files AS (SELECT DISTINCT file_path FROM landing_lines WHERE starts_with(file_path, 'landing/crm/sales_details/')),
+accepted AS (SELECT file_path, count(*) AS n FROM landed GROUP BY file_path)
+SELECT f.file_path,
+       CASE WHEN ends_with(f.file_path, '_resent.csv') AND EXISTS (
+              SELECT 1 FROM files o WHERE o.file_path = replace(f.file_path, '_resent.csv', '.csv')) THEN 0
+            ELSE coalesce(a.n, 0) END::BIGINT AS lines
+FROM files f LEFT JOIN accepted a ON f.file_path = a.file_path
+UNION ALL SELECT NULL, count(*)::BIGINT FROM crm_sales_details"""

@@ -3,14 +3,17 @@ rows, and applying the same files again changes nothing."""
 
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.plans import incremental
+from starhouse.plans import incremental, incremental_sql
 from starhouse.plans.silver import clean_customers, clean_products, clean_sales
 from starhouse.sources.landing import SOURCES, ingest, without_resent_copies
+from starhouse.sources.shared import move_to_new
 from starhouse.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS, read_raw
+from tests.compare import assert_same, duck_connection
 from tests.conftest import data_dir
 
 FOLDER = "sf0.01"
@@ -155,3 +158,40 @@ def test_products_keep_the_number_of_buckets_they_were_stored_with(spark):
     incremental.merge_product_versions_into(s, raw, spark.createDataFrame(first, LANDING_SCHEMA), buckets=4)
     got = incremental.merge_product_versions_into(s, raw, spark.createDataFrame(first + second, LANDING_SCHEMA), buckets=64)
     assert sorted(str(r.prd_end_dt) for r in got.collect()) == ["2024-12-31", "2025-02-28", "None"]
+
+
+def test_one_of_many_jobs_moves_its_folder(spark):
+    root = tempfile.mkdtemp(prefix="starhouse-move-")
+    for n in range(8):
+        spark.range(n, n + 1).coalesce(1).write.parquet(f"{root}/own-{n}")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        won = list(pool.map(lambda n: move_to_new(spark, f"{root}/own-{n}", f"{root}/log/1"), range(8)))
+    assert sum(won) == 1
+    assert [r.id for r in spark.read.parquet(f"{root}/log/*").collect()] == [won.index(True)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_loads_at_the_same_time_keep_each_file_once(spark, folder):
+    got = incremental.concurrent_sales_loads(spark, data_dir(folder), jobs=3)
+    assert_same(got, duck_connection(data_dir(folder)), incremental_sql.SALES_LINES_PER_FILE_SQL)
+
+
+def test_a_load_that_commits_second_keeps_what_the_first_wrote(spark, monkeypatch):
+    raw = spark.createDataFrame([], RAW_SCHEMAS["crm_sales_details"])
+    one, two, three = (spark.createDataFrame(sales_file(f"batch_{n}", f"SO{n}"), LANDING_SCHEMA) for n in (1, 2, 3))
+    first, second = (s := store(spark)), incremental.IncrementalStore(spark, s.root)
+    incremental.append_landed_sales_into(first, raw, one)
+    commit, waiting = second.commit, [True]
+
+    def overtaken(name, held, folders, buckets=None):
+        if waiting.pop() if waiting else False:
+            incremental.append_landed_sales_into(first, raw, one.union(two))
+        return commit(name, held, folders, buckets)
+
+    monkeypatch.setattr(second, "commit", overtaken)
+    rows = incremental.append_landed_sales_into(second, raw, two.union(three)).select("sls_ord_num").collect()
+    assert sorted(r.sls_ord_num for r in rows) == ["SO1", "SO2", "SO3"]
+    # the rows of the first attempt are gone from the storage too
+    assert spark.read.parquet(f"{s.root}/crm_sales_details/*").count() == 3
+    applied = s.read(s.state("crm_sales_details").folders["applied"], "delivery string, file_path string")
+    assert applied.count() == applied.distinct().count() == 3
