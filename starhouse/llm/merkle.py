@@ -15,23 +15,28 @@ from pyspark.sql import functions as F
 from starhouse.llm.tables import read_table, stored
 
 
+def _joint_hash(nodes: Column) -> Column:
+    """The hash of a list of nodes, from their own.  All have 128 bits, so that no two
+    of many billions of texts share a root by chance."""
+    return F.md5(F.concat_ws("", F.transform(nodes, lambda n: n.hash)))
+
+
 def tree(text: Column, block: int = 32, section: int = 8) -> Column:
     """``root`` and ``sections`` of a text (missing: empty); each section has a
     ``hash`` and ``paragraphs`` with a ``hash`` and the hashes of its ``blocks``."""
     def paragraph(line: Column) -> Column:
         blocks = F.transform(F.regexp_extract_all(line, F.lit(f"(?s).{{1,{block}}}"), F.lit(0)), lambda b: F.xxhash64(b))
-        return F.struct(blocks.alias("blocks"))
+        return F.struct(F.md5(line).alias("hash"), blocks.alias("blocks"))
 
-    hashed = lambda node, children: F.struct(F.xxhash64(children(node)).alias("hash"), node.alias("own"))
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
-    paragraphs = F.transform(lines, lambda p: F.struct(F.xxhash64(p.blocks).alias("hash"), p.blocks.alias("blocks")))
+    hashed = lambda node: F.struct(_joint_hash(node).alias("hash"), node.alias("own"))
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
     return F.transform(F.array(paragraphs), lambda ps: F.transform(
         F.sequence(F.lit(0), F.floor((F.size(ps) - 1) / section).cast("int")),
-        lambda n: hashed(F.slice(ps, n * section + 1, section), lambda p: F.transform(p, lambda x: x.hash))))[0]
+        lambda n: hashed(F.slice(ps, n * section + 1, section))))[0]
 
 
 def root(sections: Column) -> Column:
-    return F.lower(F.lpad(F.hex(F.xxhash64(F.transform(sections, lambda s: s.hash), F.size(sections))), 16, "0"))
+    return _joint_hash(sections)
 
 
 def fingerprint(sections: Column) -> Column:
@@ -55,7 +60,7 @@ def edited_paragraphs(left: Column, right: Column, section: int = 8) -> Column:
     """The numbers (from 0) of paragraphs that differ between two trees, by
     place.  Sections with equal hashes are skipped whole."""
     def changed(n: Column) -> Column:
-        own = lambda sections: F.coalesce(F.get(sections, n).own, F.array().cast("array<struct<hash:long,blocks:array<long>>>"))
+        own = lambda sections: F.coalesce(F.get(sections, n).own, F.array().cast("array<struct<hash:string,blocks:array<long>>>"))
         a, b = own(left), own(right)
         inside = F.filter(F.sequence(F.lit(0), F.lit(section - 1)),
                           lambda i: ~F.get(a, i).hash.eqNullSafe(F.get(b, i).hash))
