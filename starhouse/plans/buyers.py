@@ -11,52 +11,59 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.plans.silver import clean_sales
+from starhouse.sources.shared import shared_dir
 from starhouse.sources.tables import read_raw
 
 FEATURES = ["past_orders", "orders_in_half_year", "orders_in_year", "days_since_last", "days_since_first"]
 
 
-def order_history(lines: DataFrame, day: dt.date) -> DataFrame:
-    """What is known of each customer on the morning of ``day``.  ``lines`` has
-    customer_id, order_number and order_date."""
+def order_histories(lines: DataFrame, days: dict[str, tuple[dt.date, dt.date]]) -> DataFrame:
+    """customer_id and, under each name in ``days``, what is known of the customer on the
+    morning of its first day, with ``ordered``: whether a line follows from then to
+    before its second day.  NULL for a customer without an earlier line.  ``lines`` has
+    customer_id, order_number and order_date, and is read once for all days."""
+    day, numbered = F.col("order_date"), F.col("order_number").isNotNull()
     # one row per order first, so that a customer with many lines is spread over tasks
-    orders = lines.where(F.col("order_date") < F.lit(day)).groupBy("customer_id", "order_number").agg(
-        F.min("order_date").alias("first"), F.max("order_date").alias("last"))
-    numbered, age = F.col("order_number").isNotNull(), F.date_diff(F.lit(day), "last")
-    return orders.groupBy("customer_id").agg(
-        F.count("order_number").alias("past_orders"), F.count_if(numbered & (age <= 182)).alias("orders_in_half_year"),
-        F.count_if(numbered & (age <= 365)).alias("orders_in_year"), F.min(age).alias("days_since_last"),
-        F.max(F.date_diff(F.lit(day), "first")).alias("days_since_first"))
+    orders = lines.groupBy("customer_id", "order_number").agg(
+        F.min(day).alias("first"),
+        *[F.max(F.when(day < F.lit(begin), day)).alias(f"{name}_last") for name, (begin, _) in days.items()],
+        *[F.max((day >= F.lit(begin)) & (day < F.lit(end))).alias(f"{name}_ordered") for name, (begin, end) in days.items()])
 
+    def known(name: str, begin: dt.date) -> list[Column]:
+        age = F.date_diff(F.lit(begin), f"{name}_last")  # NULL for an order of later lines only
+        return [F.count_if(numbered & age.isNotNull()).alias("past_orders"),
+                F.count_if(numbered & (age <= 182)).alias("orders_in_half_year"),
+                F.count_if(numbered & (age <= 365)).alias("orders_in_year"), F.min(age).alias("days_since_last"),
+                F.date_diff(F.lit(begin), F.min("first")).alias("days_since_first"), F.max(f"{name}_ordered").alias("ordered")]
 
-def with_outcome(history: DataFrame, lines: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
-    """``history`` with ``ordered``: whether the customer has a line from ``begin`` to
-    before ``end``."""
-    buyers = lines.where((F.col("order_date") >= F.lit(begin)) & (F.col("order_date") < F.lit(end))).groupBy("customer_id").agg(
-        F.lit(True).alias("ordered"))
-    return history.join(buyers, "customer_id", "left").withColumn("ordered", F.coalesce("ordered", F.lit(False)))
+    return orders.groupBy("customer_id").agg(*[
+        F.when(F.min("first") < F.lit(begin), F.struct(*known(name, begin))).alias(name) for name, (begin, _) in days.items()])
 
 
 def predict_buyers(lines: DataFrame, cutoff: dt.date, end: dt.date) -> DataFrame:
     """customer_id, past_orders, purchase_probability and ordered for each customer
     with a line before ``cutoff``; the chance is that of a line from ``cutoff`` to before
     ``end``.  With no earlier history to learn from it is 0.5 for all."""
+    shared_dir(lines.sparkSession)
     begin = cutoff - (end - cutoff)
-    scaled = VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="features")
-    vectors = lambda rows: scaled.transform(rows.withColumns({f"_{f}": F.log1p(f) for f in FEATURES}))
-    known = vectors(with_outcome(order_history(lines, begin), lines, begin, cutoff)).select(
+    histories = order_histories(lines, {"before": (begin, cutoff), "now": (cutoff, end)}).checkpoint()
+    scale = {f"_{f}": F.log1p(f) for f in FEATURES}
+    known = VectorAssembler(inputCols=list(scale), outputCol="features").transform(
+        histories.where(F.col("before").isNotNull()).select("before.*").withColumns(scale)).select(
         "features", F.col("ordered").cast("double").alias("label"))
-    now = with_outcome(order_history(lines, cutoff), lines, cutoff, end)
-    if known.isEmpty():
-        return now.select("customer_id", "past_orders", F.lit(0.5).alias("purchase_probability"), "ordered")
-    model = LogisticRegression(maxIter=50, regParam=1e-4).fit(known)
-    return model.transform(vectors(now)).select(
-        "customer_id", "past_orders", vector_to_array("probability")[1].alias("purchase_probability"), "ordered")
+    chance = F.lit(0.5)
+    if not known.isEmpty():
+        model = LogisticRegression(maxIter=50, regParam=1e-4).fit(known)
+        # as an expression, so that the rows returned do not depend on the fitted object
+        margin = sum((F.lit(float(weight)) * value for weight, value in zip(model.coefficients, scale.values())),
+                     F.lit(float(model.intercept)))
+        chance = 1 / (1 + F.exp(-margin))
+    return histories.where(F.col("now").isNotNull()).select("customer_id", "now.*").select(
+        "customer_id", "past_orders", chance.alias("purchase_probability"), "ordered")
 
 
 def next_half_year_buyers(spark: SparkSession, folder: str, cutoff: str = "2025-07-01", end: str = "2026-01-01") -> DataFrame:

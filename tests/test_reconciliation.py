@@ -47,3 +47,8 @@ def test_later_lines_change_no_probability(spark):
     assert got == pytest.approx(chances(lines.where(F.col("order_date") < F.lit(cutoff))))
     new = buyers.predict_buyers(lines.where("customer_id = 99"), cutoff, end).collect()
     assert [tuple(r) for r in new] == [(99, 0, 0.5, False)]
+
+
+def test_predictions_do_not_carry_the_fitted_model(spark):
+    plan = buyers.next_half_year_buyers(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "UDF" not in plan
