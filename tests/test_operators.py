@@ -181,3 +181,14 @@ def test_adjacent_in_key_matches_lead_and_lag(spark):
         got = adjacent_in_key(df, ["k"], ["v", "i"], "i", "n", which=which, buckets=7)
         ref = df.withColumn("n", fn("i").over(w))
         assert bag(got.select("k", "i", "v", "n")) == bag(ref.select("k", "i", "v", "n"))
+
+
+def test_drill_down_orders_cover_every_level(spark):
+    from itertools import product
+
+    from starhouse.plans import reports
+
+    beginnings = {frozenset(order[:size]) for order in reports.DRILL_ORDERS for size in range(6)}
+    levels = {frozenset(sum(columns, ())) for columns in product(
+        reports.PRODUCT_LEVELS.values(), reports.CUSTOMER_LEVELS.values(), reports.TIME_LEVELS.values())}
+    assert levels <= beginnings and len(levels) == 18
