@@ -52,3 +52,16 @@ def test_later_lines_change_no_probability(spark):
 def test_predictions_do_not_carry_the_fitted_model(spark):
     plan = buyers.next_half_year_buyers(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert "UDF" not in plan
+
+
+def test_predictions_read_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=30 * i) for i in range(20)]
+
+    def line(number):
+        read.add(1)
+        return number % 7, f"S{number}", days[number % len(days)]
+
+    lines = spark.createDataFrame(spark.sparkContext.range(100).map(line), "customer_id long, order_number string, order_date date")
+    assert len(buyers.predict_buyers(lines, dt.date(2025, 1, 1), dt.date(2025, 7, 1)).collect()) == 7
+    assert read.value == 100
