@@ -103,3 +103,14 @@ def test_latest_customers_keep_newer_record_when_older_arrives_later(spark):
     got = jobs.stream_latest_customers(spark, folder)
     expected = clean_customers(raw)
     assert bag(got.select("cst_id", "cst_create_date")) == bag(expected.select("cst_id", "cst_create_date"))
+
+
+def test_small_files_share_a_batch(spark):
+    import os
+
+    raw = read_raw(spark, data_dir(FOLDER), "crm_sales_details")
+    folder = tempfile.mkdtemp(prefix="starhouse-small-")
+    raw.repartition(6).write.parquet(f"{folder}/crm_sales_details.parquet")
+    assert bag(jobs.stream_monthly_sales(spark, folder)) == bag(monthly(raw))
+    out, _ = jobs._paths(spark, folder, "monthly_sales")
+    assert len([v for v in os.listdir(out) if v.startswith("v=")]) == 1
