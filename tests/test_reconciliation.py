@@ -50,8 +50,10 @@ def test_later_lines_change_no_probability(spark):
 
 
 def test_predictions_do_not_carry_the_fitted_model(spark):
-    plan = buyers.next_half_year_buyers(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
-    assert "UDF" not in plan
+    lines = spark.createDataFrame([(c, f"S{c}-{i}", dt.date(2024, 1, 1) + dt.timedelta(days=60 * i)) for c in range(9) for i in range(c + 1)],
+                                  "customer_id long, order_number string, order_date date")
+    rows = buyers.predict_buyers(lines, dt.date(2025, 1, 1), dt.date(2025, 7, 1))
+    assert rows.count() == 9 and "UDF" not in rows._jdf.queryExecution().toString()
 
 
 def test_predictions_read_the_lines_once(spark):

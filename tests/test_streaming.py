@@ -11,7 +11,7 @@ from starhouse.operators import rule_counts
 from starhouse.plans.checks import sales_rules
 from starhouse.plans.silver import clean_customers, clean_sales
 from starhouse.sources.landing import ingest
-from starhouse.sources.tables import read_raw
+from starhouse.sources.tables import RAW_SCHEMAS, read_raw
 from starhouse.streaming import jobs
 from tests.conftest import data_dir
 
@@ -106,11 +106,10 @@ def test_latest_customers_keep_newer_record_when_older_arrives_later(spark):
 
 
 def test_small_files_share_a_batch(spark):
-    import os
-
-    raw = read_raw(spark, data_dir(FOLDER), "crm_sales_details")
+    raw = spark.createDataFrame([(f"SO{i}", "BK-1", i, 20240101 + i % 28, 20240201, 20240301, 10, 1, 10) for i in range(60)],
+                                RAW_SCHEMAS["crm_sales_details"])
     folder = tempfile.mkdtemp(prefix="starhouse-small-")
     raw.repartition(6).write.parquet(f"{folder}/crm_sales_details.parquet")
     assert bag(jobs.stream_monthly_sales(spark, folder)) == bag(monthly(raw))
     out, _ = jobs._paths(spark, folder, "monthly_sales")
-    assert len([v for v in os.listdir(out) if v.startswith("v=")]) == 1
+    assert spark.read.parquet(out).select("v").distinct().count() == 1
