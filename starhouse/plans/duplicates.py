@@ -26,10 +26,11 @@ def names_one_edit_apart(names: DataFrame) -> DataFrame:
         i.alias("at"), F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size))).alias("form")))
     forms = distinct.where(size > 0).select("name", F.inline(shorter))
     others = forms.withColumnRenamed("name", "other")
-    replaced = forms.join(others, ["form", "at"]).select("name", "other")
+    # every name meets itself under each of its forms, so it is left out before anything is compared
+    replaced = forms.join(others, ["form", "at"]).where(F.col("name") != F.col("other")).select("name", "other")
     removed = distinct.select(F.col("name").alias("other"), F.xxhash64("name").alias("form")).join(forms, "form").select("name", "other")
     met = replaced.unionByName(removed).unionByName(removed.select(F.col("other").alias("name"), F.col("name").alias("other")))
-    return met.distinct().where(F.levenshtein("name", "other") == 1)
+    return met.distinct().where(F.levenshtein("name", "other", 1) == 1)  # gives up after one edit
 
 
 def probable_duplicates(customers: DataFrame, demographics: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Probable duplicate customers against a comparison of every pair."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -29,6 +30,15 @@ def test_names_that_one_character_tells_apart(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_a_long_name_is_not_compared_with_itself(spark):
+    long = "".join(random.Random(7).choices("abcdefgh", k=4000))
+    df = spark.createDataFrame([(long,), (long[:-1],), ("b",), ("c",)], "name string")
+    began = time.monotonic()
+    got = {tuple(r) for r in names_one_edit_apart(df).collect()}
+    assert got == {(long, long[:-1]), (long[:-1], long), ("b", "c"), ("c", "b")}
+    assert time.monotonic() - began < 30  # comparing each of its 4,000 forms in full takes minutes
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_pair_of_customers(spark, folder):
     folder = data_dir(folder)
