@@ -14,7 +14,7 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse import DEFAULT_AS_OF
@@ -31,18 +31,27 @@ DIMENSIONS = {
 }
 
 
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """128 bits that tell rows apart, as two columns.  The hashes skip NULLs, so which
+    columns are NULL is hashed too."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return [F.xxhash64(nulls, *columns).alias("_one"), F.xxhash64(*reversed(columns), nulls).alias("_two")]
+
+
 def count_changes(old: DataFrame, new: DataFrame) -> tuple[int, int, int, int]:
     """Rows of ``old``, rows only there, rows only in ``new``, rows of ``new``.
 
     Rows are equal if all columns are, NULL to NULL.  Copies count: of 3 old and 1 new
-    ones, 2 are removed.  Equal rows are added up before they move, so a row that is
-    repeated very often costs no more than others."""
-    both = old.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
-        new.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
-    copies = both.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    more = F.col("_new") - F.col("_old")
-    return tuple(copies.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in (
-        F.col("_old"), F.greatest(-more, F.lit(0)), F.greatest(more, F.lit(0)), F.col("_new"))]).first())
+    ones, 2 are removed.  Only fingerprints of the rows move, and equal ones are added up
+    before that, so a row that is repeated very often costs no more than others."""
+    prints = _fingerprint(old.columns)
+    both = old.select(*prints, F.lit(-1).alias("_more")).unionByName(new.select(*prints, F.lit(1).alias("_more")))
+    more = F.col("_more")
+    changes = both.groupBy("_one", "_two").agg(F.sum(more).alias("_more")).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)) for n in (F.greatest(-more, F.lit(0)), F.greatest(more, F.lit(0)))])
+    removed, added = changes.first()
+    before = old.count()
+    return before, removed, added, before - removed + added
 
 
 def take_in_extracts(wh: Warehouse, extracts: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF,
@@ -67,15 +76,22 @@ def take_in_extracts(wh: Warehouse, extracts: dict[str, DataFrame], as_of: str =
     def now(layer: str, name: str) -> DataFrame:
         return wh.read_commit(staged.get((layer, name)) or before[layer, name])
 
-    def compare(table: str) -> tuple[int, int, int, int]:
-        held = before.get(("bronze", table))
-        return count_changes(wh.read_commit(held) if held else extracts[table].limit(0), extracts[table])
+    def take_in(table: str) -> tuple[int, int, int, int]:
+        """Store the extract, which reads it once, and keep it if it differs."""
+        held, new = before.get(("bronze", table)), wh.stage("bronze", table, extracts[table], run_id)
+        counts = count_changes(wh.read_commit(held), wh.read_commit(new)) if held else (0, 0, new.rows, new.rows)
+        if counts[1] or counts[2] or ("silver", table) not in before:
+            staged["bronze", table] = new
+            if hook:
+                hook("bronze", table)
+            stage("silver", table, CLEANERS[table](wh.read_commit(new), as_of))
+        else:
+            wh.discard(new)
+        return counts
 
     with ThreadPoolExecutor(max_workers=len(CLEANERS)) as pool:  # the sources are independent
-        changes = dict(zip(CLEANERS, pool.map(compare, CLEANERS)))
-        changed = [table for table, (_, removed, added, _) in changes.items()
-                   if removed or added or ("silver", table) not in before]
-        list(pool.map(lambda table: stage("silver", table, CLEANERS[table](stage("bronze", table, extracts[table]), as_of)), changed))
+        changes = dict(zip(CLEANERS, pool.map(take_in, CLEANERS)))
+    changed = {name for layer, name in staged if layer == "silver"}
     for name, (build, sources) in DIMENSIONS.items():
         if not set(sources).isdisjoint(changed) or ("gold", name) not in before:
             stage("gold", name, build(*[now("silver", table) for table in sources]))

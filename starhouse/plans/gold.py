@@ -109,9 +109,10 @@ def fact_sales_from(sales: DataFrame, dim_customers: DataFrame, dim_products: Da
     dimensions are stored tables or checkpoints."""
     cust = dim_customers.select(F.col("customer_id").alias("_dim_cust_id"), "customer_key")
     prod = dim_products.select(match_key("product_number").alias("_dim_prd_key"), "product_key")
-    lines = sales.withColumn("_sls_prd_key", match_key("sls_prd_key"))
-    joined = stored_left_join(lines, cust, "sls_cust_id", "_dim_cust_id")
-    joined = stored_left_join(joined, prod, "_sls_prd_key", "_dim_prd_key")
+    # products first: there are fewer, and a short key replaces their numbers before lines move to their customers
+    lines = sales.withColumn("_sls_prd_key", match_key("sls_prd_key")).drop("sls_prd_key", "dwh_create_date")
+    joined = stored_left_join(lines, prod, "_sls_prd_key", "_dim_prd_key").drop("_sls_prd_key", "_dim_prd_key")
+    joined = stored_left_join(joined, cust, "sls_cust_id", "_dim_cust_id")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "customer_key",

@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starhouse.sources.shared import delete_own
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -178,6 +180,13 @@ class Warehouse:
         return Commit(layer, name, version, (*(onto.paths if onto else ()), path), rows + (onto.rows if onto else 0),
                       onto.schema_json if onto else df.schema.json(), run_id)
 
+    def discard(self, commit: Commit) -> None:
+        """Delete what :meth:`stage` wrote for a version that will not be published."""
+        path = commit.paths[-1]
+        if path in self._made:
+            delete_own(self.spark, [path])
+            self._made.discard(path)
+
     def publish(self, commits: Iterable[Commit]) -> None:
         """Make staged versions current, all at once: their rows reach the commit
         log in one file."""

@@ -1,5 +1,6 @@
 """New full extracts: the warehouse ends as after a full load of them."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -36,6 +37,29 @@ def test_copies_and_nulls_are_compared_one_by_one(spark):
     assert count_changes(old.limit(0), new.limit(0)) == (0, 0, 0, 0)
 
 
+def test_a_null_that_moves_to_the_next_column_is_a_change(spark):
+    old = spark.createDataFrame([(5, None, "a"), (None, None, "b")], "p int, q int, v string")
+    new = spark.createDataFrame([(None, 5, "a"), (None, None, "b")], "p int, q int, v string")
+    assert count_changes(old, new) == (2, 1, 1, 2)
+
+
+def test_an_extract_is_read_once_and_stored_only_if_it_differs(spark):
+    wh, reads = warehouse(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(value):
+        reads.add(1)
+        return value
+
+    raw = {t: read_raw(spark, data_dir("sf0.001"), t) for t in SILVER_TABLES}
+    categories = raw["erp_px_cat_g1v2"]
+    raw["erp_px_cat_g1v2"] = categories.withColumn("px_cat", seen.asNondeterministic()("px_cat")).select(*categories.columns)
+    for loads_so_far in (1, 2):
+        take_in_extracts(wh, raw)
+        assert reads.value == loads_so_far * categories.count()
+        assert len(os.listdir(f"{wh.root}/bronze/erp_px_cat_g1v2")) == 1
+
+
 def test_changed_extracts_give_the_state_of_a_full_load(spark):
     raw = {t: read_raw(spark, data_dir("sf0.001"), t) for t in SILVER_TABLES}
     # deleted customers and lines, and a new price; made up for the test
