@@ -11,6 +11,7 @@ from starhouse.operators import (
     bounded_rows,
     close_intervals,
     dense_key,
+    drop_exact_duplicates,
     exact_duplicates,
     key_repeats,
     latest_per_key,
@@ -105,6 +106,18 @@ def test_duplicates_repeats_and_rule_counts(spark):
     assert counts == {"a_null": 3, "b_is_x": 1, "all": 6}
 
 
+def test_counting_copies_holds_no_rows_before_they_move(spark):
+    df = spark.range(30000).selectExpr("if(id % 3 = 0, id, null) AS a", "if(id % 3 = 0, 'x', 'y') AS b")
+    counted = exact_duplicates(df, "n")
+    assert bag(counted) == Counter({(None, "y", 20000): 1})
+    assert drop_exact_duplicates(df).count() == 10001
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    before_the_shuffle = plan.split("== Initial Plan ==")[-1].split("Exchange")[-1]
+    assert "Range" in before_the_shuffle and "HashAggregate" not in before_the_shuffle
+    nested = spark.createDataFrame([([1], 1), ([1], 1), ([2], 1)], "a array<int>, b int")
+    assert [(r.a, r.n) for r in exact_duplicates(nested, "n").collect()] == [([1], 2)]
+
+
 def test_leading_space_rows(spark):
     df = spark.createDataFrame([(" a",), ("a ",), ("  ",), (None,), ("a",)], "s string")
     assert [r.s for r in leading_space_rows(df, ["s"]).collect()] == [" a"]
