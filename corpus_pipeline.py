@@ -45,8 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts."""
-    found = scan_new_texts(docs)
-    return with_text(found, mask_secrets(F.col("text"), F.col("findings")), docs.columns)
+    found, secret = scan_new_texts(docs), F.size("findings") > 0
+    masked = with_text(found.where(secret), mask_secrets(F.col("text"), F.col("findings")), docs.columns)
+    return with_text(found.where(~secret), F.col("text"), docs.columns).union(masked)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

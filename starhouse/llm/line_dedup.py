@@ -8,6 +8,10 @@ merged twice-filter.  Only lines that pass, the suspected repeats, are shuffled
 (as 128-bit hashes) for an exact count and the choice of the document that
 keeps the line.  A false positive costs one extra shuffled hash, never a
 wrong result.
+
+The texts themselves stay where they are.  A third filter, of the pairs of
+document and line to drop, tells each task what to cut.  Suspected lines that
+stay but hit it are known, so only their documents are joined with exact lists.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.filters import contains, key_filter, may_hold, slots
 from starhouse.llm.tables import join_counted, per_row, read_table, stored, unused_name
 
 PIECE = 1 << 16  # bytes of a filter that are merged together
@@ -37,18 +42,6 @@ def long_keys(text: str | None, min_chars: int) -> set[bytes]:
     return {k for k in keys if len(k) >= min_chars and (len(k) >= 4 * min_chars or len(k.decode()) >= min_chars)}
 
 
-def slots(hashes: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of each 64-bit hash in a filter of ``n_bits`` (a power of two)."""
-    mask = np.uint64(n_bits - 1)
-    return hashes & mask, (hashes >> np.uint64(32)) & mask
-
-
-def contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    a, b = slots(hashes, len(bits) * 8)
-    bit = lambda at: bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-    return (bit(a) & bit(b)).astype(bool)
-
-
 def insert(bits: np.ndarray, hashes: np.ndarray) -> None:
     if len(hashes):
         at = np.unique(np.concatenate(slots(hashes, len(bits) * 8)))
@@ -117,23 +110,28 @@ def drop_repeated_lines(docs: DataFrame, path: str = "doc_id", text: str = "text
     n_bits = min(max_bits, 1 << max(20, (docs.count() * bits_per_doc - 1).bit_length()))
     shared = spark.sparkContext.broadcast(repeated_line_filter(docs, text, min_chars, n_bits))
 
-    def suspects(texts: list) -> list:
+    def suspects(texts: list) -> list[list[bytes]]:
         keys = [[*long_keys(t, min_chars)] for t in texts]
         hits = contains(shared.value, np.fromiter((xxhash.xxh3_64_intdigest(k) for own in keys for k in own), np.uint64))
         hit = iter(hits.tolist())
-        return [{"keys": [xxhash.xxh3_128_digest(k) for k in own if next(hit)]} for own in keys]
+        return [[xxhash.xxh3_128_digest(k) for k in own if next(hit)] for own in keys]
 
-    found = stored(docs.select(F.col(path).alias("doc"), per_row(suspects, "keys array<binary>", F.col(text))["keys"]
-                               .alias("keys")).where(F.size("keys") > 0).select("doc", F.explode("keys").alias("key")),
-                   "suspected-lines")
+    found = stored(docs.select(F.col(path).alias("doc"), per_row(lambda texts: [{"keys": k} for k in suspects(texts)],
+                                                                 "keys array<binary>", F.col(text))["keys"].alias("keys"))
+                   .where(F.size("keys") > 0).select("doc", F.explode("keys").alias("key")), "suspected-lines")
     holder = F.struct(F.col("doc").isNotNull().alias("known"), "doc")
     common = stored(found.groupBy("key").agg(
         F.count_distinct(holder).alias("n"), F.max("doc").alias("keeper"), F.count("*").alias("rows")).where(
-        F.col("n") >= min_docs).select("key", "keeper", "rows"), "common-lines")
-    drops = stored(join_counted(found, common, "key", "rows").where(~F.col("doc").eqNullSafe(F.col("keeper")))
-                   .groupBy("doc").agg(F.collect_set("key").alias("drop")), "dropped-lines")
+        F.col("n") >= min_docs).select("key", "keeper", "rows", F.lit(True).alias("common")), "common-lines")
+    gone = F.col("common").isNotNull() & ~F.col("doc").eqNullSafe(F.col("keeper"))
+    judged = stored(join_counted(found, common, "key", "rows", "left").select("doc", "key", gone.alias("gone")), "judged-lines")
+
+    pair = F.xxhash64("doc").bitwiseXOR(F.xxhash64("key"))
+    dropped = key_filter(judged.where("gone"), pair)
+    unsure = key_filter(judged.where(~F.col("gone") & may_hold(dropped, pair)), F.xxhash64("doc"))
     own_doc, own_drop = unused_name(docs, "doc"), unused_name(docs, "drop")
-    drops = drops.select(F.col("doc").alias(own_doc), F.col("drop").alias(own_drop))
+    drops = judged.where(F.col("gone") & may_hold(unsure, F.xxhash64("doc"))).groupBy(F.col("doc").alias(own_doc)).agg(
+        F.collect_set("key").alias(own_drop))
 
     def keep(texts: list, drop: list) -> list:
         out = []
@@ -145,9 +143,20 @@ def drop_repeated_lines(docs: DataFrame, path: str = "doc_id", text: str = "text
                         "text": None if t is None else b"\n".join(left).decode()})
         return out
 
-    return docs.join(drops, F.col(path).eqNullSafe(F.col(own_doc)), "left").withColumn(
-        "lines", per_row(keep, "n_lines long, n_dropped long, text string", F.col(text), F.col(own_drop))
-    ).select(*docs.drop("lines").columns, "lines")
+    def keep_by_filter(texts: list, ids: list) -> list:
+        doubtful = contains(unsure.value, np.array([i % (1 << 64) for i in ids], np.uint64))
+        keys = suspects(texts)
+        pairs = np.fromiter((i % (1 << 64) ^ xxhash.xxh64_intdigest(k, 42) for i, own in zip(ids, keys) for k in own), np.uint64)
+        hit = iter(contains(dropped.value, pairs).tolist())
+        left = keep(texts, [[k for k in own if next(hit)] for own in keys])
+        return [None if doubt else row for row, doubt in zip(left, doubtful)]
+
+    result, columns = "n_lines long, n_dropped long, text string", [*docs.drop("lines").columns, "lines"]
+    doc_hash = F.xxhash64(path)
+    sure = docs.withColumn("lines", per_row(keep_by_filter, result, F.col(text), doc_hash)).where("lines is not null")
+    rest = stored(docs.where(may_hold(unsure, doc_hash)), "unsure-documents").join(drops, F.col(path).eqNullSafe(F.col(own_doc)), "left").withColumn(
+        "lines", per_row(keep, result, F.col(text), F.col(own_drop)))
+    return sure.select(*columns).union(rest.select(*columns))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

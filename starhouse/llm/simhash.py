@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.filters import may_hold, sort_out
 from starhouse.llm.tables import join_counted, per_row, read_table, stored, unused_name
 from starhouse.operators.graph import connected_components
 
@@ -219,17 +220,20 @@ def one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingl
                 distance: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the
     smallest id, or any one where no id is known."""
-    rows = near_duplicates(docs, doc, text, shingle, distance)
+    rows = stored(near_duplicates(docs, doc, text, shingle, distance), "near-duplicates")
     # groups without any id are told apart by a fingerprint
     group = [F.col("component"), F.when(F.col("component").isNull(), F.col("print"))]
     order = F.struct(F.col("doc").isNull().alias("unknown"), "doc", "version")
-    kept = stored(rows.groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)]).agg(F.min(order).alias("kept"))
-                  .select("kept.doc", "kept.version"), "kept-documents")
-    # one plain key for both steps, so that the texts are shuffled once; a missing id adds nothing to it
+    # one plain key for a row; a missing id adds nothing to it
     at = unused_name(docs, "at")
-    keyed = docs.withColumn(at, F.concat_ws(":", F.xxhash64(text).cast("string"), F.col(doc).cast("string")))
-    return keyed.join(kept.select(F.concat_ws(":", F.col("version").cast("string"), F.col("doc").cast("string")).alias(at)),
-                      at, "left_semi").dropDuplicates([at]).select(*docs.columns)
+    key = lambda version, doc: F.concat_ws(":", version.cast("string"), doc.cast("string")).alias(at)
+    kept = stored(rows.groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)]).agg(F.min(order).alias("kept"))
+                  .select(key(F.col("kept.version"), F.col("kept.doc")), F.lit(True).alias("kept")), "kept-documents")
+    # repeated rows are on both lists, as only one of them stays
+    others = rows.groupBy(key(F.col("version"), F.col("doc"))).count().join(kept, at, "left").where("kept is null or count > 1")
+    keyed = docs.withColumn(at, key(F.xxhash64(text), F.col(doc)))
+    dropped, rest = sort_out(keyed, F.xxhash64(at), kept, others, F.xxhash64(at))
+    return keyed.where(~may_hold(dropped, F.xxhash64(at))).union(rest.join(kept, at, "left_semi").dropDuplicates([at]).select(*keyed.columns)).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
